@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hindcast.plans import accuracy as acc
 from hindcast.plans import snapshots as snap
-from hindcast.plans import stats
+from hindcast.plans import locations as locs
+from hindcast.plans import profiles, quality, stats
 from hindcast.sources.tables import read_table, scan_history
 
 
@@ -146,3 +147,85 @@ def location_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{new_work_dir(spark, 'location-stats')}/location_stats"
     stats.write_location_stats(_history(spark, tables_dir), target)
     return read_relation(spark, target)
+
+
+# -- quality -----------------------------------------------------------------
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_report(_history(spark, tables_dir))
+
+
+def declared_checks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.declared_checks_report(_history(spark, tables_dir), read_table(spark, tables_dir, "check_specs"))
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_counts(_history(spark, tables_dir))
+
+
+def unexpected_summary_when(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unexpected_summary_when(_history(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unique(_history(spark, tables_dir))
+
+
+def check_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_range(latest_forecast(spark, tables_dir))
+
+
+def swapped_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.swapped_temperatures(_history(spark, tables_dir))
+
+
+def stale_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.stale_rows_report(_history(spark, tables_dir))
+
+
+# -- profiles and locations --------------------------------------------------
+
+def pull_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.pull_profile(_history(spark, tables_dir))
+
+
+def issue_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.issue_day_coverage(_history(spark, tables_dir))
+
+
+def phrase_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.phrase_first_seen(_history(spark, tables_dir))
+
+
+def condition_phrase_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.condition_phrase_categories(_history(spark, tables_dir))
+
+
+def renamed_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locs.renamed_locations(_history(spark, tables_dir))
+
+
+def shared_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locs.shared_names(_history(spark, tables_dir))
+
+
+def location_directory_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locs.location_directory_mismatch(_history(spark, tables_dir), read_table(spark, tables_dir, "locations"))
+
+
+def location_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locs.location_name_history(_history(spark, tables_dir))
+
+
+def location_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locs.location_identity_groups(_history(spark, tables_dir), read_table(spark, tables_dir, "locations"))
+
+
+def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history without exact repeats as a new history table, and read it back."""
+    from hindcast.session import new_work_dir
+    from hindcast.sources.tables import read_relation, sink_overwrite
+
+    target = f"{new_work_dir(spark, 'dedupe-history')}/forecast_history"
+    sink_overwrite(profiles.dedupe_history(_history(spark, tables_dir)), target)
+    return read_relation(spark, target)

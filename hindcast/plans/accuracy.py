@@ -43,50 +43,64 @@ ACCURACY_COLUMNS = (
 )
 
 
-def forecast_accuracy(history: DataFrame) -> DataFrame:
-    """One row per advance forecast that has a same-day forecast for its location and date.
+def scored_vintages(history: DataFrame, drop_null_locations: bool = True) -> DataFrame:
+    """Every vintage with the lead-0 vintage of its (location, target date) attached.
 
     Single-scan plan: the history is shuffled once on (location_id,
     forecast_date); the newest row per issue day and the lead-0 row of the
     target date are then both found inside that partitioning (a top-1 window
-    and a whole-partition ``first`` window), so no self-join and no second
-    scan or shuffle is needed.  A key holds at most one row per issue day, so
-    no group grows with the data.
+    and a whole-partition ``first`` window that reuses the same sort), so no
+    self-join and no second scan or shuffle is needed.  A key holds at most
+    one row per issue day, so no group grows with the data.
+
+    ``_actual`` is a struct (max_temp, min_temp, condition) or null, and
+    ``_scored`` marks the rows that belong to the accuracy relation.
     """
-    base = history.where(F.col("location_id").isNotNull())
+    base = history.where(F.col("location_id").isNotNull()) if drop_null_locations else history
     clustered = base.repartition("location_id", "forecast_date")
     v = vintage_rows(clustered)
     lead = lead_time_days("forecast_date", "issue_date")
-    cond = classify_condition("summary_forecast")
     scored = v.select(
         "location_id",
         "location_name",
-        "forecast_date",
+        F.col("forecast_date").alias("target_date"),
         "issue_date",
         lead.alias("lead_time_days"),
         "min_temp",
         "max_temp",
-        cond.alias("condition"),
+        classify_condition("summary_forecast").alias("summary_condition"),
     )
-    same_target = Window.partitionBy("location_id", "forecast_date")
+    same_target = Window.partitionBy("location_id", "target_date")
     actual = F.first(
         F.when(
             F.col("lead_time_days") == 0,
             F.struct(
                 F.col("max_temp").alias("max_temp"),
                 F.col("min_temp").alias("min_temp"),
-                F.col("condition").alias("condition"),
+                F.col("summary_condition").alias("condition"),
             ),
         ),
         ignorenulls=True,
     ).over(same_target)
-    paired = scored.withColumn("_actual", actual).where(
-        (F.col("lead_time_days") >= 1) & F.col("_actual").isNotNull()
+    with_actual = scored.withColumn("_actual", actual)
+    return with_actual.withColumn(
+        "_scored",
+        F.coalesce(
+            (F.col("lead_time_days") >= 1)
+            & F.col("_actual").isNotNull()
+            & F.col("location_id").isNotNull(),
+            F.lit(False),
+        ),
     )
+
+
+def forecast_accuracy(history: DataFrame) -> DataFrame:
+    """One row per advance forecast that has a same-day forecast for its location and date."""
+    paired = scored_vintages(history).where(F.col("_scored"))
     return paired.select(
         "location_id",
         "location_name",
-        F.col("forecast_date").alias("target_date"),
+        "target_date",
         "issue_date",
         "lead_time_days",
         F.col("max_temp").alias("predicted_max_temp"),
@@ -96,9 +110,9 @@ def forecast_accuracy(history: DataFrame) -> DataFrame:
         F.col("min_temp").alias("predicted_min_temp"),
         F.col("_actual.min_temp").alias("actual_min_temp"),
         signed_error("min_temp", "_actual.min_temp").alias("min_temp_error"),
-        F.col("condition").alias("predicted_condition"),
+        F.col("summary_condition").alias("predicted_condition"),
         F.col("_actual.condition").alias("actual_condition"),
-        condition_match("condition", "_actual.condition").alias("condition_correct"),
+        condition_match("summary_condition", "_actual.condition").alias("condition_correct"),
     )
 
 
