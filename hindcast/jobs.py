@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hindcast.plans import accuracy as acc
 from hindcast.plans import snapshots as snap
 from hindcast.plans import locations as locs
-from hindcast.plans import profiles, quality, stats
-from hindcast.sources.tables import read_table, scan_history
+from hindcast.plans import ingest, profiles, quality, stats
+from hindcast.schemas import HISTORY
+from hindcast.session import new_work_dir
+from hindcast.sources import payloads, runlog
+from hindcast.sources.tables import read_relation, read_table, scan_history, sink_overwrite
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,9 +144,6 @@ def temp_range_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics per location, written over the statistics table, then read back."""
-    from hindcast.session import new_work_dir
-    from hindcast.sources.tables import read_relation
-
     target = f"{new_work_dir(spark, 'location-stats')}/location_stats"
     stats.write_location_stats(_history(spark, tables_dir), target)
     return read_relation(spark, target)
@@ -223,9 +223,80 @@ def location_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the history without exact repeats as a new history table, and read it back."""
-    from hindcast.session import new_work_dir
-    from hindcast.sources.tables import read_relation, sink_overwrite
-
     target = f"{new_work_dir(spark, 'dedupe-history')}/forecast_history"
     sink_overwrite(profiles.dedupe_history(_history(spark, tables_dir)), target)
-    return read_relation(spark, target)
+    return read_relation(spark, target, HISTORY)
+
+
+# -- payloads and loads ------------------------------------------------------
+
+def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "payloads")
+
+
+def scan_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.scan_payloads(_payloads(spark, tables_dir))
+
+
+def payload_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.payload_defects(_payloads(spark, tables_dir))
+
+
+def limit_records(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    return payloads.limit_records(_payloads(spark, tables_dir), n)
+
+
+def unknown_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.unknown_payload_fields(_payloads(spark, tables_dir))
+
+
+def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.duplicate_payloads(_payloads(spark, tables_dir))
+
+
+def late_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.late_payloads(_payloads(spark, tables_dir))
+
+
+def load_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.load_run_status(_payloads(spark, tables_dir), read_table(spark, tables_dir, "load_runs"))
+
+
+def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_reconciliation(_payloads(spark, tables_dir), _history(spark, tables_dir))
+
+
+def ingest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all saved payloads into a new history table; returns the rows it appended."""
+    work = new_work_dir(spark, "ingest-snapshot")
+    ingest.ingest_snapshot(_payloads(spark, tables_dir), f"{work}/forecast_history", f"{work}/quarantine")
+    return read_relation(spark, f"{work}/forecast_history", HISTORY)
+
+
+def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the payloads the run log shows as not yet loaded; returns the rows appended."""
+    work = new_work_dir(spark, "resume-ingest")
+    ingest.resume_ingest(
+        _payloads(spark, tables_dir),
+        read_table(spark, tables_dir, "load_runs"),
+        f"{work}/forecast_history",
+        f"{work}/load_runs",
+        f"{work}/quarantine",
+    )
+    return read_relation(spark, f"{work}/forecast_history", HISTORY)
+
+
+def reload_issue_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the history by issue day, reload the days the payloads cover, return the table."""
+    target = f"{new_work_dir(spark, 'reload-issue-days')}/forecast_history"
+    ingest.store_history_by_issue_day(_history(spark, tables_dir), target)
+    ingest.reload_issue_days(payloads.ingest_rows(_payloads(spark, tables_dir)), target)
+    return ingest.read_history_by_issue_day(spark, target)
+
+
+def upsert_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store latest_forecast, merge the payloads' rows into it by key, return the table."""
+    target = f"{new_work_dir(spark, 'upsert-latest')}/latest_forecast"
+    ingest.store_latest_forecast(_history(spark, tables_dir), target)
+    ingest.upsert_latest_forecast(spark, payloads.ingest_rows(_payloads(spark, tables_dir)), target)
+    return ingest.read_latest_table(spark, target)

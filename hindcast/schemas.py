@@ -36,6 +36,9 @@ HISTORY = T.StructType(
     ]
 )
 
+# History stored partitioned by the local issue day of each pull.
+HISTORY_BY_ISSUE_DAY = T.StructType(HISTORY.fields + [T.StructField("issue_date", T.DateType())])
+
 PAYLOADS = T.StructType(
     [
         T.StructField("payload_id", T.LongType()),
