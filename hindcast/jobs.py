@@ -300,3 +300,48 @@ def upsert_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest.store_latest_forecast(_history(spark, tables_dir), target)
     ingest.upsert_latest_forecast(spark, payloads.ingest_rows(_payloads(spark, tables_dir)), target)
     return ingest.read_latest_table(spark, target)
+
+
+# -- streaming ---------------------------------------------------------------
+
+def ingest_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the saved payloads into a new history table until caught up; return the table."""
+    from hindcast.streaming import ingest as stream_ingest
+
+    work = new_work_dir(spark, "ingest-incremental")
+    stream_ingest.ingest_incremental(
+        spark, tables_dir, f"{work}/forecast_history", f"{work}/quarantine", f"{work}/_checkpoint", name="payloads"
+    )
+    return stream_ingest.read_loaded_history(spark, f"{work}/forecast_history")
+
+
+def stream_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hindcast.streaming import maintained
+
+    work = new_work_dir(spark, "stream-latest")
+    maintained.stream_latest_forecast(spark, tables_dir, f"{work}/latest", f"{work}/_checkpoint", name="forecast_history")
+    return maintained.read_stream_latest(spark, f"{work}/latest")
+
+
+def stream_pull_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hindcast.streaming import maintained
+
+    work = new_work_dir(spark, "stream-pull-counts")
+    maintained.stream_pull_counts(spark, tables_dir, f"{work}/counts", f"{work}/_checkpoint", name="forecast_history")
+    return maintained.read_pull_counts(spark, f"{work}/counts")
+
+
+def stream_defect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hindcast.streaming import maintained
+
+    work = new_work_dir(spark, "stream-defects")
+    maintained.stream_defect_counts(spark, tables_dir, f"{work}/counts", f"{work}/_checkpoint", name="forecast_history")
+    return maintained.read_defect_counts(spark, f"{work}/counts")
+
+
+def stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hindcast.streaming import accuracy as stream_acc
+
+    work = new_work_dir(spark, "stream-accuracy")
+    stream_acc.stream_accuracy(spark, tables_dir, f"{work}/accuracy", f"{work}/_checkpoint", name="forecast_history")
+    return stream_acc.read_stream_accuracy(spark, f"{work}/accuracy")

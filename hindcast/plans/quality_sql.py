@@ -103,3 +103,20 @@ select issue_date, cast(count(*) as bigint) as total_rows,
        count_if(forecast_date < issue_date) / count(*) as stale_share
 from (select *, {ISSUE_DATE_SQL} as issue_date from forecast_history) group by issue_date
 """
+
+STREAM_PULL_COUNTS_SQL = """
+select time_bucket(interval 1 hour, ingested_at) as window_start,
+       time_bucket(interval 1 hour, ingested_at) + interval 1 hour as window_end,
+       cast(count(*) as bigint) as rows, cast(count(distinct ingested_at) as bigint) as pulls,
+       cast(count_if(max_temp is null) as bigint) as null_max_temp
+from forecast_history group by 1, 2
+"""
+
+STREAM_DEFECT_COUNTS_SQL = f"""
+select issue_date, cast(count(*) as bigint) as rows,
+       cast(count_if(max_temp is null) as bigint) as null_max_temp,
+       cast(count_if(location_id is null) as bigint) as null_location_id,
+       cast(count_if(forecast_date < issue_date) as bigint) as stale_rows,
+       cast(count_if(min_temp > max_temp) as bigint) as swapped
+from (select *, {ISSUE_DATE_SQL} as issue_date from forecast_history) group by issue_date
+"""
