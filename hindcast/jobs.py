@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hindcast.plans import accuracy as acc
 from hindcast.plans import snapshots as snap
 from hindcast.plans import locations as locs
-from hindcast.plans import ingest, profiles, quality, stats
+from hindcast.plans import approx, ingest, models, profiles, quality, stats
 from hindcast.schemas import HISTORY
 from hindcast.session import new_work_dir
 from hindcast.sources import payloads, runlog
@@ -345,3 +345,64 @@ def stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-accuracy")
     stream_acc.stream_accuracy(spark, tables_dir, f"{work}/accuracy", f"{work}/_checkpoint", name="forecast_history")
     return stream_acc.read_stream_accuracy(spark, f"{work}/accuracy")
+
+
+# -- approximate summaries and models -----------------------------------------
+
+def approx_lead_error_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_lead_error_quantiles(forecast_accuracy(spark, tables_dir))
+
+
+def approx_locations_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_locations_per_day(_history(spark, tables_dir))
+
+
+def approx_median_max_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_median_max_temp(_history(spark, tables_dir))
+
+
+def approx_top_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_phrases(_history(spark, tables_dir))
+
+
+def sampled_accuracy_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sampled_accuracy_estimate(forecast_accuracy(spark, tables_dir))
+
+
+def bias_correction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.bias_correction_model(forecast_accuracy(spark, tables_dir))
+
+
+def condition_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.condition_predictor(acc.forecast_accuracy(_history(spark, tables_dir), with_phrase=True))
+
+
+def location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.location_clusters(daily_conditions(spark, tables_dir))
+
+
+# -- views and the daily run ---------------------------------------------------
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the history and its derived relations as views; return their sizes read through SQL."""
+    from hindcast.plans import refresh
+
+    names = refresh.publish_derived_views(_history(spark, tables_dir))
+    return refresh.view_summary(spark, names)
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One daily run over the stored tables, writing under a new folder; returns its step report."""
+    from hindcast.plans import refresh
+
+    work = new_work_dir(spark, "daily-refresh")
+    tables = refresh.RefreshTables(
+        base_history=f"{tables_dir.rstrip('/')}/forecast_history.parquet",
+        payloads=_payloads(spark, tables_dir),
+        load_runs=read_table(spark, tables_dir, "load_runs"),
+        loaded_history=f"{work}/loaded_history",
+        new_runs=f"{work}/load_runs",
+        quarantine=f"{work}/quarantine",
+        output_dir=f"{work}/derived",
+    )
+    return refresh.daily_refresh(spark, tables)

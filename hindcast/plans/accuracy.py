@@ -69,6 +69,7 @@ def scored_vintages(history: DataFrame, drop_null_locations: bool = True) -> Dat
         "min_temp",
         "max_temp",
         classify_condition("summary_forecast").alias("summary_condition"),
+        "summary_forecast",
     )
     same_target = Window.partitionBy("location_id", "target_date")
     actual = F.first(
@@ -94,9 +95,13 @@ def scored_vintages(history: DataFrame, drop_null_locations: bool = True) -> Dat
     )
 
 
-def forecast_accuracy(history: DataFrame) -> DataFrame:
-    """One row per advance forecast that has a same-day forecast for its location and date."""
+def forecast_accuracy(history: DataFrame, with_phrase: bool = False) -> DataFrame:
+    """One row per advance forecast that has a same-day forecast for its location and date.
+
+    ``with_phrase`` adds the advance forecast's raw ``summary_forecast`` text.
+    """
     paired = scored_vintages(history).where(F.col("_scored"))
+    extra = ["summary_forecast"] if with_phrase else []
     return paired.select(
         "location_id",
         "location_name",
@@ -113,6 +118,7 @@ def forecast_accuracy(history: DataFrame) -> DataFrame:
         F.col("summary_condition").alias("predicted_condition"),
         F.col("_actual.condition").alias("actual_condition"),
         condition_match("summary_condition", "_actual.condition").alias("condition_correct"),
+        *extra,
     )
 
 
