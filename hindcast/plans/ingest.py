@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hindcast.functions import local_date
+from hindcast.functions import local_date, month_start
 from hindcast.plans.snapshots import LATEST_KEYS, _TIEBREAK, latest_forecast
 from hindcast.operators.topn import latest_per_key
-from hindcast.schemas import HISTORY, HISTORY_BY_ISSUE_DAY, HISTORY_COLUMNS
+from hindcast.schemas import HISTORY, HISTORY_BY_ISSUE_DAY, HISTORY_COLUMNS, LATEST_BY_MONTH
 from hindcast.session import ensure_checkpoint_dir
 from hindcast.sources.payloads import accepted_rows, judge_payloads
 from hindcast.sources.runlog import pending_payloads
@@ -143,33 +143,37 @@ def read_history_by_issue_day(spark: SparkSession, target: str) -> DataFrame:
     return read_relation(spark, target, HISTORY_BY_ISSUE_DAY).select(*HISTORY_COLUMNS)
 
 
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("target_month", month_start("forecast_date"))
+
+
 def store_latest_forecast(history: DataFrame, target: str) -> int:
-    """Write latest_forecast as a stored table, partitioned by target date for merging."""
-    return sink_overwrite(latest_forecast(history), target, ("forecast_date",))
+    """Write latest_forecast as a stored table, partitioned by target month for merging."""
+    return sink_overwrite(_with_month(latest_forecast(history)), target, ("target_month",))
 
 
 def upsert_latest_forecast(spark: SparkSession, batch: DataFrame, target: str) -> int:
     """Merge a batch of history rows into the stored latest-forecast table by key.
 
     A batch row replaces the stored row of its (location_id, forecast_date)
-    when it was pulled later; new keys are inserted.  Only the target-date
+    when it was pulled later; new keys are inserted.  Only the target-month
     partitions the batch touches are read, merged and rewritten; the merge is
     materialised with a reliable checkpoint before the rewrite, so the table
     is never read and overwritten by the same plan.  Re-running a batch
     changes nothing.
     """
     ensure_checkpoint_dir(spark)
-    stored = read_latest_table(spark, target)
-    incoming = batch.select(*HISTORY_COLUMNS)
-    touched = incoming.select("forecast_date").distinct()
-    current = stored.join(touched, stored["forecast_date"].eqNullSafe(touched["forecast_date"]), "left_semi")
+    stored = read_relation(spark, target, LATEST_BY_MONTH)
+    incoming = _with_month(batch.select(*HISTORY_COLUMNS))
+    touched = incoming.select("target_month").distinct()
+    current = stored.join(touched, stored["target_month"].eqNullSafe(touched["target_month"]), "left_semi")
     merged = latest_per_key(current.unionByName(incoming), LATEST_KEYS, "ingested_at", _TIEBREAK)
     merged = merged.checkpoint()
-    return sink_overwrite_partitions(merged, target, ("forecast_date",))
+    return sink_overwrite_partitions(merged, target, ("target_month",))
 
 
 def read_latest_table(spark: SparkSession, target: str) -> DataFrame:
-    return read_relation(spark, target, HISTORY).select(*HISTORY_COLUMNS)
+    return read_relation(spark, target, LATEST_BY_MONTH).select(*HISTORY_COLUMNS)
 
 
 def replace_with_deduplicated(spark: SparkSession, target: str) -> int:

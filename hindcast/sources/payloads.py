@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hindcast.sources.tables import spread
+
 RECORD_KEYS = (
     "location",
     "date",
@@ -57,6 +59,8 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Add ``_json`` (the parsed body, null when unparsable) and ``_records`` (its array, or null)."""
     ok = F.col("http_status") == 200
     parsed = F.when(ok, F.try_parse_json(F.col("body")))
+    if not payloads.isStreaming:
+        payloads = spread(payloads)
     return payloads.withColumn("_json", parsed).withColumn(
         "_records", _get(F.col("_json"), "$", "array<variant>")
     )

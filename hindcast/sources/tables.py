@@ -73,6 +73,11 @@ def _write(
     partition_by: tuple[str, ...] = (),
     dynamic: bool = False,
 ) -> int:
+    if partition_by:
+        # Cluster rows by partition value before writing, so each partition gets
+        # a few files instead of one per task; adaptive execution splits
+        # partitions that are too large and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     obs = Observation(f"written_{uuid.uuid4().hex}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode)
@@ -106,6 +111,20 @@ def sink_overwrite_partitions(df: DataFrame, target: str, partition_by: tuple[st
     return _write(df, target, "overwrite", partition_by, dynamic=True)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster when its files give fewer splits than there are cores.
+
+    Parsing saved payloads costs far more than moving them, so when a scan
+    yields too few input splits (a few large files), a round-robin
+    repartition lets every core parse; a scan of many files is left alone.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def publish_views(relations: dict[str, DataFrame], global_views: bool = False) -> list[str]:
     """Register derived relations as named views that SQL and other views can read."""
     for name, df in relations.items():

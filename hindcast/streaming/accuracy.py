@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 from collections.abc import Iterator
 
@@ -37,9 +38,10 @@ ACCURACY = T.StructType(
     ]
 )
 
-# Per (location, target date): the newest vintage of every issue day seen so far.
+# Per (location, target month): the newest vintage of every (target day, issue day) seen so far.
 VINTAGE_STATE = T.StructType(
     [
+        T.StructField("target_days", T.ArrayType(T.IntegerType())),
         T.StructField("issue_days", T.ArrayType(T.IntegerType())),
         T.StructField("pulled", T.ArrayType(T.LongType())),
         T.StructField("names", T.ArrayType(T.StringType())),
@@ -51,76 +53,102 @@ VINTAGE_STATE = T.StructType(
 )
 
 _FIELDS = ("pulled", "names", "summaries", "mins", "maxs", "conditions")
+_EPOCH = dt.date(1970, 1, 1)
+_LONG_COLUMNS = (
+    "lead_time_days",
+    "predicted_max_temp",
+    "actual_max_temp",
+    "max_temp_error",
+    "abs_max_temp_error",
+    "predicted_min_temp",
+    "actual_min_temp",
+    "min_temp_error",
+)
 
 
 def _value(v):
     return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
 
 
+def _int_or_none(v):
+    v = _value(v)
+    return None if v is None else int(v)
+
+
 def _rank(v: tuple) -> tuple:
     """Sort key of a vintage candidate: newest pull first, then the remaining columns ascending, nulls first."""
     pulled, name, summary, mn, mx, _ = v
     return (-pulled,) + tuple((0, "") if x is None else (1, x) for x in (name, summary, mn, mx))
 
 
+def _score_rows(location_id: str, target_day: int, by_issue: dict[int, tuple]) -> list[tuple]:
+    actual = by_issue.get(target_day)
+    if actual is None:
+        return []
+    _, _, _, a_min, a_max, a_cond = actual
+    target_date = _EPOCH + dt.timedelta(days=target_day)
+    out = []
+    for day in sorted(by_issue):
+        lead = target_day - day
+        if lead < 1:
+            continue
+        _, name, _, p_min, p_max, p_cond = by_issue[day]
+        diff_max = None if p_max is None or a_max is None else p_max - a_max
+        diff_min = None if p_min is None or a_min is None else p_min - a_min
+        out.append(
+            (
+                location_id,
+                name,
+                target_date,
+                _EPOCH + dt.timedelta(days=day),
+                lead,
+                p_max,
+                a_max,
+                diff_max,
+                None if diff_max is None else abs(diff_max),
+                p_min,
+                a_min,
+                diff_min,
+                p_cond,
+                a_cond,
+                p_cond == a_cond,
+            )
+        )
+    return out
+
+
 def _score_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    location_id, target_date = key
-    best: dict[int, tuple] = {}
+    """Fold new vintage candidates of one (location, target month) into its state; emit touched targets."""
+    location_id = key[0]
+    best: dict[tuple[int, int], tuple] = {}
     if state.exists:
         saved = state.get
-        for i, day in enumerate(saved[0]):
-            best[day] = tuple(_value(saved[j + 1][i]) for j in range(len(_FIELDS)))
+        for i, (target_day, issue_day) in enumerate(zip(saved[0], saved[1])):
+            best[(target_day, issue_day)] = tuple(_value(saved[j + 2][i]) for j in range(len(_FIELDS)))
+    touched: set[int] = set()
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            cand = (
-                int(row.pulled),
-                _value(row.location_name),
-                _value(row.summary_forecast),
-                None if _value(row.min_temp) is None else int(row.min_temp),
-                None if _value(row.max_temp) is None else int(row.max_temp),
-                row.condition,
-            )
-            day = int(row.issue_day)
-            if day not in best or _rank(cand) < _rank(best[day]):
-                best[day] = cand
-    days = sorted(best)
-    state.update(tuple([days] + [[best[d][j] for d in days] for j in range(len(_FIELDS))]))
-    target_day = (target_date - pd.Timestamp("1970-01-01").date()).days
-    actual = best.get(target_day)
-    out = []
-    if actual is not None:
-        _, _, _, a_min, a_max, a_cond = actual
-        for day in days:
-            lead = target_day - day
-            if lead < 1:
-                continue
-            _, name, _, p_min, p_max, p_cond = best[day]
-            diff_max = None if p_max is None or a_max is None else p_max - a_max
-            diff_min = None if p_min is None or a_min is None else p_min - a_min
-            out.append(
-                (
-                    location_id,
-                    name,
-                    target_date,
-                    pd.Timestamp("1970-01-01").date() + pd.Timedelta(days=day),
-                    lead,
-                    p_max,
-                    a_max,
-                    diff_max,
-                    None if diff_max is None else abs(diff_max),
-                    p_min,
-                    a_min,
-                    diff_min,
-                    p_cond,
-                    a_cond,
-                    p_cond == a_cond,
-                )
-            )
+        columns = [pdf[c].tolist() for c in ("target_day", "issue_day", "pulled", "location_name", "summary_forecast", "min_temp", "max_temp", "condition")]
+        for target_day, issue_day, pulled, name, summary, mn, mx, cond in zip(*columns):
+            cand = (int(pulled), _value(name), _value(summary), _int_or_none(mn), _int_or_none(mx), cond)
+            k = (int(target_day), int(issue_day))
+            touched.add(k[0])
+            if k not in best or _rank(cand) < _rank(best[k]):
+                best[k] = cand
+    keys = sorted(best)
+    state.update(
+        tuple(
+            [[k[0] for k in keys], [k[1] for k in keys]]
+            + [[best[k][j] for k in keys] for j in range(len(_FIELDS))]
+        )
+    )
+    out: list[tuple] = []
+    for target_day in sorted(touched):
+        by_issue = {k[1]: v for k, v in best.items() if k[0] == target_day}
+        out += _score_rows(location_id, target_day, by_issue)
     if not out:
         return
     frame = pd.DataFrame(out, columns=list(ACCURACY_COLUMNS))
-    for c in ("lead_time_days", "predicted_max_temp", "actual_max_temp", "max_temp_error",
-              "abs_max_temp_error", "predicted_min_temp", "actual_min_temp", "min_temp_error"):
+    for c in _LONG_COLUMNS:
         frame[c] = frame[c].astype("Int64")
     yield frame
 
@@ -134,7 +162,8 @@ def vintage_candidates(rows: DataFrame) -> DataFrame:
         .where(F.col("forecast_date") >= F.col("issue_date"))
         .select(
             "location_id",
-            F.col("forecast_date").alias("target_date"),
+            F.trunc("forecast_date", "month").alias("target_month"),
+            F.unix_date("forecast_date").alias("target_day"),
             F.unix_date("issue_date").alias("issue_day"),
             F.unix_micros("ingested_at").alias("pulled"),
             "location_name",
@@ -156,16 +185,18 @@ def stream_accuracy(
 ) -> None:
     """Keep forecast_accuracy current as history rows stream in, in any order.
 
-    State per (location, target date) holds the newest vintage of each issue
-    day -- at most one per day the target was forecast, so it stays small.
-    Whenever a key receives rows, all its scored rows are re-emitted, so a
-    later pull that replaces a prediction or the actual updates every
-    affected row.  Rows are stored by (location, target date, issue date).
+    State per (location, target month) holds the newest vintage of each
+    (target day, issue day) -- at most about eight per target day, so it
+    stays small; grouping a month per key keeps the number of Python calls
+    low.  Whenever a target day receives rows, all its scored rows are
+    re-emitted, so a later pull that replaces a prediction or the actual
+    updates every affected row.  Rows are stored by (location, target date,
+    issue date).
     """
     # Ship the scoring function by value, so executors need no installed copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = vintage_candidates(stream_table(spark, folder, HISTORY, name, max_files))
-    scored = rows.groupBy("location_id", "target_date").applyInPandasWithState(
+    scored = rows.groupBy("location_id", "target_month").applyInPandasWithState(
         _score_key, ACCURACY, VINTAGE_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
