@@ -275,3 +275,82 @@ def late_payloads(payloads: DataFrame, hours: int = 24) -> DataFrame:
         local_date("pulled_at").alias("issue_date"),
         (delay / F.lit(3_600_000_000.0)).alias("delay_hours"),
     )
+
+
+def missing_fields(payloads: DataFrame) -> DataFrame:
+    """One row per record of a status-200 array payload that lacks a required key.
+
+    ``missing`` lists the absent keys, top-level names first and
+    ``location.<key>`` for keys absent from an object location.  A present
+    null is not missing.
+    """
+    parsed = parse_bodies(payloads).where(F.col("_records").isNotNull())
+    r = F.col("_r")
+    keys = F.coalesce(_keys(r), F.array().cast("array<string>"))
+    loc_keys = _keys(_get(r, "$.location", "variant"))
+    top = F.array_except(F.array(*[F.lit(k) for k in RECORD_KEYS]), keys)
+    nested = F.transform(
+        F.coalesce(F.array_except(F.array(*[F.lit(k) for k in LOCATION_KEYS]), loc_keys), F.array().cast("array<string>")),
+        lambda k: F.concat(F.lit("location."), k),
+    )
+    rows = _exploded(parsed).select(
+        "payload_id", F.col("record_index").cast("int").alias("record_index"), F.concat(top, nested).alias("missing")
+    )
+    return rows.where(F.size("missing") > 0)
+
+
+def typed_records(payloads: DataFrame) -> DataFrame:
+    """Every record of every status-200 array payload converted to the history types.
+
+    ``invalid_fields`` names the leaves that are present and non-null but do
+    not convert (a date that is not a valid YYYY-MM-DD day, a temperature that
+    is not an integer); they become null in the typed columns.
+    """
+    scanned = scan_payloads(payloads)
+    date_ok = _valid_date_text(F.col("date"))
+    min_ok = F.col("min_temp").rlike(_INTEGER_PATTERN)
+    max_ok = F.col("max_temp").rlike(_INTEGER_PATTERN)
+    invalid = F.filter(
+        F.array(
+            F.when(F.col("date").isNotNull() & ~date_ok, F.lit("date")),
+            F.when(F.col("min_temp").isNotNull() & ~min_ok, F.lit("min_temp")),
+            F.when(F.col("max_temp").isNotNull() & ~max_ok, F.lit("max_temp")),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    return scanned.select(
+        "payload_id",
+        "record_index",
+        "location_id",
+        "location_name",
+        F.when(date_ok, F.col("date").try_cast("date")).alias("forecast_date"),
+        *TEXT_FIELDS,
+        _integer(F.col("min_temp")).alias("min_temp"),
+        _integer(F.col("max_temp")).alias("max_temp"),
+        F.col("pulled_at").alias("ingested_at"),
+        invalid.alias("invalid_fields"),
+    )
+
+
+def flatten_all_records(payloads: DataFrame) -> DataFrame:
+    """History columns of every record of every status-200 array payload, without validation."""
+    parsed = parse_bodies(payloads).where(F.col("_records").isNotNull())
+    return flatten_records(_exploded(parsed)).select(
+        "payload_id", F.col("record_index").cast("int").alias("record_index"), *HISTORY_OUTPUT
+    )
+
+
+def pull_stamps(payloads: DataFrame) -> DataFrame:
+    """Per accepted payload: its pull instant, the rows it yields and how many instants they carry."""
+    judged = judge_payloads(payloads)
+    rows = accepted_rows(judged)
+    per = rows.groupBy("payload_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("ingested_at").alias("instants")
+    )
+    accepted = judged.where(F.col("reason").isNull()).select("payload_id", F.col("pulled_at").alias("ingested_at"))
+    return accepted.join(per, "payload_id", "left").select(
+        "payload_id",
+        "ingested_at",
+        F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
+        F.coalesce(F.col("instants"), F.lit(0)).cast("long").alias("instants"),
+    )

@@ -115,3 +115,20 @@ def test_scan_keeps_text(payloads):
 def test_unknown_fields(payloads):
     got = {(r["level"], r["field"]): (r["payloads"], r["records"]) for r in P.unknown_payload_fields(payloads).collect()}
     assert got == {("record", "extra_field"): (1, 1), ("location", "state"): (1, 1)}
+
+
+def test_missing_fields(payloads):
+    got = {(r["payload_id"], r["record_index"]): r["missing"] for r in P.missing_fields(payloads).collect()}
+    assert got == {(4, 1): ["summary_when"], (6, 0): ["location.location_name"]}
+
+
+def test_typed_records_list_invalid_leaves(payloads):
+    got = {(r["payload_id"], r["record_index"]): r for r in P.typed_records(payloads).collect()}
+    assert got[(7, 0)]["invalid_fields"] == ["date"] and got[(7, 0)]["forecast_date"] is None
+    assert got[(1, 1)]["invalid_fields"] == [] and got[(1, 1)]["min_temp"] == 25
+    assert (9, 0) not in got
+
+
+def test_stamps_one_instant_per_pull(payloads):
+    got = {r["payload_id"]: (r["records"], r["instants"]) for r in P.pull_stamps(payloads).collect()}
+    assert got == {1: (2, 1), 2: (1, 1), 3: (1, 1), 10: (0, 0), 13: (1, 1)}
