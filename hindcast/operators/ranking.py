@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hindcast.session import ensure_checkpoint_dir
+
 
 def number_by_value(
     df: DataFrame,
@@ -22,7 +24,13 @@ def number_by_value(
     temperatures: a few thousand rows at most) is ordered in one place; each
     row then gets ``offset of its value + position among equal values``, and
     the positions are numbered in parallel, one window partition per value.
+
+    The input is read twice (histogram and rows), so it is first written to
+    the shared checkpoint folder: the aggregation that produced it runs once,
+    and a lost executor re-reads the checkpoint instead of re-running it.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     v = F.col(value)
     order = v.desc_nulls_last() if descending else v.asc_nulls_last()

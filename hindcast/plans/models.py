@@ -12,8 +12,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
+    FeatureHasher,
     HashingTF,
-    OneHotEncoder,
     RegexTokenizer,
     StandardScaler,
     StringIndexer,
@@ -78,7 +78,7 @@ def condition_predictor(scored: DataFrame, split: dt.date = SPLIT_DATE) -> DataF
     ``summary_forecast`` text, ``lead_time_days``, ``location_id``,
     ``target_date``, the rule-based ``predicted_condition`` and the
     ``actual_condition`` label.  A multinomial logistic regression on hashed
-    phrase words plus one-hot lead, location and month is trained on target
+    phrase words plus hashed one-hot lead, location and month is trained on target
     dates before ``split`` and judged on later ones, next to the baseline of
     taking the rule category of the advance phrase as the prediction.
 
@@ -101,17 +101,15 @@ def condition_predictor(scored: DataFrame, split: dt.date = SPLIT_DATE) -> DataF
         StringIndexer(inputCol="actual_condition", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="phrase", outputCol="words", pattern=r"\W+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="phrase_tf", numFeatures=1 << 12),
-        StringIndexer(
+        # Hashed one-hot of lead, location and month: no vocabulary of locations
+        # is collected to the driver, however many locations there are.
+        FeatureHasher(
             inputCols=["lead", "location", "month"],
-            outputCols=["lead_ix", "location_ix", "month_ix"],
-            handleInvalid="keep",
+            categoricalCols=["lead", "location", "month"],
+            outputCol="context",
+            numFeatures=1 << 14,
         ),
-        OneHotEncoder(
-            inputCols=["lead_ix", "location_ix", "month_ix"],
-            outputCols=["lead_oh", "location_oh", "month_oh"],
-            handleInvalid="keep",
-        ),
-        VectorAssembler(inputCols=["phrase_tf", "lead_oh", "location_oh", "month_oh"], outputCol="features"),
+        VectorAssembler(inputCols=["phrase_tf", "context"], outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"),
     ]
     model = Pipeline(stages=stages).fit(train)
