@@ -138,7 +138,7 @@ def newest_per_location_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def newest_per_issue_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest row per (location_id, forecast_date, local issue day), stale rows included."""
     h = snapshots.with_issue_date(_history(spark, tables_dir))
-    return latest_per_key(h, snapshots.VINTAGE_KEYS, "ingested_at", snapshots._TIEBREAK)
+    return latest_per_key(h, snapshots.VINTAGE_KEYS, "ingested_at", snapshots.TIEBREAK_COLUMNS)
 
 
 def location_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hindcast.functions import local_date, month_start
-from hindcast.plans.snapshots import LATEST_KEYS, _TIEBREAK, latest_forecast
+from hindcast.plans.snapshots import LATEST_KEYS, TIEBREAK_COLUMNS, latest_forecast
 from hindcast.operators.topn import latest_per_key
 from hindcast.schemas import HISTORY, HISTORY_BY_ISSUE_DAY, HISTORY_COLUMNS, LATEST_BY_MONTH
 from hindcast.session import ensure_checkpoint_dir
@@ -167,7 +167,7 @@ def upsert_latest_forecast(spark: SparkSession, batch: DataFrame, target: str) -
     incoming = _with_month(batch.select(*HISTORY_COLUMNS))
     touched = incoming.select("target_month").distinct()
     current = stored.join(touched, stored["target_month"].eqNullSafe(touched["target_month"]), "left_semi")
-    merged = latest_per_key(current.unionByName(incoming), LATEST_KEYS, "ingested_at", _TIEBREAK)
+    merged = latest_per_key(current.unionByName(incoming), LATEST_KEYS, "ingested_at", TIEBREAK_COLUMNS)
     merged = merged.checkpoint()
     return sink_overwrite_partitions(merged, target, ("target_month",))
 

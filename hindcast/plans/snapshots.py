@@ -24,12 +24,12 @@ VINTAGE_KEYS = ("location_id", "forecast_date", "issue_date")
 
 # Columns that decide between rows pulled at the same instant, so that the
 # choice among exact ties is the same on every run and partitioning.
-_TIEBREAK = tuple(c for c in HISTORY_COLUMNS if c not in ("location_id", "forecast_date", "ingested_at"))
+TIEBREAK_COLUMNS = tuple(c for c in HISTORY_COLUMNS if c not in ("location_id", "forecast_date", "ingested_at"))
 
 
 def latest_forecast(history: DataFrame) -> DataFrame:
     """Newest forecast for each (location_id, forecast_date), whole row, values unchanged."""
-    return latest_per_key(history.select(*HISTORY_COLUMNS), LATEST_KEYS, "ingested_at", _TIEBREAK)
+    return latest_per_key(history.select(*HISTORY_COLUMNS), LATEST_KEYS, "ingested_at", TIEBREAK_COLUMNS)
 
 
 def forecast_as_of(history: DataFrame, as_of: dt.datetime | str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hindcast.functions import local_date
-from hindcast.plans.snapshots import LATEST_KEYS, _TIEBREAK
+from hindcast.plans.snapshots import LATEST_KEYS, TIEBREAK_COLUMNS
 from hindcast.schemas import HISTORY, HISTORY_COLUMNS
 from hindcast.streaming.sinks import read_current, run_available, stream_table, write_batch
 
@@ -38,7 +38,7 @@ def stream_latest_forecast(
     """
     rows = _history_stream(spark, folder, name, max_files)
     order = F.struct(
-        (-F.unix_micros("ingested_at")).alias("_newest"), *[F.col(c) for c in _TIEBREAK]
+        (-F.unix_micros("ingested_at")).alias("_newest"), *[F.col(c) for c in TIEBREAK_COLUMNS]
     )
     latest = rows.groupBy(*LATEST_KEYS).agg(
         F.min_by(F.struct(*HISTORY_COLUMNS), order).alias("row")

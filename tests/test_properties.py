@@ -64,8 +64,10 @@ def test_accuracy_plan_is_one_scan_and_one_shuffle(history):
     assert "EvalPython" not in plan
 
 
-def test_scan_is_pruned(history):
-    plan = location_stats(history)._jdf.queryExecution().executedPlan().toString()
+def test_scan_is_pruned(spark, sf0001):
+    from hindcast import blocks
+
+    plan = blocks.temperature_means(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "summary_forecast" not in schema and "max_temp" in schema
 
