@@ -9,7 +9,7 @@ from hindcast.plans.snapshots_sql import (
     category_sql,
 )
 from hindcast.plans.stats_sql import LOCATION_STATS_SQL
-from hindcast.sources.payloads_sql import INGEST_SNAPSHOT_SQL, _HISTORY_SELECT, _OK, _RECORDS, _JUDGED
+from hindcast.sources.payloads_sql import INGEST_SNAPSHOT_SQL, _HISTORY_SELECT, _OK, _RECORDS, _ASSESSED
 
 _HISTORY = (
     "location_id, location_name, forecast_date, morning_forecast, afternoon_forecast, night_forecast, "
@@ -31,10 +31,10 @@ from rec
 """
 
 SNAPSHOT_STAMPS_SQL = f"""
-with {_OK}, {_JUDGED}
+with {_OK}, {_ASSESSED}
 select j.payload_id, p.pulled_at as ingested_at, cast(count(r.payload_id) as bigint) as records,
        cast(count(distinct r.pulled_at) as bigint) as instants
-from judged j join payloads p using (payload_id) left join rec r on r.payload_id = j.payload_id
+from assessed j join payloads p using (payload_id) left join rec r on r.payload_id = j.payload_id
 where j.reason is null
 group by 1, 2
 """

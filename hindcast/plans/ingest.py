@@ -18,7 +18,7 @@ from hindcast.plans.snapshots import LATEST_KEYS, TIEBREAK_COLUMNS, latest_forec
 from hindcast.operators.topn import latest_per_key
 from hindcast.schemas import HISTORY, HISTORY_BY_ISSUE_DAY, HISTORY_COLUMNS, LATEST_BY_MONTH
 from hindcast.session import ensure_checkpoint_dir
-from hindcast.sources.payloads import accepted_rows, judge_payloads
+from hindcast.sources.payloads import accepted_rows, assess_payloads
 from hindcast.sources.runlog import pending_payloads
 from hindcast.sources.tables import (
     read_relation,
@@ -34,9 +34,9 @@ class LoadResult:
     rejected: int
 
 
-def quarantine_rows(judged: DataFrame) -> DataFrame:
+def quarantine_rows(assessed: DataFrame) -> DataFrame:
     """Rejected payloads with their reason: what a load writes to its quarantine table."""
-    return judged.where(F.col("reason").isNotNull()).select(
+    return assessed.where(F.col("reason").isNotNull()).select(
         "payload_id",
         "source_path",
         "pulled_at",
@@ -48,23 +48,23 @@ def quarantine_rows(judged: DataFrame) -> DataFrame:
 def ingest_snapshot(payloads: DataFrame, history_target: str, quarantine_target: str) -> LoadResult:
     """Validate, flatten and stamp saved payloads, then append the accepted rows to history.
 
-    The judged payloads are materialised once (a reliable checkpoint in the
+    The assessed payloads are materialised once (a reliable checkpoint in the
     shared folder) so the append and the quarantine list read the same
     verdicts without parsing the bodies twice.
     """
     ensure_checkpoint_dir(payloads.sparkSession)
-    judged = judge_payloads(payloads).checkpoint()
-    rows = accepted_rows(judged).select(*HISTORY_COLUMNS)
+    assessed = assess_payloads(payloads).checkpoint()
+    rows = accepted_rows(assessed).select(*HISTORY_COLUMNS)
     written = sink_append(rows, history_target)
-    rejected = sink_append(quarantine_rows(judged), quarantine_target)
+    rejected = sink_append(quarantine_rows(assessed), quarantine_target)
     return LoadResult(written, rejected)
 
 
 def ingest_reconciliation(payloads: DataFrame, history: DataFrame) -> DataFrame:
     """Per accepted payload: how many of its records the history holds (by id, date and pull instant)."""
-    judged = judge_payloads(payloads)
-    accepted = judged.where(F.col("reason").isNull()).select("payload_id", "pulled_at")
-    rows = accepted_rows(judged).select("payload_id", "location_id", "forecast_date", "ingested_at")
+    assessed = assess_payloads(payloads)
+    accepted = assessed.where(F.col("reason").isNull()).select("payload_id", "pulled_at")
+    rows = accepted_rows(assessed).select("payload_id", "location_id", "forecast_date", "ingested_at")
     keys = history.select("location_id", "forecast_date", "ingested_at").distinct().withColumn(
         "_found", F.lit(True)
     )
@@ -100,13 +100,13 @@ def resume_ingest(
     spark = payloads.sparkSession
     ensure_checkpoint_dir(spark)
     pending = pending_payloads(payloads, load_runs)
-    judged = judge_payloads(pending).checkpoint()
-    rows = accepted_rows(judged).select(*HISTORY_COLUMNS)
+    assessed = assess_payloads(pending).checkpoint()
+    rows = accepted_rows(assessed).select(*HISTORY_COLUMNS)
     written = sink_append(rows, history_target)
-    rejected = sink_append(quarantine_rows(judged), quarantine_target)
+    rejected = sink_append(quarantine_rows(assessed), quarantine_target)
     base = load_runs.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("m")).first()["m"]
     now = F.current_timestamp()
-    attempts = judged.select(
+    attempts = assessed.select(
         (F.lit(base + 1) + F.monotonically_increasing_id()).alias("run_id"),
         "payload_id",
         now.alias("started_at"),

@@ -79,11 +79,11 @@ def condition_predictor(scored: DataFrame, split: dt.date = SPLIT_DATE) -> DataF
     ``target_date``, the rule-based ``predicted_condition`` and the
     ``actual_condition`` label.  A multinomial logistic regression on hashed
     phrase words plus hashed one-hot lead, location and month is trained on target
-    dates before ``split`` and judged on later ones, next to the baseline of
+    dates before ``split`` and assessed on later ones, next to the rule-based answer of
     taking the rule category of the advance phrase as the prediction.
 
     Returns one row per lead of the held-out rows: test_rows,
-    model_accuracy, baseline_accuracy.
+    model_accuracy, rule_accuracy.
     """
     data = scored.where(F.col("actual_condition").isNotNull()).select(
         F.coalesce(F.col("summary_forecast"), F.lit("")).alias("phrase"),
@@ -116,15 +116,15 @@ def condition_predictor(scored: DataFrame, split: dt.date = SPLIT_DATE) -> DataF
     labels = model.stages[0].labels
     predicted = model.transform(test)
     label_of = F.element_at(F.array(*[F.lit(v) for v in labels]), F.col("prediction").cast("int") + 1)
-    judged = predicted.select(
+    assessed = predicted.select(
         "lead_time_days",
         (label_of == F.col("actual_condition")).alias("_model_hit"),
         (F.col("predicted_condition") == F.col("actual_condition")).alias("_rule_hit"),
     )
-    return judged.groupBy("lead_time_days").agg(
+    return assessed.groupBy("lead_time_days").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.col("_model_hit").cast("double")).alias("model_accuracy"),
-        F.avg(F.col("_rule_hit").cast("double")).alias("baseline_accuracy"),
+        F.avg(F.col("_rule_hit").cast("double")).alias("rule_accuracy"),
     )
 
 

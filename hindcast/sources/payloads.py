@@ -117,8 +117,8 @@ def with_verdict(parsed: DataFrame) -> DataFrame:
 
 def payload_defects(payloads: DataFrame) -> DataFrame:
     """Quarantine list: every payload a load must reject, with the first reason found."""
-    judged = with_verdict(parse_bodies(payloads))
-    return judged.where(F.col("reason").isNotNull()).select(
+    assessed = with_verdict(parse_bodies(payloads))
+    return assessed.where(F.col("reason").isNotNull()).select(
         "payload_id", "source_path", "reason", F.col("record_index").cast("int").alias("record_index")
     )
 
@@ -130,8 +130,8 @@ def _integer(text: Column) -> Column:
     )
 
 
-def _exploded(judged: DataFrame) -> DataFrame:
-    return judged.select(
+def _exploded(assessed: DataFrame) -> DataFrame:
+    return assessed.select(
         "payload_id",
         "pulled_at",
         F.posexplode("_records").alias("record_index", "_r"),
@@ -186,8 +186,8 @@ HISTORY_OUTPUT = (
 )
 
 
-def judge_payloads(payloads: DataFrame, limit: int | None = None) -> DataFrame:
-    """Parse and judge payloads, optionally cutting each array to its first ``limit`` records first."""
+def assess_payloads(payloads: DataFrame, limit: int | None = None) -> DataFrame:
+    """Parse and assess payloads, optionally cutting each array to its first ``limit`` records first."""
     parsed = parse_bodies(payloads)
     if limit is not None:
         if limit < 0:
@@ -196,19 +196,19 @@ def judge_payloads(payloads: DataFrame, limit: int | None = None) -> DataFrame:
     return with_verdict(parsed)
 
 
-def accepted_rows(judged: DataFrame) -> DataFrame:
+def accepted_rows(assessed: DataFrame) -> DataFrame:
     """History rows (plus payload_id and record_index) of the accepted payloads."""
-    return flatten_records(_exploded(judged.where(F.col("reason").isNull())))
+    return flatten_records(_exploded(assessed.where(F.col("reason").isNull())))
 
 
 def ingest_rows(payloads: DataFrame) -> DataFrame:
     """The history rows a load of ``payloads`` appends: one per record of every accepted payload."""
-    return accepted_rows(judge_payloads(payloads)).select(*HISTORY_OUTPUT)
+    return accepted_rows(assess_payloads(payloads)).select(*HISTORY_OUTPUT)
 
 
 def limit_records(payloads: DataFrame, n: int) -> DataFrame:
-    """Load only the first ``n`` records of each payload, judged on the cut array alone."""
-    rows = accepted_rows(judge_payloads(payloads, limit=n))
+    """Load only the first ``n`` records of each payload, assessed on the cut array alone."""
+    rows = accepted_rows(assess_payloads(payloads, limit=n))
     return rows.select(
         "payload_id", F.col("record_index").cast("int").alias("record_index"), *HISTORY_OUTPUT
     )
@@ -342,12 +342,12 @@ def flatten_all_records(payloads: DataFrame) -> DataFrame:
 
 def pull_stamps(payloads: DataFrame) -> DataFrame:
     """Per accepted payload: its pull instant, the rows it yields and how many instants they carry."""
-    judged = judge_payloads(payloads)
-    rows = accepted_rows(judged)
+    assessed = assess_payloads(payloads)
+    rows = accepted_rows(assessed)
     per = rows.groupBy("payload_id").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("ingested_at").alias("instants")
     )
-    accepted = judged.where(F.col("reason").isNull()).select("payload_id", F.col("pulled_at").alias("ingested_at"))
+    accepted = assessed.where(F.col("reason").isNull()).select("payload_id", F.col("pulled_at").alias("ingested_at"))
     return accepted.join(per, "payload_id", "left").select(
         "payload_id",
         "ingested_at",

@@ -43,7 +43,7 @@ _BAD_DATE = (
     f"and try_cast({_DATE} as date) is not null))"
 )
 
-_JUDGED = f"""
+_ASSESSED = f"""
 rec as ({_RECORDS}),
 bad as (
   select payload_id, record_index,
@@ -56,7 +56,7 @@ first_bad as (
   select payload_id, arg_min(reason, record_index) as reason, min(record_index) as record_index
   from bad where reason is not null group by payload_id
 ),
-judged as (
+assessed as (
   select p.payload_id, p.source_path,
          case when p.http_status is null or p.http_status <> 200 then 'http_status'
               when not json_valid(p.body) then 'unparsable'
@@ -69,9 +69,9 @@ judged as (
 """
 
 PAYLOAD_DEFECTS_SQL = f"""
-with {_OK}, {_JUDGED}
+with {_OK}, {_ASSESSED}
 select payload_id, source_path, reason, cast(record_index as int) as record_index
-from judged where reason is not null
+from assessed where reason is not null
 """
 
 
@@ -93,15 +93,15 @@ _HISTORY_SELECT = f"""
 """
 
 INGEST_SNAPSHOT_SQL = f"""
-with {_OK}, {_JUDGED}
+with {_OK}, {_ASSESSED}
 select {_HISTORY_SELECT}
-from rec join judged j using (payload_id) where j.reason is null
+from rec join assessed j using (payload_id) where j.reason is null
 """
 
 LIMIT_RECORDS_SQL = f"""
-with {_OK}, {_JUDGED.replace("  from rec\n),", "  from rec where record_index < 5\n),")}
+with {_OK}, {_ASSESSED.replace("  from rec\n),", "  from rec where record_index < 5\n),")}
 select rec.payload_id, cast(rec.record_index as int) as record_index, {_HISTORY_SELECT}
-from rec join judged j using (payload_id) where j.reason is null and rec.record_index < 5
+from rec join assessed j using (payload_id) where j.reason is null and rec.record_index < 5
 """
 
 _KNOWN = "['location', 'date', 'morning_forecast', 'afternoon_forecast', 'night_forecast', 'summary_forecast', 'summary_when', 'min_temp', 'max_temp']"
@@ -156,10 +156,10 @@ from payloads p left join per using (payload_id)
 """
 
 INGEST_RECONCILIATION_SQL = f"""
-with {_OK}, {_JUDGED},
+with {_OK}, {_ASSESSED},
 rows as (
   select rec.payload_id, {_HISTORY_SELECT}
-  from rec join judged j using (payload_id) where j.reason is null
+  from rec join assessed j using (payload_id) where j.reason is null
 ),
 keys as (select distinct location_id, forecast_date, ingested_at from forecast_history),
 found as (
@@ -171,7 +171,7 @@ select p.payload_id, p.pulled_at, cast(count(f.payload_id) as bigint) as records
        cast(coalesce(count_if(f.loaded), 0) as bigint) as loaded_records,
        cast(count(f.payload_id) - coalesce(count_if(f.loaded), 0) as bigint) as missing_records,
        count(f.payload_id) = coalesce(count_if(f.loaded), 0) as complete
-from payloads p join judged j on p.payload_id = j.payload_id and j.reason is null
+from payloads p join assessed j on p.payload_id = j.payload_id and j.reason is null
 left join found f on f.payload_id = p.payload_id
 group by p.payload_id, p.pulled_at
 """

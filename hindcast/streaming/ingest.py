@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hindcast.plans.ingest import quarantine_rows
 from hindcast.schemas import HISTORY, HISTORY_COLUMNS, PAYLOADS
-from hindcast.sources.payloads import accepted_rows, judge_payloads
+from hindcast.sources.payloads import accepted_rows, assess_payloads
 from hindcast.streaming.sinks import read_all, run_available, stream_table, write_batch
 
 
@@ -30,12 +30,12 @@ def ingest_incremental(
     source = stream_table(spark, payload_folder, PAYLOADS, name, max_files)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_payloads(batch).persist()
+        assessed = assess_payloads(batch).persist()
         try:
-            write_batch(accepted_rows(judged).select(*HISTORY_COLUMNS), batch_id, history_target)
-            write_batch(quarantine_rows(judged), batch_id, quarantine_target)
+            write_batch(accepted_rows(assessed).select(*HISTORY_COLUMNS), batch_id, history_target)
+            write_batch(quarantine_rows(assessed), batch_id, quarantine_target)
         finally:
-            judged.unpersist()
+            assessed.unpersist()
 
     run_available(source.writeStream.foreachBatch(load), checkpoint)
 

@@ -1,4 +1,4 @@
-"""Approximate summaries stay within their stated error; models are judged on held-out dates."""
+"""Approximate summaries stay within their stated error; models are assessed on held-out dates."""
 
 import math
 

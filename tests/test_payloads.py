@@ -82,7 +82,7 @@ def test_reasons(payloads):
 
 def test_accepted_rows(payloads):
     assert P.ingest_rows(payloads).count() == 5
-    rows = P.accepted_rows(P.judge_payloads(payloads)).collect()
+    rows = P.accepted_rows(P.assess_payloads(payloads)).collect()
     by_key = {(r["payload_id"], r["record_index"]): r for r in rows}
     assert sorted(by_key) == [(1, 0), (1, 1), (2, 0), (3, 0), (13, 0)]
     first = by_key[(1, 0)]
