@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,18 +49,24 @@ def quarantine_rows(assessed: DataFrame) -> DataFrame:
 def ingest_snapshot(payloads: DataFrame, history_target: str, quarantine_target: str) -> LoadResult:
     """Validate, flatten and stamp saved payloads, then append the accepted rows to history.
 
-    The assessed payloads are materialised once (a reliable checkpoint in the
-    shared folder) so the append and the quarantine list read the same
-    verdicts without parsing the bodies twice.
+    The parsed records and verdicts (without the raw bodies) are kept for the
+    second write, so the append and the quarantine list share one parse; a
+    lost executor's share is recomputed from the payloads.
     """
-    ensure_checkpoint_dir(payloads.sparkSession)
-    assessed = assess_payloads(payloads).checkpoint()
-    rows = accepted_rows(assessed).select(*HISTORY_COLUMNS)
-    written = sink_append(rows, history_target)
-    rejected = sink_append(quarantine_rows(assessed), quarantine_target)
+    assessed = _kept(assess_payloads(payloads))
+    try:
+        rows = accepted_rows(assessed).select(*HISTORY_COLUMNS)
+        written = sink_append(rows, history_target)
+        rejected = sink_append(quarantine_rows(assessed), quarantine_target)
+    finally:
+        assessed.unpersist()
     return LoadResult(written, rejected)
 
 
+def _kept(assessed: DataFrame) -> DataFrame:
+    return assessed.drop("body", "_json").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def ingest_reconciliation(payloads: DataFrame, history: DataFrame) -> DataFrame:
     """Per accepted payload: how many of its records the history holds (by id, date and pull instant)."""
     assessed = assess_payloads(payloads)
@@ -95,15 +102,22 @@ def resume_ingest(
     """Load every payload with no succeeded attempt, and log one new attempt for each.
 
     New run ids continue above the largest logged id.  Running it again with
-    the new attempts included in ``load_runs`` finds nothing pending.
+    the new attempts included in ``load_runs`` adds no rows: loaded payloads
+    now have a succeeded attempt, and rejected ones are rejected again.
     """
-    spark = payloads.sparkSession
-    ensure_checkpoint_dir(spark)
     pending = pending_payloads(payloads, load_runs)
-    assessed = assess_payloads(pending).checkpoint()
-    rows = accepted_rows(assessed).select(*HISTORY_COLUMNS)
-    written = sink_append(rows, history_target)
-    rejected = sink_append(quarantine_rows(assessed), quarantine_target)
+    assessed = _kept(assess_payloads(pending))
+    try:
+        rows = accepted_rows(assessed).select(*HISTORY_COLUMNS)
+        written = sink_append(rows, history_target)
+        rejected = sink_append(quarantine_rows(assessed), quarantine_target)
+        _log_attempts(assessed, load_runs, runs_target)
+    finally:
+        assessed.unpersist()
+    return LoadResult(written, rejected)
+
+
+def _log_attempts(assessed: DataFrame, load_runs: DataFrame, runs_target: str) -> None:
     base = load_runs.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("m")).first()["m"]
     now = F.current_timestamp()
     attempts = assessed.select(
@@ -117,7 +131,6 @@ def resume_ingest(
         ),
     )
     sink_append(attempts, runs_target)
-    return LoadResult(written, rejected)
 
 
 def store_history_by_issue_day(history: DataFrame, target: str) -> int:
