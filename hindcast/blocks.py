@@ -27,7 +27,7 @@ from hindcast.operators.topn import latest_per_key
 from hindcast.plans import accuracy as acc
 from hindcast.plans import quality, snapshots, stats
 from hindcast.schemas import HISTORY
-from hindcast.session import new_work_dir
+from hindcast.session import ensure_checkpoint_dir, new_work_dir
 from hindcast.sources import payloads
 from hindcast.sources.tables import read_relation, read_table, scan_history, scan_pruned, sink_append, sink_overwrite
 
@@ -54,7 +54,8 @@ def typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the accepted payload rows to a new table twice: appends never deduplicate."""
     target = f"{new_work_dir(spark, 'append')}/forecast_history"
-    rows = payloads.ingest_rows(read_table(spark, tables_dir, "payloads"))
+    ensure_checkpoint_dir(spark)
+    rows = payloads.ingest_rows(read_table(spark, tables_dir, "payloads")).checkpoint()
     sink_append(rows, target)
     sink_append(rows, target)
     return read_relation(spark, target, HISTORY)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hindcast.config import WET_CATEGORIES
+from hindcast.session import ensure_checkpoint_dir
 
 SPLIT_DATE = dt.date(2025, 10, 1)
 
@@ -95,6 +96,10 @@ def condition_predictor(scored: DataFrame, split: dt.date = SPLIT_DATE) -> DataF
         "predicted_condition",
         "actual_condition",
     )
+    # Fitting passes over the rows many times; read them from the shared
+    # checkpoint folder instead of re-deriving the scores from history each pass.
+    ensure_checkpoint_dir(scored.sparkSession)
+    data = data.checkpoint()
     train = data.where(F.col("target_date") < F.lit(split))
     test = data.where(F.col("target_date") >= F.lit(split))
     stages = [
@@ -148,7 +153,8 @@ def location_clusters(conditions: DataFrame, k: int = 4, seed: int = 7) -> DataF
     Features are standardised so temperatures and the wet share weigh alike.
     Returns location_id, cluster and the three features.
     """
-    features = location_climate_features(conditions)
+    ensure_checkpoint_dir(conditions.sparkSession)
+    features = location_climate_features(conditions).checkpoint()
     n = features.count()
     k = max(1, min(k, n))
     assembler = VectorAssembler(inputCols=["mean_max_temp", "mean_min_temp", "wet_share"], outputCol="raw")

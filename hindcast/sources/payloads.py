@@ -55,15 +55,24 @@ def _get(v: Column, path: str, type_: str) -> Column:
     return F.try_variant_get(v, path, type_)
 
 
+def _once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add expensive columns so that each is computed exactly once per row.
+
+    Catalyst pushes a filter below the projection that defines the columns it
+    reads, inlining their expressions -- which would parse every body again
+    (and, below a repartition, in fewer tasks).  Producing the columns from a
+    one-element generator keeps later filters above the computation.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Add ``_json`` (the parsed body, null when unparsable) and ``_records`` (its array, or null)."""
     ok = F.col("http_status") == 200
-    parsed = F.when(ok, F.try_parse_json(F.col("body")))
     if not payloads.isStreaming:
         payloads = spread(payloads)
-    return payloads.withColumn("_json", parsed).withColumn(
-        "_records", _get(F.col("_json"), "$", "array<variant>")
-    )
+    parsed = payloads.withColumn("_json", F.when(ok, F.try_parse_json(F.col("body"))))
+    return _once(parsed, {"_records": _get(F.col("_json"), "$", "array<variant>")})
 
 
 def _keys(v: Column) -> Column:
@@ -76,12 +85,17 @@ def _valid_date_text(text: Column) -> Column:
 
 
 def record_reason(r: Column) -> Column:
-    """Why one record rejects its payload -- missing_key, null_location, invalid_date -- or null."""
-    keys = F.coalesce(_keys(r), F.array().cast("array<string>"))
-    required = F.array(*[F.lit(k) for k in RECORD_KEYS])
+    """Why one record rejects its payload -- missing_key, null_location, invalid_date -- or null.
+
+    Key presence is a lookup per required key in the record's VARIANT (a
+    missing key gives SQL null, a JSON null does not), so no map of the whole
+    record is built.
+    """
+    missing_top = F.lit(False)
+    for k in RECORD_KEYS:
+        missing_top = missing_top | _get(r, f"$.{k}", "variant").isNull()
     loc_keys = _keys(_get(r, "$.location", "variant"))
     loc_required = F.array(*[F.lit(k) for k in LOCATION_KEYS])
-    missing_top = F.size(F.array_except(required, keys)) > 0
     missing_loc = loc_keys.isNotNull() & (F.size(F.array_except(loc_required, loc_keys)) > 0)
     date_text = _get(r, "$.date", "string")
     bad_date = date_text.isNotNull() & ~_valid_date_text(date_text)
@@ -97,22 +111,29 @@ def with_verdict(parsed: DataFrame) -> DataFrame:
 
     Record checks run over the payload's own array with higher-order
     functions, so finding the first bad record needs no explode or shuffle.
+    The first bad record is a column of its own, so the checks run once per
+    payload however often the verdict is read.
     """
     marked = F.transform(
         F.col("_records"),
         lambda r, i: F.struct(i.alias("i"), record_reason(r).alias("reason")),
     )
     first_bad = F.get(F.filter(marked, lambda x: x["reason"].isNotNull()), 0)
+    staged = _once(parsed, {"_first_bad": first_bad})
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_status"))
         .when(F.col("_json").isNull(), F.lit("unparsable"))
         .when(F.col("_records").isNull(), F.lit("not_array"))
-        .otherwise(first_bad["reason"])
+        .otherwise(F.col("_first_bad.reason"))
+    )
+    return (
+        staged.withColumn("reason", reason)
+        .withColumn(
+            "record_index",
+            F.when(F.col("reason").isin("missing_key", "null_location", "invalid_date"), F.col("_first_bad.i")),
+        )
+        .drop("_first_bad")
     )
-    return parsed.withColumn("_first_bad", first_bad).withColumn("reason", reason).withColumn(
-        "record_index",
-        F.when(F.col("reason").isin("missing_key", "null_location", "invalid_date"), F.col("_first_bad.i")),
-    ).drop("_first_bad")
 
 
 def payload_defects(payloads: DataFrame) -> DataFrame:
