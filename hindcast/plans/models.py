@@ -105,17 +105,17 @@ def condition_predictor(scored: DataFrame, split: dt.date = SPLIT_DATE) -> DataF
     stages = [
         StringIndexer(inputCol="actual_condition", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="phrase", outputCol="words", pattern=r"\W+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="phrase_tf", numFeatures=1 << 12),
+        HashingTF(inputCol="words", outputCol="phrase_tf", numFeatures=1 << 10),
         # Hashed one-hot of lead, location and month: no vocabulary of locations
         # is collected to the driver, however many locations there are.
         FeatureHasher(
             inputCols=["lead", "location", "month"],
             categoricalCols=["lead", "location", "month"],
             outputCol="context",
-            numFeatures=1 << 14,
+            numFeatures=1 << 12,
         ),
         VectorAssembler(inputCols=["phrase_tf", "context"], outputCol="features"),
-        LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"),
+        LogisticRegression(maxIter=25, regParam=0.01, tol=1e-4, family="multinomial"),
     ]
     model = Pipeline(stages=stages).fit(train)
     labels = model.stages[0].labels

@@ -104,3 +104,12 @@ select temp_range, cast(count(*) as bigint) as rows, count(*) / sum(count(*)) ov
        temp_range < 0 as negative
 from ({DAILY_CONDITIONS_SQL}) group by temp_range
 """
+
+APPROX_TOP_PHRASES_SQL = """
+select summary_forecast, approx_rows, cast(row_number() over (order by approx_rows desc, summary_forecast asc) as int) as rank
+from (
+  select summary_forecast, cast(count(*) as bigint) as approx_rows from forecast_history
+  where summary_forecast is not null group by 1
+  order by approx_rows desc, summary_forecast asc limit 20
+)
+"""
