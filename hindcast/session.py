@@ -8,10 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around.  AQE re-plans joins and coalesces
 # partitions from runtime statistics; skew handling splits hot join partitions.
+# Scan splits and post-shuffle partitions of about 256 MB keep tasks large
+# enough to amortise their start-up on a big history, and small enough to
+# sort and aggregate in executor memory without heavy spilling.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ui.enabled": "false",
     "spark.ui.enabled": "false",
 }
