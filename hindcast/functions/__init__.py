@@ -9,7 +9,7 @@ from hindcast.functions.measures import (
     signed_error,
     temp_range,
 )
-from hindcast.functions.timefn import lead_time_days, local_date, month_start
+from hindcast.functions.timefn import lead_time_days, local_date, local_hour, month_start
 
 __all__ = [
     "absolute_error",
@@ -19,6 +19,7 @@ __all__ = [
     "exact_mean_rounded",
     "lead_time_days",
     "local_date",
+    "local_hour",
     "month_start",
     "round_half_away",
     "signed_error",

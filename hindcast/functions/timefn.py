@@ -26,6 +26,12 @@ def local_date(instant: Column | str, offset_hours: int = LOCAL_UTC_OFFSET_HOURS
     return F.date_from_unix_date(days.cast("int"))
 
 
+def local_hour(instant: Column | str, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:
+    """Hour of the day (0-23) of an instant in a fixed-offset zone, independent of the session zone."""
+    seconds = F.unix_seconds(_col(instant)) + F.lit(offset_hours * 3600)
+    return ((F.pmod(seconds, F.lit(86_400)) - F.pmod(seconds, F.lit(3_600))) / F.lit(3_600)).cast("int")
+
+
 def lead_time_days(target: Column | str, issue: Column | str) -> Column:
     """Target date minus issue date in calendar days, as a long."""
     return F.datediff(_col(target), _col(issue)).cast("long")

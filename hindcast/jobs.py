@@ -76,6 +76,10 @@ def accuracy_by_region_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.accuracy_by_region_lead(forecast_accuracy(spark, tables_dir), _regions(spark, tables_dir))
 
 
+def accuracy_by_location_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.accuracy_by_location_type(forecast_accuracy(spark, tables_dir), read_table(spark, tables_dir, "locations"))
+
+
 def condition_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.condition_confusion(forecast_accuracy(spark, tables_dir))
 
@@ -193,6 +197,10 @@ def issue_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.issue_day_coverage(_history(spark, tables_dir))
 
 
+def stale_pull_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.stale_pull_profile(_history(spark, tables_dir))
+
+
 def phrase_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.phrase_first_seen(_history(spark, tables_dir))
 

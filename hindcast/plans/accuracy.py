@@ -282,6 +282,18 @@ def accuracy_by_region_lead(accuracy: DataFrame, regions: DataFrame) -> DataFram
     return per_region.select("region", "lead_time_days", *_measures_from_sums(min_error=False))
 
 
+def accuracy_by_location_type(accuracy: DataFrame, locations: DataFrame) -> DataFrame:
+    """Accuracy per kind of place (district, town, recreation, ...) and lead time.
+
+    Scores are summed per (location, lead) first, so the join to the location
+    list carries one row per location and lead rather than every score.
+    """
+    per_loc = _partial_sums(accuracy, ["location_id", "lead_time_days"])
+    kinds = locations.where(F.col("location_type").isNotNull()).select("location_id", "location_type")
+    per_kind = _resum(per_loc.join(kinds, "location_id", "inner"), ["location_type", "lead_time_days"])
+    return per_kind.select("location_type", "lead_time_days", *_measures_from_sums(min_error=False))
+
+
 def condition_confusion(accuracy: DataFrame) -> DataFrame:
     """Counts of (predicted, actual) category pairs per lead, with their share of the lead."""
     counts = accuracy.groupBy("lead_time_days", "predicted_condition", "actual_condition").agg(

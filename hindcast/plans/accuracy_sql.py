@@ -145,3 +145,10 @@ select lead_time_days, cast(count(*) as bigint) as pairs,
             else 1 - avg(abs(predicted_max_temp - actual_max_temp)) / avg(abs(persist - actual_max_temp)) end as skill
 from j group by 1
 """
+
+ACCURACY_BY_LOCATION_TYPE_SQL = f"""
+select l.location_type, a.lead_time_days, {_measures(min_error=False)}
+from ({FORECAST_ACCURACY_SQL}) a join locations l on a.location_id = l.location_id
+where l.location_type is not null
+group by 1, 2
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hindcast.functions import classify_condition, local_date
+from hindcast.functions import classify_condition, local_date, local_hour
 from hindcast.schemas import HISTORY_COLUMNS, PHRASE_COLUMNS
 
 
@@ -89,3 +89,18 @@ def condition_phrase_categories(history: DataFrame) -> DataFrame:
 def dedupe_history(history: DataFrame) -> DataFrame:
     """The history without exact repeats: one row per distinct row of all eleven columns."""
     return history.select(*HISTORY_COLUMNS).dropDuplicates()
+
+
+def stale_pull_profile(history: DataFrame) -> DataFrame:
+    """Per local hour of the pull: how many pulls still carried the previous local day.
+
+    A pull is stale when its earliest target date is before its local issue
+    day.  The profile tells at which local hours a pull schedule gets fresh
+    forecasts.
+    """
+    pulls = pull_profile(history).withColumn("local_hour", local_hour("ingested_at"))
+    return pulls.groupBy("local_hour").agg(
+        F.count(F.lit(1)).alias("pulls"),
+        F.count_if(F.col("stale")).alias("stale_pulls"),
+        (F.count_if(F.col("stale")) / F.count(F.lit(1))).alias("stale_share"),
+    )

@@ -77,3 +77,10 @@ select location_id, ingested_at as valid_from, location_name,
        lead(ingested_at) over (partition by location_id order by ingested_at, location_name) is null as is_current
 from starts where prev is null or prev <> location_name
 """
+
+STALE_PULL_PROFILE_SQL = f"""
+select cast(hour(timezone('UTC', ingested_at) + interval 8 hour) as int) as local_hour,
+       cast(count(*) as bigint) as pulls, cast(count_if(stale) as bigint) as stale_pulls,
+       count_if(stale) / count(*) as stale_share
+from ({PULL_PROFILE_SQL}) group by 1
+"""
