@@ -119,8 +119,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     repartition lets every core parse; a scan of many files is left alone.
     """
     spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    try:
+        want = min_partitions or spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect) keep the scan as it is.
+        return df
+    if have < want:
         return df.repartition(want)
     return df
 
