@@ -53,6 +53,30 @@ PAYLOADS = T.StructType(
     ]
 )
 
+# One record of a saved response, read with every leaf as text; ``location``
+# stays a VARIANT so that a record whose location is not an object still
+# yields its other fields.
+PAYLOAD_RECORD = T.StructType(
+    [
+        T.StructField("location", T.VariantType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("morning_forecast", T.StringType()),
+        T.StructField("afternoon_forecast", T.StringType()),
+        T.StructField("night_forecast", T.StringType()),
+        T.StructField("summary_forecast", T.StringType()),
+        T.StructField("summary_when", T.StringType()),
+        T.StructField("min_temp", T.StringType()),
+        T.StructField("max_temp", T.StringType()),
+    ]
+)
+
+PAYLOAD_LOCATION = T.StructType(
+    [
+        T.StructField("location_id", T.StringType()),
+        T.StructField("location_name", T.StringType()),
+    ]
+)
+
 LOAD_RUNS = T.StructType(
     [
         T.StructField("run_id", T.LongType()),

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hindcast.schemas import PAYLOAD_LOCATION, PAYLOAD_RECORD
 from hindcast.sources.tables import spread
 
 RECORD_KEYS = (
@@ -159,37 +160,50 @@ def _exploded(assessed: DataFrame) -> DataFrame:
     )
 
 
+def _leaves(exploded: DataFrame) -> DataFrame:
+    """Read each exploded record ``_r`` with the explicit record schema: every leaf as text."""
+    record = F.try_variant_get(F.col("_r"), "$", PAYLOAD_RECORD.simpleString())
+    location = F.try_variant_get(record["location"], "$", PAYLOAD_LOCATION.simpleString())
+    return exploded.select(
+        "*", record.alias("_rec")
+    ).select(
+        "*",
+        location["location_id"].alias("_location_id"),
+        location["location_name"].alias("_location_name"),
+    )
+
+
 def scan_payloads(payloads: DataFrame) -> DataFrame:
     """Every record of every status-200 array payload, each leaf as text, without validation."""
     parsed = parse_bodies(payloads).where(F.col("_records").isNotNull())
-    r = F.col("_r")
-    return _exploded(parsed).select(
+    rec = F.col("_rec")
+    return _leaves(_exploded(parsed)).select(
         "payload_id",
         F.col("record_index").cast("int").alias("record_index"),
         "pulled_at",
-        _get(r, "$.location.location_id", "string").alias("location_id"),
-        _get(r, "$.location.location_name", "string").alias("location_name"),
-        _get(r, "$.date", "string").alias("date"),
-        *[_get(r, f"$.{k}", "string").alias(k) for k in TEXT_FIELDS],
-        _get(r, "$.min_temp", "string").alias("min_temp"),
-        _get(r, "$.max_temp", "string").alias("max_temp"),
+        F.col("_location_id").alias("location_id"),
+        F.col("_location_name").alias("location_name"),
+        rec["date"].alias("date"),
+        *[rec[k].alias(k) for k in TEXT_FIELDS],
+        rec["min_temp"].alias("min_temp"),
+        rec["max_temp"].alias("max_temp"),
     )
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
     """History columns from exploded records ``_r``: lift the location, rename date, type the leaves."""
-    r = F.col("_r")
-    date_text = _get(r, "$.date", "string")
-    return records.select(
+    rec = F.col("_rec")
+    date_text = rec["date"]
+    return _leaves(records).select(
         "*",
-        _get(r, "$.location.location_id", "string").alias("location_id"),
-        _get(r, "$.location.location_name", "string").alias("location_name"),
+        F.col("_location_id").alias("location_id"),
+        F.col("_location_name").alias("location_name"),
         F.when(_valid_date_text(date_text), date_text.try_cast("date")).alias("forecast_date"),
-        *[_get(r, f"$.{k}", "string").alias(k) for k in TEXT_FIELDS],
-        _integer(_get(r, "$.min_temp", "string")).alias("min_temp"),
-        _integer(_get(r, "$.max_temp", "string")).alias("max_temp"),
+        *[rec[k].alias(k) for k in TEXT_FIELDS],
+        _integer(rec["min_temp"]).alias("min_temp"),
+        _integer(rec["max_temp"]).alias("max_temp"),
         F.col("pulled_at").alias("ingested_at"),
-    ).drop("_r")
+    ).drop("_r", "_rec", "_location_id", "_location_name")
 
 
 HISTORY_OUTPUT = (
