@@ -23,10 +23,12 @@ from hindcast.sources.tables import read_relation, read_table, scan_history, sin
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history table of ``tables_dir``."""
     return scan_history(spark, tables_dir)
 
 
 def _regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """location_id -> region through the location list and the state table."""
     return acc.region_map(
         read_table(spark, tables_dir, "locations"), read_table(spark, tables_dir, "state_regions")
     )
@@ -35,114 +37,141 @@ def _regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- snapshots ---------------------------------------------------------------
 
 def latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest forecast for each location and target date across all pulls."""
     return snap.latest_forecast(_history(spark, tables_dir))
 
 
 def forecast_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One forecast per location, target date and local issue day, with lead and summary category."""
     return snap.forecast_vintages(_history(spark, tables_dir))
 
 
 def daily_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest forecast per location and date with temperature range and four phrase categories."""
     return snap.daily_conditions(_history(spark, tables_dir))
 
 
 def forecast_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2025-07-01 00:00:00+00:00") -> DataFrame:
+    """The latest forecast as it was known at instant ``as_of`` (UTC)."""
     return snap.forecast_as_of(_history(spark, tables_dir), as_of)
 
 
 # -- accuracy ----------------------------------------------------------------
 
 def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every advance forecast scored against the same-day forecast of its location and date."""
     return acc.forecast_accuracy(_history(spark, tables_dir))
 
 
 def accuracy_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error and condition hit rate per lead time."""
     return acc.accuracy_by_lead(forecast_accuracy(spark, tables_dir))
 
 
 def accuracy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error and hit rate per target date, all leads together."""
     return acc.accuracy_trend(forecast_accuracy(spark, tables_dir))
 
 
 def accuracy_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error and hit rate per location, with the lead it is forecast worst at."""
     return acc.accuracy_by_location(forecast_accuracy(spark, tables_dir))
 
 
 def rolling_accuracy_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day rolling accuracy per region and target date."""
     return acc.rolling_accuracy_by_region(forecast_accuracy(spark, tables_dir), _regions(spark, tables_dir))
 
 
 def accuracy_by_region_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy per region and lead time."""
     return acc.accuracy_by_region_lead(forecast_accuracy(spark, tables_dir), _regions(spark, tables_dir))
 
 
 def accuracy_by_location_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy per kind of place and lead time."""
     return acc.accuracy_by_location_type(forecast_accuracy(spark, tables_dir), read_table(spark, tables_dir, "locations"))
 
 
 def condition_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of predicted against actual category per lead, with their share of the lead."""
     return acc.condition_confusion(forecast_accuracy(spark, tables_dir))
 
 
 def bias_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean signed errors per target month and lead, and the share of too-warm forecasts."""
     return acc.bias_by_month(forecast_accuracy(spark, tables_dir))
 
 
 def rain_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lead and predicted category: how often rain or storm followed, and the hit rate."""
     return acc.rain_reliability(forecast_accuracy(spark, tables_dir))
 
 
 def forecast_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean of all advance forecasts of a day, scored against its actual."""
     return acc.forecast_consensus(forecast_accuracy(spark, tables_dir))
 
 
 def missing_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target days with advance forecasts but no same-day forecast to score them against."""
     return acc.missing_actuals(forecast_vintages(spark, tables_dir))
 
 
 def vintage_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per location and target date with the max-temperature forecast at leads 0 to 6."""
     return acc.vintage_matrix(forecast_vintages(spark, tables_dir))
 
 
 def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's forecast changed from one issue day to the next."""
     return acc.forecast_revisions(forecast_vintages(spark, tables_dir))
 
 
 def skill_vs_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advance-forecast error against assuming the issue day's own weather repeats."""
     return acc.skill_vs_persistence(forecast_accuracy(spark, tables_dir), forecast_vintages(spark, tables_dir))
 
 
 # -- statistics --------------------------------------------------------------
 
 def mean_max_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard series: mean maximum temperature by location name and by date."""
     return stats.mean_max_temp(latest_forecast(spark, tables_dir))
 
 
 def temperature_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest forecasts more than three deviations from their location's usual maximum."""
     return stats.temperature_outliers(latest_forecast(spark, tables_dir))
 
 
 def hottest_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three hottest locations of every forecast date."""
     return stats.hottest_per_day(latest_forecast(spark, tables_dir))
 
 
 def state_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and date: mean temperatures and share of locations expecting storms."""
     return stats.state_daily_summary(daily_conditions(spark, tables_dir), read_table(spark, tables_dir, "locations"))
 
 
 def regional_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly forecast climate per region."""
     return stats.regional_climatology(daily_conditions(spark, tables_dir), _regions(spark, tables_dir))
 
 
 def heat_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of three or more consecutive hot days per location."""
     return stats.heat_streaks(latest_forecast(spark, tables_dir))
 
 
 def wet_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of three or more consecutive rainy or stormy days per location."""
     return stats.wet_spells(daily_conditions(spark, tables_dir))
 
 
 def temp_range_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many latest forecasts have each temperature range, negatives included."""
     return stats.temp_range_distribution(daily_conditions(spark, tables_dir))
 
 
@@ -156,76 +185,94 @@ def location_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- quality -----------------------------------------------------------------
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sixteen declared checks over the four derived relations."""
     return quality.quality_report(_history(spark, tables_dir))
 
 
 def declared_checks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every check of the check table, run against its relation."""
     return quality.declared_checks_report(_history(spark, tables_dir), read_table(spark, tables_dir, "check_specs"))
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows lacking each history column."""
     return quality.null_counts(_history(spark, tables_dir))
 
 
 def unexpected_summary_when(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Part-of-day values outside the allowed set, with row counts."""
     return quality.unexpected_summary_when(_history(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History keys recorded more than once, exact repeats apart from conflicting versions."""
     return quality.check_unique(_history(spark, tables_dir))
 
 
 def check_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-forecast temperatures outside plausible bounds."""
     return quality.check_range(latest_forecast(spark, tables_dir))
 
 
 def swapped_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows whose minimum exceeds the maximum."""
     return quality.swapped_temperatures(_history(spark, tables_dir))
 
 
 def stale_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local issue day, rows that forecast a day already past when pulled."""
     return quality.stale_rows_report(_history(spark, tables_dir))
 
 
 # -- profiles and locations --------------------------------------------------
 
 def pull_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per pull: size, locations and span of target dates."""
     return profiles.pull_profile(_history(spark, tables_dir))
 
 
 def issue_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and issue day: pulls, rows and whether a same-day forecast exists."""
     return profiles.issue_day_coverage(_history(spark, tables_dir))
 
 
 def stale_pull_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local hour of pulling, how many pulls still carried the previous day."""
     return profiles.stale_pull_profile(_history(spark, tables_dir))
 
 
 def phrase_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each summary phrase first and last appeared, with its category."""
     return profiles.phrase_first_seen(_history(spark, tables_dir))
 
 
 def condition_phrase_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct phrase of the four phrase columns, its category and frequency."""
     return profiles.condition_phrase_categories(_history(spark, tables_dir))
 
 
 def renamed_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids recorded under two or more names."""
     return locs.renamed_locations(_history(spark, tables_dir))
 
 
 def shared_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names used by two or more ids."""
     return locs.shared_names(_history(spark, tables_dir))
 
 
 def location_directory_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History ids missing from the location list or listed under a name never seen."""
     return locs.location_directory_mismatch(_history(spark, tables_dir), read_table(spark, tables_dir, "locations"))
 
 
 def location_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One version per unbroken stretch of a location's name."""
     return locs.location_name_history(_history(spark, tables_dir))
 
 
 def location_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids linked through shared normalised names, grouped."""
     return locs.location_identity_groups(_history(spark, tables_dir), read_table(spark, tables_dir, "locations"))
 
 
@@ -239,38 +286,47 @@ def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- payloads and loads ------------------------------------------------------
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved-response table of ``tables_dir``."""
     return read_table(spark, tables_dir, "payloads")
 
 
 def scan_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every saved record with each leaf as text, without validation."""
     return payloads.scan_payloads(_payloads(spark, tables_dir))
 
 
 def payload_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every saved response a load must reject, with the first reason."""
     return payloads.payload_defects(_payloads(spark, tables_dir))
 
 
 def limit_records(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` records of each saved response, assessed on the cut array only."""
     return payloads.limit_records(_payloads(spark, tables_dir), n)
 
 
 def unknown_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields in saved responses that the history does not know."""
     return payloads.unknown_payload_fields(_payloads(spark, tables_dir))
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses saved more than once."""
     return payloads.duplicate_payloads(_payloads(spark, tables_dir))
 
 
 def late_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses that reached storage more than a day after their pull."""
     return payloads.late_payloads(_payloads(spark, tables_dir))
 
 
 def load_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per saved response: attempts, latest status, and whether it still needs loading."""
     return runlog.load_run_status(_payloads(spark, tables_dir), read_table(spark, tables_dir, "load_runs"))
 
 
 def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted response: how many of its records the history holds."""
     return ingest.ingest_reconciliation(_payloads(spark, tables_dir), _history(spark, tables_dir))
 
 
@@ -324,6 +380,7 @@ def ingest_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the latest forecast from a stream of history rows; return the table."""
     from hindcast.streaming import maintained
 
     work = new_work_dir(spark, "stream-latest")
@@ -332,6 +389,7 @@ def stream_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_pull_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain hourly pull counts from a stream of history rows; return the table."""
     from hindcast.streaming import maintained
 
     work = new_work_dir(spark, "stream-pull-counts")
@@ -340,6 +398,7 @@ def stream_pull_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_defect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain defect counts per issue day from a stream of history rows; return the table."""
     from hindcast.streaming import maintained
 
     work = new_work_dir(spark, "stream-defects")
@@ -348,6 +407,7 @@ def stream_defect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain forecast accuracy from a stream of history rows; return the table."""
     from hindcast.streaming import accuracy as stream_acc
 
     work = new_work_dir(spark, "stream-accuracy")
@@ -358,34 +418,42 @@ def stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- approximate summaries and models -----------------------------------------
 
 def approx_lead_error_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the absolute error per lead."""
     return approx.approx_lead_error_quantiles(forecast_accuracy(spark, tables_dir))
 
 
 def approx_locations_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct locations pulled per local issue day."""
     return approx.approx_locations_per_day(_history(spark, tables_dir))
 
 
 def approx_median_max_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median maximum temperature per location."""
     return approx.approx_median_max_temp(_history(spark, tables_dir))
 
 
 def approx_top_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most frequent summary phrases."""
     return approx.approx_top_phrases(_history(spark, tables_dir))
 
 
 def sampled_accuracy_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute error per lead estimated from a 1% sample of scored forecasts."""
     return approx.sampled_accuracy_estimate(forecast_accuracy(spark, tables_dir))
 
 
 def bias_correction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-lead linear correction of advance maxima, fitted before and scored after a date."""
     return models.bias_correction_model(forecast_accuracy(spark, tables_dir))
 
 
 def condition_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A category predictor trained on earlier and judged on later target dates."""
     return models.condition_predictor(acc.forecast_accuracy(_history(spark, tables_dir), with_phrase=True))
 
 
 def location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Climate clusters of locations from their forecast temperatures and wet-day share."""
     return models.location_clusters(daily_conditions(spark, tables_dir))
 
 
