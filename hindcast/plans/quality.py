@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hindcast.config import (
@@ -12,10 +12,19 @@ from hindcast.config import (
     MIN_TEMP_BOUNDS,
     SUMMARY_WHEN_VALUES,
 )
-from hindcast.functions import local_date
+from hindcast.functions import classify_condition, lead_time_days, local_date, temp_range
 from hindcast.operators.checks import Check, accepted_values, check_relation, not_null
-from hindcast.plans.accuracy import forecast_accuracy, scored_vintages
-from hindcast.plans.snapshots import daily_conditions, forecast_vintages, latest_forecast
+from hindcast.plans.accuracy import forecast_accuracy
+from hindcast.plans.snapshots import (
+    LATEST_KEYS,
+    TIEBREAK_COLUMNS,
+    VINTAGE_KEYS,
+    VINTAGE_TIEBREAK,
+    daily_conditions,
+    forecast_vintages,
+    latest_forecast,
+    with_issue_date,
+)
 from hindcast.schemas import HISTORY_COLUMNS
 
 def declared_checks() -> dict[str, list[Check]]:
@@ -55,19 +64,56 @@ def _scoped(check: Check, condition: Column) -> Check:
 def quality_report(history: DataFrame) -> DataFrame:
     """The sixteen declared checks: (relation, column_name, check, failing_rows, passed).
 
-    Two passes over the history instead of four: daily_conditions has one row
-    per latest forecast and carries every column the latest-forecast checks
-    read, and the accuracy rows are the flagged subset of the scored
-    vintages, so each pair of relations is checked in one aggregation.
+    One scan, one shuffle and one aggregation for all four relations.  The
+    history is clustered on (location_id, forecast_date), which every
+    relation's window needs; each row is then flagged as the latest forecast
+    of its key, as the vintage of its issue day, and as a scored advance
+    forecast, and every check counts its failures among the flagged rows.
     """
     checks = declared_checks()
-    daily = daily_conditions(history)
-    daily_checks = checks["latest_forecast"] + checks["daily_conditions"]
-    vintages = scored_vintages(history, drop_null_locations=False)
-    vintage_checks = checks["forecast_vintages"] + [
-        _scoped(c, F.col("_scored")) for c in checks["forecast_accuracy"]
-    ]
-    return check_relation(daily, daily_checks).unionByName(check_relation(vintages, vintage_checks))
+    base = with_issue_date(history.select(*HISTORY_COLUMNS)).repartition("location_id", "forecast_date")
+    newest_first = [F.col("ingested_at").desc_nulls_last()]
+    latest_w = Window.partitionBy(*LATEST_KEYS).orderBy(
+        *newest_first, *[F.col(c).asc_nulls_first() for c in TIEBREAK_COLUMNS]
+    )
+    vintage_w = Window.partitionBy(*VINTAGE_KEYS).orderBy(
+        *newest_first, *[F.col(c).asc_nulls_first() for c in VINTAGE_TIEBREAK]
+    )
+    lead = lead_time_days("forecast_date", "issue_date")
+    flagged = base.select(
+        "*",
+        (F.row_number().over(latest_w) == 1).alias("_latest"),
+        ((F.row_number().over(vintage_w) == 1) & (F.col("forecast_date") >= F.col("issue_date"))).alias(
+            "_vintage"
+        ),
+        lead.alias("lead_time_days"),
+        F.col("forecast_date").alias("target_date"),
+        temp_range().alias("temp_range"),
+    )
+    actual = F.max(F.col("_vintage") & (F.col("lead_time_days") == 0)).over(Window.partitionBy(*LATEST_KEYS))
+    rows = flagged.withColumn(
+        "_scored",
+        F.coalesce(
+            F.col("_vintage")
+            & (F.col("lead_time_days") >= 1)
+            & actual
+            & F.col("location_id").isNotNull(),
+            F.lit(False),
+        ),
+    ).withColumns(
+        {
+            "morning_condition": classify_condition("morning_forecast"),
+            "afternoon_condition": classify_condition("afternoon_forecast"),
+            "night_condition": classify_condition("night_forecast"),
+            "summary_condition": classify_condition("summary_forecast"),
+        }
+    )
+    scoped = (
+        [_scoped(c, F.col("_latest")) for c in checks["latest_forecast"] + checks["daily_conditions"]]
+        + [_scoped(c, F.col("_vintage")) for c in checks["forecast_vintages"]]
+        + [_scoped(c, F.col("_scored")) for c in checks["forecast_accuracy"]]
+    )
+    return check_relation(rows, scoped)
 
 
 def null_counts(history: DataFrame) -> DataFrame:

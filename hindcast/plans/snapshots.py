@@ -27,6 +27,10 @@ VINTAGE_KEYS = ("location_id", "forecast_date", "issue_date")
 TIEBREAK_COLUMNS = tuple(c for c in HISTORY_COLUMNS if c not in ("location_id", "forecast_date", "ingested_at"))
 
 
+# The columns a vintage keeps besides its keys break its ties the same way.
+VINTAGE_TIEBREAK = ("location_name", "summary_forecast", "min_temp", "max_temp")
+
+
 def latest_forecast(history: DataFrame) -> DataFrame:
     """Newest forecast for each (location_id, forecast_date), whole row, values unchanged."""
     return latest_per_key(history.select(*HISTORY_COLUMNS), LATEST_KEYS, "ingested_at", TIEBREAK_COLUMNS)
@@ -70,12 +74,7 @@ def vintage_rows(history: DataFrame) -> DataFrame:
             "ingested_at",
         )
     ).where(F.col("forecast_date") >= F.col("issue_date"))
-    return latest_per_key(
-        base,
-        VINTAGE_KEYS,
-        "ingested_at",
-        ("location_name", "summary_forecast", "min_temp", "max_temp"),
-    )
+    return latest_per_key(base, VINTAGE_KEYS, "ingested_at", VINTAGE_TIEBREAK)
 
 
 def forecast_vintages(history: DataFrame) -> DataFrame:
