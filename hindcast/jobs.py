@@ -93,6 +93,11 @@ def accuracy_by_location_type(spark: SparkSession, tables_dir: str) -> DataFrame
     return acc.accuracy_by_location_type(forecast_accuracy(spark, tables_dir), read_table(spark, tables_dir, "locations"))
 
 
+def lead_skill_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error and hit rate per lead and actual weather category."""
+    return acc.lead_skill_by_condition(forecast_accuracy(spark, tables_dir))
+
+
 def condition_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of predicted against actual category per lead, with their share of the lead."""
     return acc.condition_confusion(forecast_accuracy(spark, tables_dir))

@@ -294,6 +294,19 @@ def accuracy_by_location_type(accuracy: DataFrame, locations: DataFrame) -> Data
     return per_kind.select("location_type", "lead_time_days", *_measures_from_sums(min_error=False))
 
 
+def lead_skill_by_condition(accuracy: DataFrame) -> DataFrame:
+    """Error and hit rate per lead and actual weather category: which weather is forecast worst.
+
+    The hit rate of a category is the share of its actual days that the
+    advance forecast named correctly.  The handful of (lead, category) groups
+    are summed map-side before the shuffle, so a category that covers most
+    days still costs one partial row per task.
+    """
+    return _partial_sums(accuracy, ["lead_time_days", "actual_condition"]).select(
+        "lead_time_days", "actual_condition", *_measures_from_sums()
+    )
+
+
 def condition_confusion(accuracy: DataFrame) -> DataFrame:
     """Counts of (predicted, actual) category pairs per lead, with their share of the lead."""
     counts = accuracy.groupBy("lead_time_days", "predicted_condition", "actual_condition").agg(

@@ -74,6 +74,11 @@ from ({FORECAST_ACCURACY_SQL}) a join ({REGION_MAP_SQL}) m using (location_id)
 group by 1, 2
 """
 
+LEAD_SKILL_BY_CONDITION_SQL = f"""
+select lead_time_days, actual_condition, {_measures()}
+from ({FORECAST_ACCURACY_SQL}) group by lead_time_days, actual_condition
+"""
+
 CONDITION_CONFUSION_SQL = f"""
 select lead_time_days, predicted_condition, actual_condition, cast(count(*) as bigint) as pairs,
        count(*) / sum(count(*)) over (partition by lead_time_days) as share_of_lead
