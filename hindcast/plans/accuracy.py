@@ -242,11 +242,13 @@ def accuracy_by_location(accuracy: DataFrame) -> DataFrame:
 def region_map(locations: DataFrame, state_regions: DataFrame) -> DataFrame:
     """location_id -> region through the location's state code (exact codes).
 
-    ``state_regions`` is a fixed table of a few rows, so it is broadcast;
-    locations with no code or an unknown code have no region.
+    Locations with no code or an unknown code have no region.  No broadcast
+    is forced: the planner broadcasts the state table only while its measured
+    size is under the session's broadcast threshold, and joins by sort-merge
+    beyond it.
     """
     return locations.select("location_id", "state_code").join(
-        F.broadcast(state_regions.select("state_code", "region")), "state_code", "inner"
+        state_regions.select("state_code", "region"), "state_code", "inner"
     ).select("location_id", "region")
 
 
