@@ -1,4 +1,4 @@
-"""Connected components of a bipartite node-key graph, by label propagation."""
+"""Connected components of a graph held as DataFrames, by alternating star steps."""
 
 from __future__ import annotations
 
@@ -8,44 +8,64 @@ from pyspark.sql import functions as F
 from hindcast.session import ensure_checkpoint_dir
 
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    node: str,
-    key: str,
-    checkpoint_every: int = 2,
-    max_iterations: int = 100,
-) -> DataFrame:
+def _smallest_neighbour(directed: DataFrame) -> DataFrame:
+    """(a, b, low): every edge of ``a`` with the smallest of ``a`` and its neighbours.
+
+    The minimum is pre-aggregated and joined back, so a node that holds a large
+    share of all edges is a skewed join, which adaptive execution splits.
+    """
+    lows = directed.groupBy("a").agg(F.min("b").alias("low"))
+    return directed.join(lows, "a").select("a", "b", F.least("a", "low").alias("low"))
+
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b); the component is its smallest node.
+
+    A large-star step links the larger neighbours of each node to the smallest
+    one, a small-star step the smaller ones; the graph becomes a forest of
+    stars after about log(n) rounds, however long its chains are.  The loop
+    ends when a round changes nothing.  Each round is checkpointed in the
+    shared folder, so losing an executor repeats one round at most.  Null ends
+    and self-links are ignored; an empty graph gives an empty result.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.select("a", "b").where(F.col("a") != F.col("b"))
+    stars = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    seen = None
+    while True:
+        both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = (
+            _smallest_neighbour(both)
+            .where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .distinct()
+        )
+        small = _smallest_neighbour(large)
+        stars = (
+            small.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+            .where(F.col("a") != F.col("b"))
+            .distinct()
+            .checkpoint()
+        )
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    centres = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, key: str) -> DataFrame:
     """Label every node with the smallest node of its component: (node, group_id).
 
     Two nodes are connected when they share a ``key`` in ``edges`` (node, key),
-    directly or through a chain.  Each round moves the smallest label across
-    every key and back; the loop ends when no label changes.  A round is a
-    few joins and aggregations over the edges, all distributed; the lineage
-    is cut with a reliable ``checkpoint()`` every ``checkpoint_every`` rounds
-    so a lost executor only repeats the last rounds.
+    directly or through a chain.  Each key links its nodes to the smallest of
+    them, which keeps the number of links in proportion to the rows.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select(F.col(node), F.col(node).alias("group_id")).distinct()
-    e = edges.select(node, key).distinct().checkpoint()
-    cached: DataFrame | None = None
-    for i in range(max_iterations):
-        key_min = e.join(labels, node).groupBy(key).agg(F.min("group_id").alias("_key_min"))
-        offered = e.join(key_min, key).groupBy(node).agg(F.min("_key_min").alias("_offer"))
-        updated = labels.join(offered, node, "left").select(
-            node,
-            F.least(F.col("group_id"), F.coalesce(F.col("_offer"), F.col("group_id"))).alias("group_id"),
-            (F.col("_offer") < F.col("group_id")).alias("_changed"),
-        )
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = updated if (i + 1) % checkpoint_every else None
-        labels = updated.select(node, "group_id")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not converge in {max_iterations} rounds")
+    held = edges.select(F.col(node).alias("a"), F.col(key).alias("_key")).where("a is not null and _key is not null")
+    lows = held.groupBy("_key").agg(F.min("a").alias("b"))
+    found = star_components(held.join(lows, "_key").select("a", "b"))
+    labels = nodes.select(F.col(node)).distinct()
+    return labels.join(found.withColumnRenamed("node", node), node, "left").select(
+        node, F.coalesce("component", F.col(node)).alias("group_id")
+    )

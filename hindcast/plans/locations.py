@@ -91,12 +91,12 @@ def normalize_name(c):
     return F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
 
 
-def location_identity_groups(history: DataFrame, locations: DataFrame, checkpoint_every: int = 2) -> DataFrame:
+def location_identity_groups(history: DataFrame, locations: DataFrame) -> DataFrame:
     """Group ids linked, directly or through other ids, by sharing a normalised name.
 
     Nodes are all non-null ids of history and the location list; a name links
     to an id when one row carries both.  The groups are the connected
-    components of the id-name graph, found by distributed label propagation.
+    components of the id-name graph, found by distributed star steps.
     """
     def links(df: DataFrame) -> DataFrame:
         return df.where(F.col("location_id").isNotNull() & F.col("location_name").isNotNull()).select(
@@ -110,6 +110,6 @@ def location_identity_groups(history: DataFrame, locations: DataFrame, checkpoin
         .where(F.col("location_id").isNotNull())
         .distinct()
     )
-    groups = connected_components(nodes, edges, "location_id", "name_key", checkpoint_every)
+    groups = connected_components(nodes, edges, "location_id", "name_key")
     size = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(size, "group_id").select("location_id", "group_id", "group_size")
