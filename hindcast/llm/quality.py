@@ -19,11 +19,10 @@ CORE_SHARE, CORE_FACTOR = 0.75, 1.49
 CORE_STEPS = 3
 #: Statistics are held as whole multiples of this, so that sums don't depend on row order.
 UNIT = 1e-3
-#: Spread that is never taken as unusual, in each statistic, and its weight in documents.
-USUAL_SPREAD = {"word_length": 0.08, "symbols": 0.35, "dup_lines": 0.10, "repeats": 0.10}
-USUAL_WEIGHT = 20.0
+#: Spread that clean texts of any group may have, in each statistic; it is added to the group's own.
+USUAL_SPREAD = {"word_length": 0.10, "symbols": 0.45, "dup_lines": 0.12, "repeats": 0.14}
 #: Squared distance beyond which a document is rejected.
-REJECT_BEYOND = 60.0
+REJECT_BEYOND = 27.0
 
 
 def base_counts(docs: DataFrame) -> DataFrame:
@@ -89,12 +88,12 @@ def _moments(rows: DataFrame) -> DataFrame:
     out = sums.withColumns({f"m_{a}": F.col(f"s_{a}") / F.col("n") for a in names})
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
-            spread = (F.col(f"s_{a}_{b}") - F.col("n") * F.col(f"m_{a}") * F.col(f"m_{b}")) * CORE_FACTOR
-            usual = USUAL_WEIGHT * (USUAL_SPREAD[a] / UNIT) ** 2 if a == b else 0.0
-            cov = (spread + usual) / (F.col("n") + USUAL_WEIGHT)
+            cov = (F.col(f"s_{a}_{b}") / F.col("n") - F.col(f"m_{a}") * F.col(f"m_{b}")) * CORE_FACTOR
+            if a == b:
+                cov = cov + (USUAL_SPREAD[a] / UNIT) ** 2
             for k in names[:j]:
                 cov = cov - F.col(f"l_{a}_{k}") * F.col(f"l_{b}_{k}")
-            floor = (0.2 * USUAL_SPREAD[a] / UNIT) ** 2
+            floor = (0.5 * USUAL_SPREAD[a] / UNIT) ** 2
             out = out.withColumn(f"l_{a}_{b}", F.sqrt(F.greatest(cov, F.lit(floor))) if a == b else cov / F.col(f"l_{b}_{b}"))
     return out.select("lang", "source", *[c for c in out.columns if c[:2] in ("m_", "l_")])
 
@@ -136,8 +135,8 @@ def core_moments(counts: DataFrame) -> DataFrame:
 
     The core starts with the documents nearest the medians.  Each step takes
     mean and covariance of the core and makes the nearest documents the new
-    core, which never raises the determinant.  Small groups lean on the usual
-    spread, so a group of one document rejects nothing odd about itself.
+    core, which never raises the determinant.  The usual spread is added, so
+    that groups without any symbols or repeats don't reject the first one.
     """
     rows = counts.where(~fails_base()).select(
         "lang", "source", *[F.round(c / UNIT).cast("long").alias(a) for a, c in _statistics().items()]
