@@ -1,9 +1,10 @@
 """Removing passages that already occur earlier in the corpus, with prefix-partitioned suffix groups.
 
 Every position where a whole window of words fits starts a suffix.  Suffixes
-are dealt out by a prefix of variable length: it runs through the next long
-word, so a prefix of common short words grows until it tells suffixes apart,
-and groups fit in memory.  The subtree of a group is held at the depth of one
+are dealt out by a prefix of variable length, which runs through the next
+marker, a long word of which every fourth kind is one.  A group holds all
+prefixes that end in the same marker and next word, so it fits in memory and
+neighbouring suffixes mostly stay together.  The subtree of a group is held at the depth of one
 window: an inner node at that depth is a window with several starts, and all
 its starts but the earliest are repeats.  Repeats of neighbouring suffixes add
 up to the maximal repeated passages.
@@ -27,11 +28,12 @@ FRONT = "part int, ids binary, bounds binary, gaps binary, codes binary"
 
 
 def _prefixes(chunk: Chunk, begin: np.ndarray, window: int) -> np.ndarray:
-    """Hash of each suffix's prefix: two words at least, on through the next long word."""
+    """Hash of the end of each suffix's prefix: its first marker and the word after, or the whole window without one."""
     words = np.arange(len(chunk.codes))
-    far = np.where(chunk.end - chunk.start >= LONG_WORD, words, len(words))
-    following = np.minimum.accumulate(far[::-1])[::-1]
-    return chunk.spans(begin, np.minimum(following[begin + 1] + 1, begin + window))
+    marks = (chunk.end - chunk.start >= LONG_WORD) & (chunk.codes % U(4) == 0)
+    marker = np.minimum.accumulate(np.where(marks, words, len(words))[::-1])[::-1][begin]
+    inside = marker + 2 <= begin + window
+    return chunk.spans(np.where(inside, marker, begin), np.where(inside, marker + 2, begin + window))
 
 
 def _pack(places: np.ndarray) -> bytes:
