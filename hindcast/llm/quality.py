@@ -179,12 +179,6 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``quality_report`` keeps, with the same columns.
-
-    Texts are read twice, for the estimates and for the verdict, so that they never have to be shuffled.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    counts = base_counts(docs.select("lang", "source", "text")).drop("text").checkpoint()
-    moments = core_moments(counts)
-    packed = docs.select(F.struct(*docs.columns).alias("_row"), "text", "lang", "source")
-    return judge(base_counts(packed), moments).where("kept").select("_row.*")
+    """The rows of ``docs`` that ``quality_report`` keeps, all columns unchanged."""
+    good = quality_report(docs).where("kept").select(F.col("doc_id").alias("_good")).distinct()
+    return docs.join(good, docs["doc_id"].eqNullSafe(good["_good"]), "left_semi")
