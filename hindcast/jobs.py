@@ -165,6 +165,11 @@ def regional_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.regional_climatology(daily_conditions(spark, tables_dir), _regions(spark, tables_dir))
 
 
+def condition_by_time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each weather category per region and part of day, to see when storms and rain are expected."""
+    return stats.condition_by_time_of_day(daily_conditions(spark, tables_dir), _regions(spark, tables_dir))
+
+
 def heat_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of three or more consecutive hot days per location."""
     return stats.heat_streaks(latest_forecast(spark, tables_dir))

@@ -155,8 +155,6 @@ def location_clusters(conditions: DataFrame, k: int = 4, seed: int = 7) -> DataF
     """
     ensure_checkpoint_dir(conditions.sparkSession)
     features = location_climate_features(conditions).checkpoint()
-    n = features.count()
-    k = max(1, min(k, n))
     assembler = VectorAssembler(inputCols=["mean_max_temp", "mean_min_temp", "wet_share"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features", predictionCol="cluster")

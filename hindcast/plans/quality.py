@@ -167,11 +167,6 @@ def stale_rows_report(history: DataFrame) -> DataFrame:
     )
 
 
-# Largest number of declared checks accepted from a check table.  The table
-# is configuration (a few dozen rows), read once to build the plan.
-MAX_DECLARED_CHECKS = 10_000
-
-
 def _spec_failing(spec, df: DataFrame) -> Column:
     cols = list(spec["columns"] or [])
     unknown = [c for c in cols if c not in df.columns]
@@ -207,17 +202,12 @@ def declared_checks_report(history: DataFrame, check_specs: DataFrame) -> DataFr
 
     Column checks (not_null, accepted_values, range) on one relation share
     one aggregation; each uniqueness check is one grouped count.  The report
-    columns are copied from the check table itself.
+    columns are copied from the check table itself, which is configuration
+    and read once to build the plan.
     """
-    specs = (
-        check_specs.select(
-            "check_id", "relation", "columns", "check_type", "accepted_values", "min_value", "max_value"
-        )
-        .limit(MAX_DECLARED_CHECKS + 1)
-        .collect()
-    )
-    if len(specs) > MAX_DECLARED_CHECKS:
-        raise ValueError(f"more than {MAX_DECLARED_CHECKS} declared checks")
+    specs = check_specs.select(
+        "check_id", "relation", "columns", "check_type", "accepted_values", "min_value", "max_value"
+    ).collect()
     relations = {
         "latest_forecast": latest_forecast(history),
         "forecast_vintages": forecast_vintages(history),

@@ -156,6 +156,22 @@ def regional_climatology(conditions: DataFrame, regions: DataFrame) -> DataFrame
     )
 
 
+def condition_by_time_of_day(conditions: DataFrame, regions: DataFrame) -> DataFrame:
+    """How often each weather category is forecast per region and part of day, and its share there.
+
+    Every latest forecast with a region counts once in the morning, afternoon
+    and night.  Rows are counted per location before they meet the regions.
+    """
+    parts = F.array(
+        *[F.struct(F.lit(p).alias("part_of_day"), F.col(f"{p}_condition").alias("condition")) for p in ("morning", "afternoon", "night")]
+    )
+    keys = ["part_of_day", "condition"]
+    per_location = conditions.select("location_id", F.inline(parts)).groupBy("location_id", *keys).agg(F.count(F.lit(1)).alias("n"))
+    counts = per_location.join(regions, "location_id").groupBy("region", *keys).agg(F.sum("n").alias("forecasts"))
+    total = F.sum("forecasts").over(Window.partitionBy("region", "part_of_day"))
+    return counts.withColumn("share", F.col("forecasts") / total)
+
+
 def heat_streaks(latest: DataFrame, threshold: int = HOT_DAY_MAX_TEMP, min_days: int = 3) -> DataFrame:
     """Runs of ``min_days`` or more consecutive hot days per location in the latest forecasts."""
     scoped = latest.where(F.col("location_id").isNotNull() & F.col("forecast_date").isNotNull())

@@ -113,3 +113,16 @@ from (
   order by approx_rows desc, summary_forecast asc limit 20
 )
 """
+
+CONDITION_BY_TIME_OF_DAY_SQL = f"""
+with placed as (
+  select region, morning_condition, afternoon_condition, night_condition
+  from ({DAILY_CONDITIONS_SQL}) join locations using (location_id) join state_regions using (state_code)
+), parts as (
+  unpivot placed on morning_condition as morning, afternoon_condition as afternoon, night_condition as night
+  into name part_of_day value condition
+)
+select region, part_of_day, condition, count(*) as forecasts,
+       count(*) / sum(count(*)) over (partition by region, part_of_day) as share
+from parts group by region, part_of_day, condition
+"""

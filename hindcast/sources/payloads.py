@@ -48,8 +48,10 @@ TEXT_FIELDS = (
 # Reasons a payload is rejected, in the order they are checked.
 REASONS = ("http_status", "unparsable", "not_array", "missing_key", "null_location", "invalid_date")
 
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_INTEGER_PATTERN = r"^-?[0-9]+(\.0+)?$"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INTEGER_PATTERN = r"^-?[0-9]+(\.0+)?\z"
+# Put after a body inside an outer array, to see that the body ended there.
+_END = "~end of body"
 
 
 def _get(v: Column, path: str, type_: str) -> Column:
@@ -67,12 +69,23 @@ def _once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
+def _strict_json(body: Column) -> Column:
+    """The body as VARIANT; null unless the whole text is one JSON value.
+
+    The parser stops after the first value and ignores what follows, so the
+    body is parsed as the first of exactly two elements, the second a mark.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    whole = (_get(pair, "$[1]", "string") == _END) & _get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, _get(pair, "$[0]", "variant"))
+
+
 def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Add ``_json`` (the parsed body, null when unparsable) and ``_records`` (its array, or null)."""
     ok = F.col("http_status") == 200
     if not payloads.isStreaming:
         payloads = spread(payloads)
-    parsed = payloads.withColumn("_json", F.when(ok, F.try_parse_json(F.col("body"))))
+    parsed = payloads.withColumn("_json", F.when(ok, _strict_json(F.col("body"))))
     return _once(parsed, {"_records": _get(F.col("_json"), "$", "array<variant>")})
 
 

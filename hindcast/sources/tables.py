@@ -66,6 +66,17 @@ def _ensure_namespace(spark: SparkSession, target: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {'.'.join(parts[:-1])}")
 
 
+def _replace_partitions(df: DataFrame, target: str) -> None:
+    """Overwrite only the partitions of a named table that ``df`` has rows for."""
+    conf, key = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(key, "static")
+    conf.set(key, "dynamic")
+    try:
+        df.select(*df.sparkSession.table(target).columns).write.insertInto(target, overwrite=True)
+    finally:
+        conf.set(key, before)
+
+
 def _write(
     df: DataFrame,
     target: str,
@@ -80,6 +91,9 @@ def _write(
         df = df.hint("rebalance", *partition_by)
     obs = Observation(f"written_{uuid.uuid4().hex}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if dynamic and not _is_path(target) and observed.sparkSession.catalog.tableExists(target):
+        _replace_partitions(observed, target)
+        return int(obs.get["rows"])
     writer = observed.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

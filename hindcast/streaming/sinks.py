@@ -46,10 +46,11 @@ def read_current(
 
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType, name: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (only ``<name>.parquet`` when a name is given)."""
+    """Stream the Parquet files of ``folder``, or of its table ``name``, be that one file or a folder of part files."""
     reader = spark.readStream.schema(schema)
     if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        # A pattern, since a plain path to a single file can't be streamed.
+        folder = f"{folder.rstrip('/')}/{name}.parque[t]"
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
