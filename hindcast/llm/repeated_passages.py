@@ -87,13 +87,15 @@ def _deal(window: int, parts: int):
     return deal
 
 
-def _starts(doc: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """(doc_id, starts) from one pair for each repeated start."""
-    order = np.argsort(doc, kind="stable")
+def _stretches(doc: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """(doc_id, opening, closing): first and last start of every unbroken run of repeated starts."""
+    order = np.lexsort((at, doc))
     doc, at = doc[order], at[order]
-    first = np.concatenate([np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1)), [len(doc)]]).astype(np.int32)
+    opens = np.concatenate([[True], (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1)])
+    closes = np.append(opens[1:], True)
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc[first[:-1]]), pa.ListArray.from_arrays(first, at.astype(np.int32))], names=["doc_id", "starts"]
+        [pa.array(doc[opens]), pa.array(at[opens].astype(np.int32)), pa.array(at[closes].astype(np.int32))],
+        names=["doc_id", "opening", "closing"],
     )
 
 
@@ -107,7 +109,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if codes:
                 held.append((np.frombuffer(codes, U), doc, at))
             else:
-                yield _starts(doc, at)
+                yield _stretches(doc, at)
         del group
         if not held:
             continue
@@ -120,14 +122,16 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((at, doc, codes))
         later = order[1:][codes[order[1:]] == codes[order[:-1]]]
         if len(later):
-            yield _starts(doc[later], at[later])
+            yield _stretches(doc[later], at[later])
 
 
 def repeated_starts(docs: DataFrame, window: int = 20) -> DataFrame:
-    """(doc_id, starts): word positions whose next ``window`` words also start earlier in the corpus.
+    """(doc_id, openings, closings): runs of word positions whose next ``window`` words also start earlier in the corpus.
 
     Earlier means in a document with a smaller doc_id, or further up in the
-    same one.  Rows without a doc_id are left out.
+    same one.  The lists hold the first and the last position of every run.
+    Runs end at markers, so their number follows the repeated text and not
+    the number of groups.  Rows without a doc_id are left out.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-size // GROUP_BYTES))
@@ -137,9 +141,9 @@ def repeated_starts(docs: DataFrame, window: int = 20) -> DataFrame:
         .mapInArrow(_deal(window, parts), FRONT)
         .repartition(parts, "part")
         .sortWithinPartitions("part")
-        .mapInArrow(_repeats, "doc_id long, starts array<int>")
+        .mapInArrow(_repeats, "doc_id long, opening int, closing int")
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .agg(F.collect_list("opening").alias("openings"), F.collect_list("closing").alias("closings"))
     )
 
 
@@ -163,15 +167,15 @@ def _cut(window: int):
         codec = pa.Codec("zstd", 1)
         for batch in batches:
             out = []
-            for size, packed, starts in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
+            for size, packed, openings, closings in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3, 4))):
                 words = codec.decompress(packed, size, asbytes=True).split() if size else []
                 edges = np.zeros(len(words) + 1, dtype=np.int64)
-                if starts:
-                    np.add.at(edges, starts, 1)
-                    np.add.at(edges, np.array(starts) + window, -1)
+                if openings:
+                    np.add.at(edges, openings, 1)
+                    np.add.at(edges, np.array(closings) + window, -1)
                 gone = np.cumsum(edges)[:-1] > 0
                 borders = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-                kept = [w for w, g in zip(words, gone.tolist()) if not g] if starts else words
+                kept = [w for w, g in zip(words, gone.tolist()) if not g] if openings else words
                 out.append((len(words), int(gone.sum()), b" ".join(kept).decode(), borders.tolist()))
             columns = list(zip(*out)) or [(), (), (), ()]
             yield pa.RecordBatch.from_arrays(
