@@ -153,9 +153,13 @@ def forecast_accuracy_by_join(history: DataFrame) -> DataFrame:
     Kept as the textbook form: predictions joined to actuals on
     (location_id, target_date).  It scans and shuffles the history twice.
     """
-    v = forecast_vintages(history)
-    p = select_predictions(v)
-    a = select_actuals(v)
+    return score_vintages(forecast_vintages(history))
+
+
+def score_vintages(vintages: DataFrame) -> DataFrame:
+    """The accuracy relation from vintages that are already at hand."""
+    p = select_predictions(vintages)
+    a = select_actuals(vintages)
     j = p.join(a, ["location_id", "target_date"], "inner")
     return j.select(
         "location_id",

@@ -8,21 +8,23 @@ and ``upsert_latest_forecast`` are the idempotent alternatives.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hindcast.functions import local_date, month_start
 from hindcast.plans.snapshots import LATEST_KEYS, TIEBREAK_COLUMNS, latest_forecast
 from hindcast.operators.topn import latest_per_key
-from hindcast.schemas import HISTORY, HISTORY_BY_ISSUE_DAY, HISTORY_COLUMNS, LATEST_BY_MONTH
+from hindcast.schemas import HISTORY, HISTORY_BY_ISSUE_DAY, HISTORY_COLUMNS, LATEST_BY_MONTH, LOADED_HISTORY
 from hindcast.session import ensure_checkpoint_dir
 from hindcast.sources.payloads import accepted_rows, assess_payloads
 from hindcast.sources.runlog import pending_payloads
 from hindcast.sources.tables import (
     read_relation,
+    relation_exists,
     sink_append,
     sink_overwrite,
     sink_overwrite_partitions,
@@ -104,11 +106,20 @@ def resume_ingest(
     New run ids continue above the largest logged id.  Running it again with
     the new attempts included in ``load_runs`` adds no rows: loaded payloads
     now have a succeeded attempt, and rejected ones are rejected again.
+
+    Each row is stored with its ``payload_id``.  If a run stops after the rows
+    were appended but before the attempts were logged, the next one finds the
+    payloads in the table and only logs them.  A named history table must
+    have that column.
     """
     pending = pending_payloads(payloads, load_runs)
     assessed = _kept(assess_payloads(pending))
     try:
-        rows = accepted_rows(assessed).select(*HISTORY_COLUMNS)
+        missing = assessed
+        if relation_exists(payloads.sparkSession, history_target):
+            held = read_relation(payloads.sparkSession, history_target, LOADED_HISTORY).select("payload_id").distinct()
+            missing = assessed.join(held, "payload_id", "left_anti")
+        rows = accepted_rows(missing).select(*HISTORY_COLUMNS, "payload_id")
         written = sink_append(rows, history_target)
         rejected = sink_append(quarantine_rows(assessed), quarantine_target)
         _log_attempts(assessed, load_runs, runs_target)
@@ -165,21 +176,27 @@ def store_latest_forecast(history: DataFrame, target: str) -> int:
     return sink_overwrite(_with_month(latest_forecast(history)), target, ("target_month",))
 
 
+def _in_months(months: list[dt.date | None]) -> Column:
+    """Rows of these target months, as a condition that prunes partitions."""
+    touched = F.col("target_month").isin([m for m in months if m is not None])
+    return touched | F.col("target_month").isNull() if None in months else touched
+
+
 def upsert_latest_forecast(spark: SparkSession, batch: DataFrame, target: str) -> int:
     """Merge a batch of history rows into the stored latest-forecast table by key.
 
     A batch row replaces the stored row of its (location_id, forecast_date)
     when it was pulled later; new keys are inserted.  Only the target-month
-    partitions the batch touches are read, merged and rewritten; the merge is
-    materialised with a reliable checkpoint before the rewrite, so the table
-    is never read and overwritten by the same plan.  Re-running a batch
-    changes nothing.
+    partitions the batch touches are read, merged and rewritten; their list is
+    as short as the calendar.  The batch is materialised once, and the merge
+    again before the rewrite, so the table is never read and overwritten by
+    the same plan.  Re-running a batch changes nothing.
     """
     ensure_checkpoint_dir(spark)
     stored = read_relation(spark, target, LATEST_BY_MONTH)
-    incoming = _with_month(batch.select(*HISTORY_COLUMNS))
-    touched = incoming.select("target_month").distinct()
-    current = stored.join(touched, stored["target_month"].eqNullSafe(touched["target_month"]), "left_semi")
+    incoming = _with_month(batch.select(*HISTORY_COLUMNS)).checkpoint()
+    months = [row["target_month"] for row in incoming.select("target_month").distinct().collect()]
+    current = stored.where(_in_months(months))
     merged = latest_per_key(current.unionByName(incoming), LATEST_KEYS, "ingested_at", TIEBREAK_COLUMNS)
     merged = merged.checkpoint()
     return sink_overwrite_partitions(merged, target, ("target_month",))

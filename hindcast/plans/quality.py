@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +72,12 @@ def quality_report(history: DataFrame) -> DataFrame:
     return check_relation(daily, daily_checks).unionByName(check_relation(vintages, vintage_checks))
 
 
+def check_stored_relations(relations: dict[str, DataFrame]) -> DataFrame:
+    """``quality_report`` over derived relations that are already stored, by name."""
+    reports = [check_relation(relations[name], checks) for name, checks in declared_checks().items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def null_counts(history: DataFrame) -> DataFrame:
     """Rows lacking each history column (empty text is not null), in one pass."""
     counts = history.agg(
@@ -103,21 +111,23 @@ def unexpected_summary_when(history: DataFrame) -> DataFrame:
 def check_unique(history: DataFrame) -> DataFrame:
     """Natural keys (location_id, forecast_date, ingested_at) held by more than one row.
 
-    The history is shuffled once on the key; exact copies are then collapsed
-    and counted inside that partitioning, so ``versions`` (distinct rows,
-    nulls equal) needs no second shuffle.
+    Keys are counted first, so only three columns of the whole history are
+    shuffled; full rows are compared for repeated keys alone.  ``versions``
+    counts distinct rows, nulls equal.
     """
     keys = ["location_id", "forecast_date", "ingested_at"]
+    counted = history.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
+    same_key = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     per_version = (
         history.select(*HISTORY_COLUMNS)
-        .repartition(*keys)
+        .join(counted.where("_rows > 1"), same_key, "left_semi")
         .groupBy(*HISTORY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     per_key = per_version.groupBy(*keys).agg(
         F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
-    return per_key.where(F.col("rows") > 1).withColumn("conflicting", F.col("versions") > 1)
+    return per_key.withColumn("conflicting", F.col("versions") > 1)
 
 
 def check_range(latest: DataFrame) -> DataFrame:

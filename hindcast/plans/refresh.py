@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hindcast.plans.accuracy import forecast_accuracy
+from hindcast.plans.accuracy import forecast_accuracy, score_vintages
 from hindcast.plans.ingest import resume_ingest
-from hindcast.plans.quality import quality_report
-from hindcast.plans.snapshots import daily_conditions, forecast_vintages, latest_forecast
+from hindcast.plans.quality import check_stored_relations
+from hindcast.plans.snapshots import daily_conditions, forecast_vintages, latest_forecast, with_conditions
 from hindcast.plans.stats import location_stats
 from hindcast.schemas import HISTORY, HISTORY_COLUMNS, LOAD_RUNS
-from hindcast.sources.tables import publish_views, read_relation, sink_overwrite
+from hindcast.sources.tables import publish_views, read_relation, relation_exists, sink_overwrite
 
 DERIVED_VIEWS = ("latest_forecast", "forecast_vintages", "daily_conditions", "forecast_accuracy")
 
@@ -66,21 +66,28 @@ class RefreshTables:
 def daily_refresh(spark: SparkSession, t: RefreshTables) -> DataFrame:
     """Load new responses, rebuild the derived relations, run the checks, write location statistics.
 
+    Only the latest forecast, the vintages and the statistics read the
+    history; the other relations and the checks read what was just stored.
     Returns one row per step with the table it wrote and its row count.
     """
     loaded = resume_ingest(t.payloads, t.load_runs, t.loaded_history, t.new_runs, t.quarantine)
     history = read_relation(spark, t.base_history, HISTORY).select(*HISTORY_COLUMNS)
-    try:
+    if relation_exists(spark, t.loaded_history):
         history = history.unionByName(read_relation(spark, t.loaded_history, HISTORY).select(*HISTORY_COLUMNS))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
     steps = [("load", t.loaded_history, loaded.rows_written), ("quarantine", t.quarantine, loaded.rejected)]
-    for name, df in derived_relations(history).items():
+    stored: dict[str, DataFrame] = {}
+
+    def rebuild(name: str, df: DataFrame) -> None:
         target = f"{t.output_dir}/{name}"
         steps.append(("rebuild", target, sink_overwrite(df, target)))
+        stored[name] = read_relation(spark, target)
+
+    rebuild("latest_forecast", latest_forecast(history))
+    rebuild("forecast_vintages", forecast_vintages(history))
+    rebuild("daily_conditions", with_conditions(stored["latest_forecast"]))
+    rebuild("forecast_accuracy", score_vintages(stored["forecast_vintages"]))
     checks_target = f"{t.output_dir}/quality_report"
-    steps.append(("check", checks_target, sink_overwrite(quality_report(history), checks_target)))
+    steps.append(("check", checks_target, sink_overwrite(check_stored_relations(stored), checks_target)))
     stats_target = f"{t.output_dir}/location_stats"
     steps.append(("statistics", stats_target, sink_overwrite(location_stats(history), stats_target)))
     return spark.createDataFrame(steps, "step string, table string, rows bigint")

@@ -94,7 +94,11 @@ def forecast_vintages(history: DataFrame) -> DataFrame:
 
 def daily_conditions(history: DataFrame) -> DataFrame:
     """Latest forecast per location and date, with temperature range and four categories."""
-    latest = latest_forecast(history)
+    return with_conditions(latest_forecast(history))
+
+
+def with_conditions(latest: DataFrame) -> DataFrame:
+    """``daily_conditions`` from a latest forecast that is already at hand."""
     return latest.select(
         "location_id",
         "location_name",

@@ -39,6 +39,9 @@ HISTORY = T.StructType(
 # History stored partitioned by the local issue day of each pull.
 HISTORY_BY_ISSUE_DAY = T.StructType(HISTORY.fields + [T.StructField("issue_date", T.DateType())])
 
+# History appended by a resumable load: every row names the payload it came from.
+LOADED_HISTORY = T.StructType(HISTORY.fields + [T.StructField("payload_id", T.LongType())])
+
 # The stored latest-forecast table, partitioned by the month of the target date.
 LATEST_BY_MONTH = T.StructType(HISTORY.fields + [T.StructField("target_month", T.DateType())])
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +49,19 @@ def read_relation(spark: SparkSession, target: str, schema: T.StructType | None
     return spark.table(target)
 
 
+def relation_exists(spark: SparkSession, target: str) -> bool:
+    """Whether a table addressed by path or catalog name has been written yet."""
+    if not _is_path(target):
+        return spark.catalog.tableExists(target)
+    try:
+        read_relation(spark, target, HISTORY)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def scan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole appended forecast history, with the eleven history columns."""
     return read_table(spark, tables_dir, "forecast_history", HISTORY).select(*HISTORY_COLUMNS)

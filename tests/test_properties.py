@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hindcast import jobs
-from hindcast.plans import ingest
+from hindcast.plans import ingest, refresh
 from hindcast.plans.accuracy import forecast_accuracy
 from hindcast.plans.locations import location_identity_groups
+from hindcast.plans.quality import quality_report
 from hindcast.plans.snapshots import daily_conditions, forecast_vintages, latest_forecast
 from hindcast.plans.stats import location_stats
-from hindcast.schemas import HISTORY, LOCATIONS
+from hindcast.schemas import HISTORY, LATEST_BY_MONTH, LOCATIONS
 from hindcast.sources.payloads import ingest_rows
 from hindcast.sources.tables import read_relation, read_table, scan_history, sink_append, sink_overwrite
 
@@ -117,6 +118,56 @@ def test_resume_twice_loads_nothing_new(spark, sf0001):
     assert second.rows_written == 0
 
 
+def test_a_load_stopped_before_its_log_is_not_repeated(spark, sf0001, monkeypatch):
+    payloads = read_table(spark, sf0001, "payloads")
+    runs = read_table(spark, sf0001, "load_runs")
+    work = tempfile.mkdtemp(prefix="stopped-")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "_log_attempts", stop)
+        with pytest.raises(RuntimeError):
+            ingest.resume_ingest(payloads, runs, f"{work}/h", f"{work}/runs", f"{work}/q")
+    again = ingest.resume_ingest(payloads, runs, f"{work}/h", f"{work}/runs", f"{work}/q")
+    assert again.rows_written == 0
+    pending = ingest.pending_payloads(payloads, runs)
+    _same(read_relation(spark, f"{work}/h", HISTORY), ingest_rows(pending))
+    assert read_relation(spark, f"{work}/runs").count() == pending.count()
+
+
+def test_merging_reads_only_the_touched_months(spark, history):
+    target = f"{tempfile.mkdtemp(prefix='months-')}/latest"
+    ingest.store_latest_forecast(history, target)
+    months = [dt.date(2025, 6, 1), None]
+    current = read_relation(spark, target, LATEST_BY_MONTH).where(ingest._in_months(months))
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "target_month" in plan[plan.index("PartitionFilters") :].split("]")[0]
+
+
+def test_daily_run_stores_all_relations(spark, sf0001, history):
+    payloads = read_table(spark, sf0001, "payloads")
+    work = tempfile.mkdtemp(prefix="daily-")
+    steps = refresh.daily_refresh(
+        spark,
+        refresh.RefreshTables(
+            base_history=f"{sf0001}/forecast_history.parquet",
+            payloads=payloads,
+            load_runs=read_table(spark, sf0001, "load_runs"),
+            loaded_history=f"{work}/loaded",
+            new_runs=f"{work}/runs",
+            quarantine=f"{work}/quarantine",
+            output_dir=work,
+        ),
+    )
+    assert steps.count() == 8
+    whole = history.unionByName(read_relation(spark, f"{work}/loaded", HISTORY))
+    for name, expected in refresh.derived_relations(whole).items():
+        _same(read_relation(spark, f"{work}/{name}"), expected)
+    _same(read_relation(spark, f"{work}/quality_report"), quality_report(whole))
+
+
 def test_replace_with_deduplicated(spark, history):
     work = tempfile.mkdtemp(prefix="dedupe-")
     target = f"{work}/history"
