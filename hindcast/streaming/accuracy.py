@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hindcast.functions import classify_condition, local_date
-from hindcast.plans.accuracy import ACCURACY_COLUMNS
+from hindcast.functions import classify_condition, lead_time_days, month_start
+from hindcast.operators.topn import latest_per_key
+from hindcast.plans.accuracy import ACCURACY_COLUMNS, score_vintages
+from hindcast.plans.snapshots import VINTAGE_KEYS, VINTAGE_TIEBREAK, with_issue_date
 from hindcast.schemas import HISTORY
-from hindcast.streaming.sinks import read_current, run_available, stream_table, write_batch
+from hindcast.streaming.sinks import BATCH_COLUMN, read_current, read_versions, run_available, stream_table, write_batch
 
 ACCURACY = T.StructType(
     [
@@ -38,143 +33,66 @@ ACCURACY = T.StructType(
     ]
 )
 
-# Per (location, target month): the newest vintage of every (target day, issue day) seen so far.
-VINTAGE_STATE = T.StructType(
+VINTAGES = T.StructType(
     [
-        T.StructField("target_days", T.ArrayType(T.IntegerType())),
-        T.StructField("issue_days", T.ArrayType(T.IntegerType())),
-        T.StructField("pulled", T.ArrayType(T.LongType())),
-        T.StructField("names", T.ArrayType(T.StringType())),
-        T.StructField("summaries", T.ArrayType(T.StringType())),
-        T.StructField("mins", T.ArrayType(T.LongType())),
-        T.StructField("maxs", T.ArrayType(T.LongType())),
-        T.StructField("conditions", T.ArrayType(T.StringType())),
+        T.StructField("location_id", T.StringType()),
+        T.StructField("location_name", T.StringType()),
+        T.StructField("target_date", T.DateType()),
+        T.StructField("issue_date", T.DateType()),
+        T.StructField("lead_time_days", T.LongType()),
+        T.StructField("min_temp", T.LongType()),
+        T.StructField("max_temp", T.LongType()),
+        T.StructField("summary_condition", T.StringType()),
+        T.StructField("target_month", T.DateType()),
     ]
 )
 
-_FIELDS = ("pulled", "names", "summaries", "mins", "maxs", "conditions")
-_EPOCH = dt.date(1970, 1, 1)
-_LONG_COLUMNS = (
-    "lead_time_days",
-    "predicted_max_temp",
-    "actual_max_temp",
-    "max_temp_error",
-    "abs_max_temp_error",
-    "predicted_min_temp",
-    "actual_min_temp",
-    "min_temp_error",
-)
+SCORE_KEYS = ("location_id", "target_date", "issue_date")
 
 
-def _value(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def _int_or_none(v):
-    v = _value(v)
-    return None if v is None else int(v)
-
-
-def _rank(v: tuple) -> tuple:
-    """Sort key of a vintage candidate: newest pull first, then the remaining columns ascending, nulls first."""
-    pulled, name, summary, mn, mx, _ = v
-    return (-pulled,) + tuple((0, "") if x is None else (1, x) for x in (name, summary, mn, mx))
-
-
-def _score_rows(location_id: str, target_day: int, by_issue: dict[int, tuple]) -> list[tuple]:
-    actual = by_issue.get(target_day)
-    if actual is None:
-        return []
-    _, _, _, a_min, a_max, a_cond = actual
-    target_date = _EPOCH + dt.timedelta(days=target_day)
-    out = []
-    for day in sorted(by_issue):
-        lead = target_day - day
-        if lead < 1:
-            continue
-        _, name, _, p_min, p_max, p_cond = by_issue[day]
-        diff_max = None if p_max is None or a_max is None else p_max - a_max
-        diff_min = None if p_min is None or a_min is None else p_min - a_min
-        out.append(
-            (
-                location_id,
-                name,
-                target_date,
-                _EPOCH + dt.timedelta(days=day),
-                lead,
-                p_max,
-                a_max,
-                diff_max,
-                None if diff_max is None else abs(diff_max),
-                p_min,
-                a_min,
-                diff_min,
-                p_cond,
-                a_cond,
-                p_cond == a_cond,
-            )
-        )
-    return out
-
-
-def _score_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new vintage candidates of one (location, target month) into its state; emit touched targets."""
-    location_id = key[0]
-    best: dict[tuple[int, int], tuple] = {}
-    if state.exists:
-        saved = state.get
-        for i, (target_day, issue_day) in enumerate(zip(saved[0], saved[1])):
-            best[(target_day, issue_day)] = tuple(_value(saved[j + 2][i]) for j in range(len(_FIELDS)))
-    touched: set[int] = set()
-    for pdf in batches:
-        columns = [pdf[c].tolist() for c in ("target_day", "issue_day", "pulled", "location_name", "summary_forecast", "min_temp", "max_temp", "condition")]
-        for target_day, issue_day, pulled, name, summary, mn, mx, cond in zip(*columns):
-            cand = (int(pulled), _value(name), _value(summary), _int_or_none(mn), _int_or_none(mx), cond)
-            k = (int(target_day), int(issue_day))
-            touched.add(k[0])
-            if k not in best or _rank(cand) < _rank(best[k]):
-                best[k] = cand
-    keys = sorted(best)
-    state.update(
-        tuple(
-            [[k[0] for k in keys], [k[1] for k in keys]]
-            + [[best[k][j] for k in keys] for j in range(len(_FIELDS))]
-        )
+def newest_vintages(rows: DataFrame) -> DataFrame:
+    """The forecast vintages as an aggregation that a stream can keep: the newest row of every issue day."""
+    newest_first = F.struct((-F.unix_micros("ingested_at")).alias("_newest"), *[F.col(c) for c in VINTAGE_TIEBREAK])
+    newest = (
+        with_issue_date(rows)
+        .where(F.col("location_id").isNotNull() & (F.col("forecast_date") >= F.col("issue_date")))
+        .groupBy(*VINTAGE_KEYS)
+        .agg(F.min_by(F.struct(*VINTAGE_TIEBREAK), newest_first).alias("row"))
     )
-    out: list[tuple] = []
-    for target_day in sorted(touched):
-        by_issue = {k[1]: v for k, v in best.items() if k[0] == target_day}
-        out += _score_rows(location_id, target_day, by_issue)
-    if not out:
-        return
-    frame = pd.DataFrame(out, columns=list(ACCURACY_COLUMNS))
-    for c in _LONG_COLUMNS:
-        frame[c] = frame[c].astype("Int64")
-    yield frame
-
-
-def vintage_candidates(rows: DataFrame) -> DataFrame:
-    """History rows as vintage candidates: keyed, stale rows dropped, category computed natively."""
-    issue = local_date("ingested_at")
-    return (
-        rows.where(F.col("location_id").isNotNull())
-        .withColumn("issue_date", issue)
-        .where(F.col("forecast_date") >= F.col("issue_date"))
-        .select(
-            "location_id",
-            F.trunc("forecast_date", "month").alias("target_month"),
-            F.unix_date("forecast_date").alias("target_day"),
-            F.unix_date("issue_date").alias("issue_day"),
-            F.unix_micros("ingested_at").alias("pulled"),
-            "location_name",
-            "summary_forecast",
-            "min_temp",
-            "max_temp",
-            classify_condition("summary_forecast").alias("condition"),
-        )
+    return newest.select(
+        "location_id",
+        "row.location_name",
+        F.col("forecast_date").alias("target_date"),
+        "issue_date",
+        lead_time_days("forecast_date", "issue_date").cast("long").alias("lead_time_days"),
+        "row.min_temp",
+        "row.max_temp",
+        classify_condition("row.summary_forecast").alias("summary_condition"),
+        month_start("forecast_date").alias("target_month"),
     )
 
 
+def vintage_table(target: str) -> str:
+    """Where the vintages behind the accuracy table ``target`` are stored."""
+    return f"{target.rstrip('/')}_vintages"
+
+
+def _score_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Store the changed vintages, then score every target day that has one.
+
+    Only the target months of the batch are read back; their list is as short
+    as the calendar.
+    """
+    spark, table = batch.sparkSession, vintage_table(target)
+    write_batch(batch, batch_id, table, ("target_month",))
+    stored = read_versions(spark, table, VINTAGES)
+    changed = stored.where(F.col(BATCH_COLUMN) == batch_id)
+    months = [row["target_month"] for row in changed.select("target_month").distinct().collect()]
+    days = changed.select("location_id", "target_date").distinct()
+    touched = stored.where(F.col("target_month").isin(months)).join(days, ["location_id", "target_date"], "left_semi")
+    write_batch(score_vintages(latest_per_key(touched, SCORE_KEYS, BATCH_COLUMN)), batch_id, target)
+
+
 def stream_accuracy(
     spark: SparkSession,
     folder: str,
@@ -185,29 +103,20 @@ def stream_accuracy(
 ) -> None:
     """Keep forecast_accuracy current as history rows stream in, in any order.
 
-    State per (location, target month) holds the newest vintage of each
-    (target day, issue day) -- at most about eight per target day, so it
-    stays small; grouping a month per key keeps the number of Python calls
-    low.  Whenever a target day receives rows, all its scored rows are
-    re-emitted, so a later pull that replaces a prediction or the actual
-    updates every affected row.  Rows are stored by (location, target date,
-    issue date).
+    A streaming aggregation keeps the newest vintage of each (location, target
+    day, issue day), so the rows of a much polled location are combined before
+    they are shuffled.  Whenever a target day receives rows, all its scored
+    rows are written again, so a later pull that replaces a prediction or the
+    actual updates every affected row.  The vintages are stored beside
+    ``target``, in ``vintage_table(target)``.
     """
-    # Ship the scoring function by value, so executors need no installed copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = vintage_candidates(stream_table(spark, folder, HISTORY, name, max_files))
-    scored = rows.groupBy("location_id", "target_month").applyInPandasWithState(
-        _score_key, ACCURACY, VINTAGE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    vintages = newest_vintages(stream_table(spark, folder, HISTORY, name, max_files))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, target)
+    def score(batch: DataFrame, batch_id: int) -> None:
+        _score_batch(batch, batch_id, target)
 
-    run_available(scored.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_available(vintages.writeStream.outputMode("update").foreachBatch(score), checkpoint)
 
 
 def read_stream_accuracy(spark: SparkSession, target: str) -> DataFrame:
-    return read_current(spark, target, ACCURACY, ["location_id", "target_date", "issue_date"]).select(
-        *ACCURACY_COLUMNS
-    )
-
+    return read_current(spark, target, ACCURACY, SCORE_KEYS).select(*ACCURACY_COLUMNS)

@@ -13,17 +13,19 @@ from hindcast.operators.topn import latest_per_key
 BATCH_COLUMN = "_batch"
 
 
-def write_batch(df: DataFrame, batch_id: int, target: str) -> None:
-    """Write one micro-batch's rows as partition ``_batch=<batch_id>`` of ``target``.
+def write_batch(df: DataFrame, batch_id: int, target: str, partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows as partition ``_batch=<batch_id>`` of ``target``, below ``partition_by`` if given.
 
     Dynamic partition overwrite makes a re-run of the same batch (after a
     failure between writing and committing) replace its earlier output.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     (
         df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(*partition_by, BATCH_COLUMN)
         .parquet(target)
     )
 
@@ -32,17 +34,38 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
 
 
+def read_versions(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """Every version of every row of a versioned table, with the batch that wrote it."""
+    return spark.read.schema(_with_batch(schema)).parquet(target)
+
+
 def read_all(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """Every row ever written to a versioned table (append-only tables)."""
-    return spark.read.schema(_with_batch(schema)).parquet(target).drop(BATCH_COLUMN)
+    return read_versions(spark, target, schema).drop(BATCH_COLUMN)
 
 
 def read_current(
     spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str]
 ) -> DataFrame:
     """The newest version of every key of a versioned table."""
-    df = spark.read.schema(_with_batch(schema)).parquet(target)
-    return latest_per_key(df, keys, BATCH_COLUMN).drop(BATCH_COLUMN)
+    return latest_per_key(read_versions(spark, target, schema), keys, BATCH_COLUMN).drop(BATCH_COLUMN)
+
+
+def compact(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Write the newest version of every key of table ``source`` to the new table ``target``.
+
+    ``source`` stays as it is.  The rows count as older than any batch, so the
+    stream can go on with ``target`` and its old checkpoint, also when its
+    last batch is run again.
+    """
+    write_batch(read_current(spark, source, schema, keys), -1, target, partition_by)
 
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType, name: str | None = None, max_files: int | None = None) -> DataFrame:

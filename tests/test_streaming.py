@@ -1,5 +1,6 @@
 """Streaming queries survive restarts, take input in any order, and end equal to the batch relations."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hindcast.plans.accuracy import forecast_accuracy
-from hindcast.plans.snapshots import latest_forecast
+from hindcast.plans.snapshots import LATEST_KEYS, latest_forecast
+from hindcast.schemas import HISTORY, HISTORY_COLUMNS
 from hindcast.sources.payloads import ingest_rows
 from hindcast.sources.tables import read_table, scan_history
 from hindcast.streaming import accuracy as stream_acc
 from hindcast.streaming import ingest as stream_ingest
 from hindcast.streaming import maintained
+from hindcast.streaming.sinks import compact, read_versions
 
 
 def _same(a, b):
@@ -66,6 +69,46 @@ def test_restart_and_late_rows(spark, history, run, read, expected):
     _same(read(spark, target), expected(history))
 
 
+def test_stream_goes_on_with_the_compacted_table(spark, history):
+    work = tempfile.mkdtemp(prefix="stream-")
+    source, ckpt = f"{work}/in", f"{work}/ckpt"
+    os.makedirs(source)
+    parts = _arrivals(history)
+    # Oldest first, so that later parts replace stored rows.
+    for i in (2, 1):
+        _write_part(parts[i], source, i)
+        maintained.stream_latest_forecast(spark, source, f"{work}/all", ckpt)
+    compact(spark, f"{work}/all", f"{work}/small", HISTORY, LATEST_KEYS)
+    stored = read_versions(spark, f"{work}/small", HISTORY)
+    assert stored.count() == stored.select(*LATEST_KEYS).distinct().count()
+    assert stored.count() < read_versions(spark, f"{work}/all", HISTORY).count()
+    _write_part(parts[0], source, 0)
+    maintained.stream_latest_forecast(spark, source, f"{work}/small", ckpt)
+    _same(maintained.read_stream_latest(spark, f"{work}/small"), latest_forecast(history))
+
+
+def test_scores_follow_late_and_replaced_rows(spark):
+    """Made-up forecasts of one place: each arrival and the scores that must then be stored."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    source, target, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
+    os.makedirs(source)
+    arrivals = [
+        # A stale row, the same-day forecast, an earlier forecast that comes late, a newer same-day forecast.
+        ((1, 1), (1, 5, 2), 30, []),
+        ((2, 3), (2, 3, 2), 30, []),
+        ((2, 3), (2, 1, 2), 33, [(2, 33, 30, 3)]),
+        ((2, 3), (2, 3, 5), 31, [(2, 33, 31, 2)]),
+    ]
+    for i, (day, (month, pull_day, hour), high, expected) in enumerate(arrivals):
+        pulled = dt.datetime(2030, month, pull_day, hour, tzinfo=dt.timezone.utc)
+        row = ("Ds900", "Ujian", dt.date(2030, *day), "Hujan", "Hujan", "Hujan", "Hujan", "Pagi", 20, high, pulled)
+        _write_part(spark.createDataFrame([dict(zip(HISTORY_COLUMNS, row))], HISTORY), source, i)
+        stream_acc.stream_accuracy(spark, source, target, ckpt)
+        rows = stream_acc.read_stream_accuracy(spark, target).collect()
+        got = [(r["lead_time_days"], r["predicted_max_temp"], r["actual_max_temp"], r["max_temp_error"]) for r in rows]
+        assert got == expected
+
+
 def test_pull_counts_match_batch(spark, history):
     work = tempfile.mkdtemp(prefix="stream-")
     source, target, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
