@@ -287,9 +287,10 @@ def location_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the history without exact repeats as a new history table, and read it back."""
+    """Store the history as a table of this run, replace that by its distinct rows, and read it back."""
     target = f"{new_work_dir(spark, 'dedupe-history')}/forecast_history"
-    sink_overwrite(profiles.dedupe_history(_history(spark, tables_dir)), target)
+    sink_overwrite(_history(spark, tables_dir), target)
+    ingest.replace_with_deduplicated(spark, target)
     return read_relation(spark, target, HISTORY)
 
 

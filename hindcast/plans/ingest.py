@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hindcast.functions import local_date, month_start
+from hindcast.plans.profiles import dedupe_history
 from hindcast.plans.snapshots import LATEST_KEYS, TIEBREAK_COLUMNS, latest_forecast
 from hindcast.operators.topn import latest_per_key
 from hindcast.schemas import HISTORY, HISTORY_BY_ISSUE_DAY, HISTORY_COLUMNS, LATEST_BY_MONTH, LOADED_HISTORY
-from hindcast.session import ensure_checkpoint_dir
+from hindcast.session import ensure_checkpoint_dir, new_work_dir
 from hindcast.sources.payloads import accepted_rows, assess_payloads
 from hindcast.sources.runlog import pending_payloads
 from hindcast.sources.tables import (
@@ -71,27 +72,18 @@ def _kept(assessed: DataFrame) -> DataFrame:
 
 def ingest_reconciliation(payloads: DataFrame, history: DataFrame) -> DataFrame:
     """Per accepted payload: how many of its records the history holds (by id, date and pull instant)."""
-    assessed = assess_payloads(payloads)
-    accepted = assessed.where(F.col("reason").isNull()).select("payload_id", "pulled_at")
-    rows = accepted_rows(assessed).select("payload_id", "location_id", "forecast_date", "ingested_at")
+    rows = accepted_rows(assess_payloads(payloads), keep_empty=True).select(
+        "payload_id", "pulled_at", "record_index", "location_id", "forecast_date", "ingested_at"
+    )
     keys = history.select("location_id", "forecast_date", "ingested_at").distinct().withColumn(
         "_found", F.lit(True)
     )
     found = rows.join(keys, ["location_id", "forecast_date", "ingested_at"], "left")
-    per_payload = found.groupBy("payload_id").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("_found")).alias("loaded_records")
-    )
-    joined = accepted.join(per_payload, "payload_id", "left")
-    records = F.coalesce(F.col("records"), F.lit(0)).cast("long")
-    loaded = F.coalesce(F.col("loaded_records"), F.lit(0)).cast("long")
-    return joined.select(
-        "payload_id",
-        "pulled_at",
-        records.alias("records"),
-        loaded.alias("loaded_records"),
-        (records - loaded).alias("missing_records"),
-        (records == loaded).alias("complete"),
+    per_payload = found.groupBy("payload_id", "pulled_at").agg(
+        F.count("record_index").alias("records"), F.count_if(F.col("_found")).alias("loaded_records")
     )
+    missing = F.col("records") - F.col("loaded_records")
+    return per_payload.select("*", missing.alias("missing_records"), (missing == 0).alias("complete"))
 
 
 def resume_ingest(
@@ -207,7 +199,15 @@ def read_latest_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def replace_with_deduplicated(spark: SparkSession, target: str) -> int:
-    """Rewrite a stored history table without exact repeated rows."""
-    ensure_checkpoint_dir(spark)
-    deduped = read_relation(spark, target, HISTORY).select(*HISTORY_COLUMNS).dropDuplicates().checkpoint()
-    return sink_overwrite(deduped, target)
+    """Rewrite a stored history table without exact repeated rows.
+
+    The new rows are stored whole as a table in the shared folder before the
+    old ones are replaced by them.  If the replacement fails, the error names
+    that table, and nothing is lost.
+    """
+    copy = f"{new_work_dir(spark, 'deduplicated-history')}/forecast_history"
+    sink_overwrite(dedupe_history(read_relation(spark, target, HISTORY)), copy)
+    try:
+        return sink_overwrite(read_relation(spark, copy, HISTORY), target)
+    except Exception as err:
+        raise RuntimeError(f"{target} was not replaced; its deduplicated rows are in {copy}") from err

@@ -52,6 +52,11 @@ _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _INTEGER_PATTERN = r"^-?[0-9]+(\.0+)?\z"
 # Put after a body inside an outer array, to see that the body ended there.
 _END = "~end of body"
+# A number directly after the name of a field that is read, up to what may follow a number.
+_FIELD_NUMBER = (
+    rf'("(?:{"|".join((*RECORD_KEYS[1:], *LOCATION_KEYS))})"[ \t\r\n]*:[ \t\r\n]*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n]*[,}])"
+)
 
 
 def _get(v: Column, path: str, type_: str) -> Column:
@@ -80,12 +85,17 @@ def _strict_json(body: Column) -> Column:
     return F.when(whole, _get(pair, "$[0]", "variant"))
 
 
-def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """Add ``_json`` (the parsed body, null when unparsable) and ``_records`` (its array, or null)."""
+def parse_bodies(payloads: DataFrame, numbers_as_text: bool = False) -> DataFrame:
+    """Add ``_json`` (the parsed body, null when unparsable) and ``_records`` (its array, or null).
+
+    The parser keeps the value of a number but not how it was written;
+    ``numbers_as_text`` turns the numbers of known fields into strings first.
+    """
     ok = F.col("http_status") == 200
+    body = F.regexp_replace("body", _FIELD_NUMBER, '$1"$2"') if numbers_as_text else F.col("body")
     if not payloads.isStreaming:
         payloads = spread(payloads)
-    parsed = payloads.withColumn("_json", F.when(ok, _strict_json(F.col("body"))))
+    parsed = payloads.withColumn("_json", F.when(ok, _strict_json(body)))
     return _once(parsed, {"_records": _get(F.col("_json"), "$", "array<variant>")})
 
 
@@ -165,12 +175,9 @@ def _integer(text: Column) -> Column:
     )
 
 
-def _exploded(assessed: DataFrame) -> DataFrame:
-    return assessed.select(
-        "payload_id",
-        "pulled_at",
-        F.posexplode("_records").alias("record_index", "_r"),
-    )
+def _exploded(assessed: DataFrame, keep_empty: bool = False) -> DataFrame:
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return assessed.select("payload_id", "pulled_at", explode("_records").alias("record_index", "_r"))
 
 
 def _leaves(exploded: DataFrame) -> DataFrame:
@@ -187,8 +194,12 @@ def _leaves(exploded: DataFrame) -> DataFrame:
 
 
 def scan_payloads(payloads: DataFrame) -> DataFrame:
-    """Every record of every status-200 array payload, each leaf as text, without validation."""
-    parsed = parse_bodies(payloads).where(F.col("_records").isNotNull())
+    """Every record of every status-200 array payload, each leaf as the text it was sent as, without validation."""
+    return _scanned(parse_bodies(payloads, numbers_as_text=True))
+
+
+def _scanned(parsed: DataFrame) -> DataFrame:
+    parsed = parsed.where(F.col("_records").isNotNull())
     rec = F.col("_rec")
     return _leaves(_exploded(parsed)).select(
         "payload_id",
@@ -244,9 +255,12 @@ def assess_payloads(payloads: DataFrame, limit: int | None = None) -> DataFrame:
     return with_verdict(parsed)
 
 
-def accepted_rows(assessed: DataFrame) -> DataFrame:
-    """History rows (plus payload_id and record_index) of the accepted payloads."""
-    return flatten_records(_exploded(assessed.where(F.col("reason").isNull())))
+def accepted_rows(assessed: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """History rows (plus payload_id and record_index) of the accepted payloads.
+
+    With ``keep_empty``, a payload without records has one row, whose record_index is null.
+    """
+    return flatten_records(_exploded(assessed.where(F.col("reason").isNull()), keep_empty))
 
 
 def ingest_rows(payloads: DataFrame) -> DataFrame:
@@ -354,7 +368,7 @@ def typed_records(payloads: DataFrame) -> DataFrame:
     not convert (a date that is not a valid YYYY-MM-DD day, a temperature that
     is not an integer); they become null in the typed columns.
     """
-    scanned = scan_payloads(payloads)
+    scanned = _scanned(parse_bodies(payloads))
     date_ok = _valid_date_text(F.col("date"))
     min_ok = F.col("min_temp").rlike(_INTEGER_PATTERN)
     max_ok = F.col("max_temp").rlike(_INTEGER_PATTERN)
@@ -390,15 +404,8 @@ def flatten_all_records(payloads: DataFrame) -> DataFrame:
 
 def pull_stamps(payloads: DataFrame) -> DataFrame:
     """Per accepted payload: its pull instant, the rows it yields and how many instants they carry."""
-    assessed = assess_payloads(payloads)
-    rows = accepted_rows(assessed)
-    per = rows.groupBy("payload_id").agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("ingested_at").alias("instants")
-    )
-    accepted = assessed.where(F.col("reason").isNull()).select("payload_id", F.col("pulled_at").alias("ingested_at"))
-    return accepted.join(per, "payload_id", "left").select(
-        "payload_id",
-        "ingested_at",
-        F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
-        F.coalesce(F.col("instants"), F.lit(0)).cast("long").alias("instants"),
+    rows = accepted_rows(assess_payloads(payloads), keep_empty=True)
+    stamp = F.when(F.col("record_index").isNotNull(), F.col("ingested_at"))
+    return rows.groupBy("payload_id", F.col("pulled_at").alias("ingested_at")).agg(
+        F.count("record_index").alias("records"), F.count_distinct(stamp).alias("instants")
     )

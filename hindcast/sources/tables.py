@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,11 +146,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     yields too few input splits (a few large files), a round-robin
     repartition lets every core parse; a scan of many files is left alone.
     """
-    spark = df.sparkSession
     try:
-        want = min_partitions or spark.sparkContext.defaultParallelism
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         have = df.rdd.getNumPartitions()
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without direct access to the context (Spark Connect) keep the scan as it is.
         return df
     if have < want:

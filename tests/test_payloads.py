@@ -112,6 +112,16 @@ def test_scan_keeps_text(payloads):
     assert P.scan_payloads(payloads).where("payload_id = 5").first()["location_id"] is None
 
 
+def test_scan_keeps_numbers_as_written(spark):
+    plain = json.dumps([record(min_temp=1, max_temp=2, note='"max_temp": 7.0, "'), record(min_temp=3, max_temp=4)])
+    written = plain.replace('"min_temp": 1', '"min_temp" :20.0').replace('"max_temp": 2', '"max_temp":30.50')
+    written = written.replace('"min_temp": 3', '"min_temp": -3.0e1')
+    broken = [plain.replace('"min_temp": 1', f'"min_temp": {x}') for x in ("20.", "020", "1 2")]
+    rows = [(k, f"p/{k}.json", PULLED, PULLED, 200, body) for k, body in enumerate([written, *broken])]
+    found = P.scan_payloads(spark.createDataFrame(rows, PAYLOADS)).orderBy("record_index").collect()
+    assert [(r["payload_id"], r["min_temp"], r["max_temp"]) for r in found] == [(0, "20.0", "30.50"), (0, "-3.0e1", "4")]
+
+
 def test_unknown_fields(payloads):
     got = {(r["level"], r["field"]): (r["payloads"], r["records"]) for r in P.unknown_payload_fields(payloads).collect()}
     assert got == {("record", "extra_field"): (1, 1), ("location", "state"): (1, 1)}
