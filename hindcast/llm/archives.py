@@ -238,6 +238,5 @@ def read_archives(spark: SparkSession, target: str, payloads: bool = True) -> Da
     """
     index = spark.read.schema(INDEX).json(f"{target}/*.index.json").where("complete")
     places = index.select(F.regexp_replace("_metadata.file_name", r"\.index\.json$", "").alias("archive"), "offset", "length")
-    return (
-        places.repartition("archive").sortWithinPartitions("archive", "offset").mapInArrow(_read(target, payloads), RECORDS)
-    )
+    # Each index lists its archive in order, so the files' own splits are the tasks.
+    return places.mapInArrow(_read(target, payloads), RECORDS)
