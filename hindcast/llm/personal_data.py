@@ -217,10 +217,13 @@ def _labelled(text: str) -> Iterator[tuple[Lattice, set[tuple[int, int, int]]]]:
             yield lat, {(k, places[a], places[b]) for k, a, b in inside}
 
 
-def train(docs: DataFrame, fit_docs: int = 300) -> np.ndarray:
-    """Weights learnt from the regions of ``fit_docs`` documents that hold digits or an @, the first by a hash of their id."""
+def train(docs: DataFrame, fit_docs: int = 300, fit_chars: int = 20_000) -> np.ndarray:
+    """Weights learnt from ``fit_docs`` documents that hold digits or an @, the first by a hash of their id.
+
+    Each gives its first ``fit_chars`` characters, so that what the driver holds is bounded.
+    """
     rows = docs.where(F.col("text").rlike("[0-9]{4}|@")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = [r[0] for r in rows.select(F.substring("text", 1, 20_000)).limit(fit_docs).collect()]
+    texts = [r[0] for r in rows.select(F.substring("text", 1, fit_chars)).limit(fit_docs).collect()]
     return fit([x for text in texts for x in _labelled(text)])
 
 
@@ -246,15 +249,17 @@ def _written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in sorted(spans))
 
 
-def find_personal_data(docs: DataFrame, fit_docs: int = 300) -> DataFrame:
+def find_personal_data(docs: DataFrame, fit_docs: int = 300, fit_chars: int = 20_000) -> DataFrame:
     """(doc_id, n_email, n_ip, n_card, n_phone, base_spans, spans) for every row of ``docs`` (doc_id, text, ...).
 
     Spans are written kind:start:end in code points, end exclusive, by kind and
     start, joined by commas.  ``base_spans`` and the counts hold what the
     patterns find; ``spans`` adds entities of the random field that overlap
     none of these.  Whole texts are searched; null and empty ones hold nothing.
+    Only the fit of the random field is bounded, to ``fit_chars`` characters
+    of each of ``fit_docs`` documents.
     """
-    w = train(docs, fit_docs)
+    w = train(docs, fit_docs, fit_chars)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
