@@ -222,8 +222,11 @@ def train(docs: DataFrame, fit_docs: int = 300, fit_chars: int = 20_000) -> np.n
 
     Each gives its first ``fit_chars`` characters, so that what the driver holds is bounded.
     """
-    rows = docs.where(F.col("text").rlike("[0-9]{4}|@")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = [r[0] for r in rows.select(F.substring("text", 1, fit_chars)).limit(fit_docs).collect()]
+    rows = docs.where(F.col("text").rlike("[0-9]{4}|@")).withColumn("_order", F.xxhash64("doc_id"))
+    # Every task sends its first rows to the driver, so the last place is found on hashes before any text is sent.
+    last = rows.select("_order").orderBy("_order").limit(fit_docs).agg(F.max("_order")).first()[0]
+    first = rows.where(F.col("_order") <= last).orderBy("_order", "doc_id").limit(fit_docs)
+    texts = [r[0] for r in first.select(F.substring("text", 1, fit_chars)).collect()]
     return fit([x for text in texts for x in _labelled(text)])
 
 
