@@ -15,14 +15,18 @@ BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 #: Share of a group's documents that the covariance is taken from, and the factor that
 #: makes the covariance of that inner share equal to the whole one for normal data.
-CORE_SHARE, CORE_FACTOR = 0.75, 1.49
+CORE_SHARE, CORE_FACTOR = 0.5, 2.11
 CORE_STEPS = 3
+#: Documents that the estimate of the whole language counts for in that of a source.
+LANGUAGE_WEIGHT = 10
 #: Statistics are held as whole multiples of this, so that sums don't depend on row order.
 UNIT = 1e-3
 #: Spread that clean texts of any group may have, in each statistic; it is added to the group's own.
 USUAL_SPREAD = {"word_length": 0.10, "symbols": 0.45, "dup_lines": 0.12, "repeats": 0.14}
 #: Squared distance beyond which a document is rejected.
 REJECT_BEYOND = 27.0
+#: A source of a language, or the whole language, which has no source.
+GROUP = ["lang", "source", "whole"]
 
 
 def base_counts(docs: DataFrame) -> DataFrame:
@@ -77,25 +81,45 @@ def _statistics() -> dict[str, Column]:
 
 
 def _moments(rows: DataFrame) -> DataFrame:
-    """Means and the lower triangle of the Cholesky factor of the covariance, for each language and source."""
+    """Number, means and lower triangle of the covariance for each group."""
     names = list(USUAL_SPREAD)
     whole = lambda c: F.sum(c.cast("decimal(38,0)")).cast("double")
-    sums = rows.groupBy("lang", "source").agg(
+    sums = rows.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n"),
         *[whole(F.col(a)).alias(f"s_{a}") for a in names],
         *[whole(F.col(a) * F.col(b)).alias(f"s_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1]],
     )
-    out = sums.withColumns({f"m_{a}": F.col(f"s_{a}") / F.col("n") for a in names})
+    means = {a: F.col(f"s_{a}") / F.col("n") for a in names}
+    return sums.select(
+        *GROUP,
+        "n",
+        *[m.alias(f"m_{a}") for a, m in means.items()],
+        *[(F.col(f"s_{a}_{b}") / F.col("n") - means[a] * means[b]).alias(f"c_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1]],
+    )
+
+
+def _leaning(moments: DataFrame) -> DataFrame:
+    """``moments`` with those of each source drawn towards its language, the more the fewer documents it has."""
+    values = [c for c in moments.columns if c[:2] in ("m_", "c_")]
+    language = moments.where("whole").select(F.col("lang").alias("_lang"), *[F.col(c).alias(f"_{c}") for c in values])
+    own = F.col("n") / (F.col("n") + F.when(F.col("whole"), 0).otherwise(LANGUAGE_WEIGHT))
+    joined = moments.join(language, F.col("lang").eqNullSafe(F.col("_lang")))
+    return joined.select(*GROUP, *[(own * F.col(c) + (1 - own) * F.col(f"_{c}")).alias(c) for c in values])
+
+
+def _factors(moments: DataFrame) -> DataFrame:
+    """Means and the lower triangle of the Cholesky factor of the covariance, with the usual spread added."""
+    names, out = list(USUAL_SPREAD), moments
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
-            cov = (F.col(f"s_{a}_{b}") / F.col("n") - F.col(f"m_{a}") * F.col(f"m_{b}")) * CORE_FACTOR
+            cov = F.col(f"c_{a}_{b}") * CORE_FACTOR
             if a == b:
                 cov = cov + (USUAL_SPREAD[a] / UNIT) ** 2
             for k in names[:j]:
                 cov = cov - F.col(f"l_{a}_{k}") * F.col(f"l_{b}_{k}")
             floor = (0.5 * USUAL_SPREAD[a] / UNIT) ** 2
             out = out.withColumn(f"l_{a}_{b}", F.sqrt(F.greatest(cov, F.lit(floor))) if a == b else cov / F.col(f"l_{b}_{b}"))
-    return out.select("lang", "source", *[c for c in out.columns if c[:2] in ("m_", "l_")])
+    return out.select(*GROUP, *[c for c in out.columns if c[:2] in ("m_", "l_")])
 
 
 def _stored(groups: DataFrame) -> DataFrame:
@@ -106,9 +130,9 @@ def _stored(groups: DataFrame) -> DataFrame:
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    g = groups.withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    on = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    return rows.join(g, on, "left").drop("_lang", "_source")
+    g = groups.withColumnsRenamed({k: f"_{k}" for k in GROUP})
+    on = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in GROUP]
+    return rows.join(g, on, "left").drop(*[f"_{k}" for k in GROUP])
 
 
 def _distance(rows: DataFrame, moments: DataFrame) -> DataFrame:
@@ -126,32 +150,37 @@ def _distance(rows: DataFrame, moments: DataFrame) -> DataFrame:
 def _core(rows: DataFrame) -> DataFrame:
     """The ``CORE_SHARE`` of each group with the smallest distances, in steps of about one percent."""
     step = F.floor(F.ln(F.col("distance") + 1e-3) * 100)
-    cut = rows.groupBy("lang", "source").agg(F.percentile(step, CORE_SHARE).alias("cut"))
+    cut = rows.groupBy(*GROUP).agg(F.percentile(step, CORE_SHARE).alias("cut"))
     return _with_group(rows, cut).where(step <= F.col("cut")).drop("cut", "distance")
 
 
 def core_moments(counts: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates for each language and source, from documents that pass the fixed rules.
 
-    The core starts with the documents nearest the medians.  Each step takes
-    mean and covariance of the core and makes the nearest documents the new
-    core, which never raises the determinant.  The usual spread is added, so
-    that groups without any symbols or repeats don't reject the first one.
+    The core starts with the documents nearest the middle of the shortest range
+    that holds half of them, which fewer than half cannot move far.  Each step
+    takes mean and covariance of the core and makes the nearest documents the
+    new core.  Languages as a whole are estimated alongside, and sources with
+    few documents lean on them.  The usual spread is added, so that groups
+    without any symbols or repeats don't reject the first one.
     """
     rows = counts.where(~fails_base()).select(
-        "lang", "source", *[F.round(c / UNIT).cast("long").alias(a) for a, c in _statistics().items()]
-    )
-    quartiles = rows.groupBy("lang", "source").agg(
-        *[F.percentile(F.col(a), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q_{a}") for a in USUAL_SPREAD]
-    )
+        "lang",
+        F.explode(F.array(F.struct("source", F.lit(False).alias("whole")), F.struct(F.lit(None).cast("string").alias("source"), F.lit(True).alias("whole")))).alias("g"),
+        *[F.round(c / UNIT).cast("long").alias(a) for a, c in _statistics().items()],
+    ).select("lang", "g.source", "g.whole", *USUAL_SPREAD)
+    points = F.array(*[F.lit(k / 20) for k in range(21)])
+    spans = rows.groupBy(*GROUP).agg(*[F.percentile(F.col(a), points).alias(f"q_{a}") for a in USUAL_SPREAD])
+    halves = lambda q: F.array(*[F.struct((q[k + 10] - q[k]).alias("width"), ((q[k + 10] + q[k]) / 2).alias("middle")) for k in range(11)])
+    spans = _stored(spans.select(*GROUP, *[F.array_min(halves(F.col(f"q_{a}"))).alias(f"h_{a}") for a in USUAL_SPREAD]))
     near = F.lit(0.0)
     for a, spread in USUAL_SPREAD.items():
-        q = F.col(f"q_{a}")
-        z = (F.col(a) - q[1]) / F.greatest((q[2] - q[0]) / 1.349, F.lit(spread / UNIT))
+        half = F.col(f"h_{a}")
+        z = (F.col(a) - half["middle"]) / F.greatest(half["width"] / 1.349, F.lit(spread / UNIT))
         near = near + z * z
-    rows = _with_group(rows, quartiles).select(*rows.columns, near.alias("distance"))
+    rows = _with_group(rows, spans).select(*rows.columns, near.alias("distance"))
     for _ in range(CORE_STEPS):
-        moments = _stored(_moments(_core(rows)))
+        moments = _stored(_factors(_leaning(_stored(_moments(_core(rows))))))
         rows = _distance(rows.drop("distance"), moments)
     return moments
 
@@ -159,7 +188,7 @@ def core_moments(counts: DataFrame) -> DataFrame:
 def judge(counts: DataFrame, moments: DataFrame) -> DataFrame:
     """``counts`` with base_failed, distance and kept."""
     names = counts.columns
-    stats = counts.withColumns({a: F.round(c / UNIT).cast("long") for a, c in _statistics().items()})
+    stats = counts.withColumn("whole", F.lit(False)).withColumns({a: F.round(c / UNIT).cast("long") for a, c in _statistics().items()})
     judged = _distance(stats, moments).withColumn("base_failed", fails_base())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= REJECT_BEYOND)
     return judged.withColumn("kept", kept).select(*names, "base_failed", "distance", "kept")

@@ -52,6 +52,17 @@ def test_counts_and_verdicts(spark, graded):
     assert keep_good(docs.limit(0)).count() == 0
 
 
+def test_junk_is_rejected_where_it_is_common(spark):
+    rng = random.Random(9)
+    # Made-up junk: a page of symbols that a source holds many copies of, and sources with nothing else.
+    junk = " ".join(f"{w}###" for w in words(prose(rng, 150, 4000)))
+    rows = [(i, prose(rng, rng.randrange(100, 300), 4000), "en", "web") for i in range(70)]
+    rows += [(100 + i, junk, "en", "web") for i in range(30)]
+    rows += [(200, junk, "en", "one"), (201, junk, "en", "two"), (202, junk, "en", "two"), (203, rows[0][1], "en", "good")]
+    report = quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in report if r.kept} == {*range(70), 203}
+
+
 def test_benchmark_items_are_found_inside_documents(spark):
     rng = random.Random(8)
     items = [(i, prose(rng, rng.randrange(15, 60), 5000)) for i in range(30)] + [(90, None), (91, ""), (92, "short one"), (0, None)]
