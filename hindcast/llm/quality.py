@@ -23,6 +23,9 @@ LANGUAGE_WEIGHT = 10
 UNIT = 1e-3
 #: Spread that clean texts of any group may have, in each statistic; it is added to the group's own.
 USUAL_SPREAD = {"word_length": 0.10, "symbols": 0.45, "dup_lines": 0.12, "repeats": 0.14}
+#: Symbols in 100 characters that say nothing about a text. They are added to its share, not to its
+#: count, so that texts without symbols are alike at any length.
+USUAL_SYMBOLS = 0.5
 #: Squared distance beyond which a document is rejected.
 REJECT_BEYOND = 27.0
 #: A source of a language, or the whole language, which has no source.
@@ -74,7 +77,7 @@ def _statistics() -> dict[str, Column]:
     words = F.col("n_words")
     return {
         "word_length": F.ln((F.col("word_chars") + 180) / (words + 30)),
-        "symbols": F.ln((100.0 * F.col("n_symbols") + 100) / (F.col("word_chars") + 100)),
+        "symbols": F.ln(100.0 * F.col("n_symbols") / (F.col("word_chars") + 100) + USUAL_SYMBOLS),
         "dup_lines": F.sqrt(F.col("n_dup_lines") / (words + 30)),
         "repeats": F.sqrt(F.col("n_repeat_words") / (words + 30)),
     }

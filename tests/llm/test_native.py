@@ -63,6 +63,13 @@ def test_junk_is_rejected_where_it_is_common(spark):
     assert {r.doc_id for r in report if r.kept} == {*range(70), 203}
 
 
+def test_short_texts_stay_among_long_ones(spark):
+    rng = random.Random(10)
+    rows = [(i, prose(rng, 1200, 4000), "en", "web") for i in range(60)] + [(100 + i, prose(rng, 20, 4000), "en", "web") for i in range(5)]
+    report = quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(report) == 65 and all(r.kept for r in report)
+
+
 def test_benchmark_items_are_found_inside_documents(spark):
     rng = random.Random(8)
     items = [(i, prose(rng, rng.randrange(15, 60), 5000)) for i in range(30)] + [(90, None), (91, ""), (92, "short one"), (0, None)]
