@@ -36,11 +36,13 @@ def shingle_codes(words: str, width: int) -> Column:
 
 
 def _fingerprints(shingles: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, total, print): total weight and SimHash of each set of (code, weight) rows."""
+    """(keys, total, others, print): weight of the listed shingles, number of others, and SimHash of each set of (code, weight) rows."""
+    unlisted = F.col("listed").isNull() if "listed" in shingles.columns else F.lit(False)
     votes = [F.sum(F.when(F.getbit("code", F.lit(b)) == 1, F.col("weight")).otherwise(-F.col("weight"))) for b in range(BITS)]
-    summed = shingles.groupBy(*keys).agg(F.sum("weight").alias("total"), *[v.alias(f"v{b}") for b, v in enumerate(votes)])
+    total = F.sum(F.when(~unlisted, F.col("weight")).otherwise(0.0)).alias("total")
+    summed = shingles.groupBy(*keys).agg(total, F.count_if(unlisted).alias("others"), *[v.alias(f"v{b}") for b, v in enumerate(votes)])
     bits = [F.when(F.col(f"v{b}") > 0, F.shiftleft(F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long")) for b in range(BITS)]
-    return summed.select(*keys, "total", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("print"))
+    return summed.select(*keys, "total", "others", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("print"))
 
 
 def _block(k: int) -> Column:
@@ -61,8 +63,9 @@ def contaminated_windows(docs: DataFrame, benchmark: DataFrame, width: int = 5,
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other
     columns are ignored.  Words are compared in lower case.  A shingle that
-    many items share says little, so it weighs one over their number;
-    similarity is the weight of shared shingles over that of all.  Windows as
+    many items share says little, so it weighs one over their number; one that
+    no item has weighs as much as those of the compared item do on average.
+    Similarity is the weight of shared shingles over that of all.  Windows as
     long as an item are compared; of equal ones the earliest is given.
 
     Items and documents without words, or with a null text, match nothing.
@@ -77,14 +80,18 @@ def contaminated_windows(docs: DataFrame, benchmark: DataFrame, width: int = 5,
     rarity = placed.groupBy("code").agg((1.0 / F.count_distinct("item_id")).alias("weight"))
     # Written as a table, so that the planner knows its size and broadcasts it only when small.
     folder = new_work_dir(spark, "benchmark-shingles")
-    placed.join(rarity, "code").write.parquet(folder)
+    weighted = placed.join(rarity, "code")
+    usual = weighted.select("item_id", "code", "weight").distinct().groupBy("item_id").agg(F.avg("weight").alias("usual"))
+    weighted.join(usual, "item_id").write.parquet(folder)
     listed = spark.read.parquet(folder)
+    # For the SimHash of a window in quarter powers of two, so that similar items have the same windows.
+    level = F.round(4 * F.log2("usual")).cast("int").alias("level")
 
     texts = docs.where("doc_id is not null").select("doc_id", words_of(F.col("text")).alias("words"))
     places = texts.select("doc_id", F.posexplode(shingle_codes("words", width)).alias("place", "code"))
     windows = (
-        places.join(listed.select("code", "at", "length"), "code")
-        .select("doc_id", F.struct(F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "length").alias("window"))
+        places.join(listed.select("code", "at", "length", level), "code")
+        .select("doc_id", F.struct(F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "length", "level").alias("window"))
         .groupBy("doc_id")
         .agg(F.collect_set("window").alias("windows"))
     )
@@ -93,30 +100,30 @@ def contaminated_windows(docs: DataFrame, benchmark: DataFrame, width: int = 5,
         .select("doc_id", "words", F.explode("windows").alias("window"))
         .select("doc_id", "window", F.slice("words", F.col("window.start") + 1, F.col("window.length")).alias("part"))
         .select("doc_id", "window", F.explode(F.array_distinct(shingle_codes("part", width))).alias("code"))
-        .join(listed.select("code", "weight").distinct(), "code", "left")
-        .withColumn("weight", F.coalesce("weight", F.lit(1.0)))
+        .join(listed.select("code", F.col("weight").alias("listed")).distinct(), "code", "left")
+        .withColumn("weight", F.coalesce("listed", F.pow(F.lit(2.0), F.col("window.level") / 4)))
         .checkpoint()
     )
-    item_sets = listed.select("item_id", "code", "weight").distinct()
-    item_prints = _fingerprints(item_sets, ["item_id"])
+    item_sets = listed.select("item_id", "usual", "code", "weight").distinct()
+    item_prints = _fingerprints(item_sets, ["item_id", "usual"])
     variants = item_prints.select(
-        "item_id", F.col("total").alias("item_total"), F.col("print").alias("item_print"), _blocks().alias("b")
+        "item_id", "usual", F.col("total").alias("item_total"), F.col("print").alias("item_print"), _blocks().alias("b")
     ).select(
-        "item_id", "item_total", "item_print", "b.block",
+        "item_id", "usual", "item_total", "item_print", "b.block",
         F.explode(F.transform(F.array(*map(F.lit, _flips())), lambda m: F.col("b.value").bitwiseXOR(m))).alias("value"),
     )
     near = (
         _fingerprints(cut, ["doc_id", "window"])
-        .select("doc_id", "window", "total", "print", _blocks().alias("b"))
-        .select("doc_id", "window", "total", "print", "b.block", "b.value")
+        .select("doc_id", "window", "total", "others", "print", _blocks().alias("b"))
+        .select("doc_id", "window", "total", "others", "print", "b.block", "b.value")
         .join(variants, ["block", "value"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("doc_id", "window", "total", "item_id", "item_total")
+        .select("doc_id", "window", (F.col("total") + F.col("others") * F.col("usual")).alias("total"), "item_id", "item_total")
         .distinct()
     )
     shared = (
         near.join(cut.select("doc_id", "window", "code"), ["doc_id", "window"])
-        .join(item_sets, ["item_id", "code"])
+        .join(item_sets.drop("usual"), ["item_id", "code"])
         .groupBy("doc_id", "item_id", "window", "total", "item_total")
         .agg(F.sum("weight").alias("common"))
     )

@@ -103,6 +103,16 @@ def test_benchmark_items_are_found_inside_documents(spark):
     assert contaminated_windows(d.limit(0), b).count() == 0
 
 
+def test_edited_copies_of_items_that_share_text_are_found(spark):
+    rng = random.Random(11)
+    text = words(prose(rng, 59, 5000))
+    edit = [*text[:30], "replaced", *text[31:]]
+    docs = spark.createDataFrame([(1, " ".join([*words(prose(rng, 40, 5000)), *edit, *words(prose(rng, 40, 5000))]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text))], "item_id long, text string")
+    found = contaminated_windows(docs, items).collect()
+    assert sorted((r.item_id, r.start_word, r.similarity) for r in found) == [(1, 40, round(50 / 60, 9)), (2, 40, round(50 / 60, 9))]
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     u, a, b = ("user", "Hi?"), ("assistant", "Yes."), ("assistant", "No.")
