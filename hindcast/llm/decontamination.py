@@ -3,7 +3,7 @@
 A window worth comparing shares at least one whole shingle with some item, so
 windows are laid exactly where such a shingle would put the item.  Each window
 and item has a 64-bit SimHash.  Hashes are cut into four blocks of 16 bits; of
-any two hashes at most 15 bits apart, one block differs in 3 bits at most, so
+any two hashes at most 19 bits apart, one block differs in 4 bits at most, so
 items are listed under every such variant of their blocks and no hash within
 the radius is missed.  Candidates are then compared by their weighted shingles.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hindcast.session import ensure_checkpoint_dir, new_work_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
-BITS, BLOCKS, BLOCK_FLIPS = 64, 4, 3
+BITS, BLOCKS, BLOCK_FLIPS = 64, 4, 4
 RADIUS = BLOCKS * (BLOCK_FLIPS + 1) - 1
 
 

@@ -113,6 +113,14 @@ def test_edited_copies_of_items_that_share_text_are_found(spark):
     assert sorted((r.item_id, r.start_word, r.similarity) for r in found) == [(1, 40, round(50 / 60, 9)), (2, 40, round(50 / 60, 9))]
 
 
+def test_copies_with_one_replaced_word_are_all_found(spark):
+    rng = random.Random(12)
+    texts = [words(prose(rng, 59, 5000)) for _ in range(400)]
+    items = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join([*t[:30], "replaced", *t[31:]])) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated_windows(docs, items).collect()} == {(i, i) for i in range(400)}
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     u, a, b = ("user", "Hi?"), ("assistant", "Yes."), ("assistant", "No.")
