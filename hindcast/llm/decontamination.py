@@ -3,9 +3,10 @@
 A window worth comparing shares at least one whole shingle with some item, so
 windows are laid exactly where such a shingle would put the item.  Each window
 and item has a 64-bit SimHash.  Hashes are cut into four blocks of 16 bits; of
-any two hashes at most 19 bits apart, one block differs in 4 bits at most, so
-items are listed under every such variant of their blocks and no hash within
-the radius is missed.  Candidates are then compared by their weighted shingles.
+any two hashes at most 19 bits apart, one block differs in 4 bits at most.
+Items are listed under every variant of their blocks with up to 3 bits changed
+and windows under those with up to one, so no hash within the radius is missed.
+Candidates are then compared by their weighted shingles.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from hindcast.session import ensure_checkpoint_dir, new_work_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
 BITS, BLOCKS, BLOCK_FLIPS = 64, 4, 4
+#: Changed bits listed on the items' side; the rest is listed on the windows' side, which grows with the corpus.
+ITEM_FLIPS = 3
 RADIUS = BLOCKS * (BLOCK_FLIPS + 1) - 1
 
 
@@ -49,13 +52,14 @@ def _block(k: int) -> Column:
     return F.shiftrightunsigned("print", 16 * k).bitwiseAND(F.lit(0xFFFF)).cast("int")
 
 
-def _blocks() -> Column:
-    return F.explode(F.array(*[F.struct(F.lit(k).alias("block"), _block(k).alias("value")) for k in range(BLOCKS)]))
+def _variants(flips: int) -> Column:
+    """A row for each block of column ``print`` and each of its values with at most ``flips`` bits changed."""
+    masks = F.array(*[F.lit(sum(1 << b for b in bits)) for n in range(flips + 1) for bits in combinations(range(16), n)])
 
+    def changed(k: int) -> Column:
+        return F.transform(masks, lambda mask: F.struct(F.lit(k).alias("block"), _block(k).bitwiseXOR(mask).alias("value")))
 
-def _flips() -> list[int]:
-    """All 16-bit masks with at most ``BLOCK_FLIPS`` bits set."""
-    return [sum(1 << b for b in bits) for n in range(BLOCK_FLIPS + 1) for bits in combinations(range(16), n)]
+    return F.inline(F.concat(*[changed(k) for k in range(BLOCKS)]))
 
 
 def contaminated_windows(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
@@ -66,65 +70,66 @@ def contaminated_windows(docs: DataFrame, benchmark: DataFrame, width: int = 5,
     many items share says little, so it weighs one over their number; one that
     no item has weighs as much as those of the compared item do on average.
     Similarity is the weight of shared shingles over that of all.  Windows as
-    long as an item are compared; of equal ones the earliest is given.
+    long as the item are compared; of equal ones the earliest is given.
 
-    Items and documents without words, or with a null text, match nothing.
-    Items shorter than ``width`` words are one shingle and match a document
-    only if that is its whole text.  Repeated items are each reported.
+    Items and documents without words, with a null text or a null id match
+    nothing.  Items shorter than ``width`` words are one shingle and match a
+    document only if that is its whole text.  Different texts under one id are
+    searched each by itself, and the best match is given; repeated rows change
+    nothing.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    items = benchmark.where("item_id is not null").groupBy("item_id").agg(F.min("text").alias("text"))
-    items = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
-    placed = items.select("item_id", F.size("words").alias("length"), F.posexplode(shingle_codes("words", width)).alias("at", "code"))
+    item, doc, window = ["item_id", "item_text"], ["doc_id", "doc_text"], ["doc_id", "doc_text", "window"]
+    items = benchmark.where("item_id is not null").select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+    items = items.withColumn("item_text", F.xxhash64("words")).dropDuplicates(item)
+    placed = items.select(*item, F.size("words").alias("length"), F.posexplode(shingle_codes("words", width)).alias("at", "code"))
     rarity = placed.groupBy("code").agg((1.0 / F.count_distinct("item_id")).alias("weight"))
     # Written as a table, so that the planner knows its size and broadcasts it only when small.
     folder = new_work_dir(spark, "benchmark-shingles")
     weighted = placed.join(rarity, "code")
-    usual = weighted.select("item_id", "code", "weight").distinct().groupBy("item_id").agg(F.avg("weight").alias("usual"))
-    weighted.join(usual, "item_id").write.parquet(folder)
-    listed = spark.read.parquet(folder)
-    # For the SimHash of a window in quarter powers of two, so that similar items have the same windows.
+    usual = weighted.select(*item, "code", "weight").distinct().groupBy(*item).agg(F.avg("weight").alias("usual"))
+    # The usual weight in quarter powers of two, so that similar items have the same windows.
     level = F.round(4 * F.log2("usual")).cast("int").alias("level")
+    weighted.join(usual, item).select("*", level).write.parquet(folder)
+    listed = spark.read.parquet(folder)
 
-    texts = docs.where("doc_id is not null").select("doc_id", words_of(F.col("text")).alias("words"))
-    places = texts.select("doc_id", F.posexplode(shingle_codes("words", width)).alias("place", "code"))
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("doc_text"), words_of(F.col("text")).alias("words"))
+    places = texts.select(*doc, F.posexplode(shingle_codes("words", width)).alias("place", "code"))
     windows = (
-        places.join(listed.select("code", "at", "length", level), "code")
-        .select("doc_id", F.struct(F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "length", "level").alias("window"))
-        .groupBy("doc_id")
+        places.join(listed.select("code", "at", "length", "level").distinct(), "code")
+        .select(*doc, F.struct(F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "length", "level").alias("window"))
+        .groupBy(*doc)
         .agg(F.collect_set("window").alias("windows"))
     )
     cut = (
-        texts.join(windows, "doc_id")
-        .select("doc_id", "words", F.explode("windows").alias("window"))
-        .select("doc_id", "window", F.slice("words", F.col("window.start") + 1, F.col("window.length")).alias("part"))
-        .select("doc_id", "window", F.explode(F.array_distinct(shingle_codes("part", width))).alias("code"))
+        texts.join(windows, doc)
+        .select(*doc, "words", F.explode("windows").alias("window"))
+        .select(*window, F.slice("words", F.col("window.start") + 1, F.col("window.length")).alias("part"))
+        .dropDuplicates(window)
+        .select(*window, F.explode(F.array_distinct(shingle_codes("part", width))).alias("code"))
         .join(listed.select("code", F.col("weight").alias("listed")).distinct(), "code", "left")
         .withColumn("weight", F.coalesce("listed", F.pow(F.lit(2.0), F.col("window.level") / 4)))
         .checkpoint()
     )
-    item_sets = listed.select("item_id", "usual", "code", "weight").distinct()
-    item_prints = _fingerprints(item_sets, ["item_id", "usual"])
-    variants = item_prints.select(
-        "item_id", "usual", F.col("total").alias("item_total"), F.col("print").alias("item_print"), _blocks().alias("b")
-    ).select(
-        "item_id", "usual", "item_total", "item_print", "b.block",
-        F.explode(F.transform(F.array(*map(F.lit, _flips())), lambda m: F.col("b.value").bitwiseXOR(m))).alias("value"),
+    item_sets = listed.select(*item, "length", "level", "usual", "code", "weight").distinct()
+    # An item lays windows of its own length and level wherever it shares a shingle, so no others need comparing with it.
+    item_prints = _fingerprints(item_sets, [*item, "length", "level", "usual"]).select(
+        *item, "length", "level", "usual", F.col("total").alias("item_total"), F.col("print").alias("item_print"), _variants(ITEM_FLIPS)
     )
     near = (
-        _fingerprints(cut, ["doc_id", "window"])
-        .select("doc_id", "window", "total", "others", "print", _blocks().alias("b"))
-        .select("doc_id", "window", "total", "others", "print", "b.block", "b.value")
-        .join(variants, ["block", "value"])
+        _fingerprints(cut, window)
+        .select(*window, "window.length", "window.level", "total", "others", "print", _variants(BLOCK_FLIPS - ITEM_FLIPS))
+        # Both sides are sorted: the planner can't foresee how many rows the variants make.
+        .join(item_prints.hint("merge"), ["length", "level", "block", "value"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("doc_id", "window", (F.col("total") + F.col("others") * F.col("usual")).alias("total"), "item_id", "item_total")
+        .select(*window, (F.col("total") + F.col("others") * F.col("usual")).alias("total"), *item, "item_total")
         .distinct()
     )
     shared = (
-        near.join(cut.select("doc_id", "window", "code"), ["doc_id", "window"])
-        .join(item_sets.drop("usual"), ["item_id", "code"])
-        .groupBy("doc_id", "item_id", "window", "total", "item_total")
+        near.join(cut.select(*window, "code"), window)
+        .join(item_sets.select(*item, "code", "weight"), [*item, "code"])
+        .groupBy("doc_id", "item_id", "doc_text", "item_text", "window", "total", "item_total")
         .agg(F.sum("weight").alias("common"))
     )
     similarity = F.col("common") / (F.col("total") + F.col("item_total") - F.col("common"))
@@ -144,6 +149,11 @@ def contaminated_windows(docs: DataFrame, benchmark: DataFrame, width: int = 5,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item, all columns unchanged."""
-    found = contaminated_windows(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_found"], "left_anti")
+    """``docs`` without the rows whose text contains a benchmark item, all columns unchanged.
+
+    Every text is judged by itself, whatever its id: rows that repeat an id
+    or have none are kept or dropped by their own text.
+    """
+    keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = contaminated_windows(keyed, benchmark).select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["_found"], "left_anti")

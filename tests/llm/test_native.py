@@ -98,7 +98,8 @@ def test_benchmark_items_are_found_inside_documents(spark):
         if r.similarity == 1:
             assert words(texts[r.doc_id].lower())[r.start_word : r.start_word + r.n_words] == words(dict(items[:33])[r.item_id].lower())
     clean = drop_contaminated(d, b)
-    assert clean.columns == d.columns and clean.count() == len(docs) - len({i for i, _ in expected})
+    # The text without an id goes too.
+    assert clean.columns == d.columns and clean.count() == len(docs) - len({i for i, _ in expected}) - 1
     assert contaminated_windows(d, b.limit(0)).count() == 0
     assert contaminated_windows(d.limit(0), b).count() == 0
 
@@ -121,6 +122,68 @@ def test_copies_with_one_replaced_word_are_all_found(spark):
     assert {(r.doc_id, r.item_id) for r in contaminated_windows(docs, items).collect()} == {(i, i) for i in range(400)}
 
 
+def all_windows(docs, items, width=5, least=0.8):
+    """Every window of every document compared with every item as long: {(doc, item): similarity}."""
+    def shingles(w):
+        return {tuple(w[k : k + width]) for k in range(len(w) - width + 1)} if len(w) >= width else {tuple(w)}
+
+    texts = {(i, tuple(words((t or "").lower()))) for i, t in items if i is not None and words(t)}
+    holders = {}
+    for i, w in texts:
+        for s in shingles(w):
+            holders.setdefault(s, set()).add(i)
+    best = {}
+    for i, w in texts:
+        weights = {s: 1 / len(holders[s]) for s in shingles(w)}
+        usual = sum(weights.values()) / len(weights)
+        for d, t in docs:
+            t = words((t or "").lower())
+            for at in range(max(1, len(t) - width + 1) if d is not None and t else 0):
+                part = shingles(t[at : at + len(w)])
+                common = sum(weights[s] for s in part if s in weights)
+                every = sum(weights.values()) + sum(1 / len(holders[s]) if s in holders else usual for s in part) - common
+                if common / every >= least:
+                    best[d, i] = max(best.get((d, i), 0), round(common / every, 9))
+    return best
+
+
+def test_found_items_equal_a_comparison_of_all_windows(spark):
+    rng = random.Random(21)
+    items = [(i, prose(rng, rng.randrange(8, 50), 3000)) for i in range(25)]
+    items += [(3, items[5][1]), (3, prose(rng, 30, 3000)), (30, items[6][1] + " and more at the end"), items[7], (None, "no id at all here now")]
+    docs = []
+    for i in range(60):
+        w = words(items[i % len(items)][1])
+        for _ in range(i % 4):
+            w[rng.randrange(len(w))] = f"edit{rng.randrange(99)}"
+        docs.append((i, " ".join([*words(prose(rng, 40, 3000)), *w, *words(prose(rng, 20, 3000))])))
+    docs += [docs[0], docs[0], (1, docs[2][1]), (None, docs[0][1]), (99, " ".join(prose(rng, 9000, 3000).split()) + " " + items[2][1])]
+    d = spark.createDataFrame(docs, "doc_id long, text string")
+    b = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in contaminated_windows(d, b).collect()}
+    assert found == all_windows(docs, items)
+
+
+def test_repeated_rows_are_judged_once_and_by_their_own_text(spark):
+    rng = random.Random(31)
+    item = words(prose(rng, 50, 5000))
+    half = " ".join([*item[:29], *words(prose(rng, 60, 5000))])
+    whole = " ".join(item)
+    docs = spark.createDataFrame([(1, half), (1, half), (1, half), (2, whole), (2, "clean"), (None, whole), (None, "none")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, whole)], "item_id long, text string")
+    assert [(r.doc_id, r.similarity) for r in contaminated_windows(docs, items).collect()] == [(2, 1.0)]
+    assert sorted((r.doc_id or 0, r.text) for r in drop_contaminated(docs, items).collect()) == sorted([(1, half)] * 3 + [(2, "clean"), (0, "none")])
+
+
+def test_no_broadcast_grows_with_the_benchmark(spark):
+    rng = random.Random(41)
+    rows = [(i, prose(rng, 40, 5000)) for i in range(50)]
+    docs, items = (spark.createDataFrame(rows, f"{k} long, text string") for k in ("doc_id", "item_id"))
+    plan = contaminated_windows(docs, items)._jdf.queryExecution().executedPlan().toString()
+    # The join on block values sorts both sides instead of sending all variants to the driver.
+    assert any("SortMergeJoin" in line and "block" in line for line in plan.splitlines())
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     u, a, b = ("user", "Hi?"), ("assistant", "Yes."), ("assistant", "No.")
