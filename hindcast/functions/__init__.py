@@ -1,6 +1,7 @@
 """Column expressions.  All are native Spark expressions (no Python UDFs)."""
 
 from hindcast.functions.conditions import classify_columns, classify_condition
+from hindcast.functions.geo import great_circle_m
 from hindcast.functions.measures import (
     absolute_error,
     condition_match,
@@ -9,19 +10,22 @@ from hindcast.functions.measures import (
     signed_error,
     temp_range,
 )
-from hindcast.functions.timefn import lead_time_days, local_date, local_hour, month_start
+from hindcast.functions.timefn import clock_seconds, lead_time_days, local_date, local_hour, month_start, service_instant
 
 __all__ = [
     "absolute_error",
     "classify_columns",
     "classify_condition",
+    "clock_seconds",
     "condition_match",
     "exact_mean_rounded",
+    "great_circle_m",
     "lead_time_days",
     "local_date",
     "local_hour",
     "month_start",
     "round_half_away",
+    "service_instant",
     "signed_error",
     "temp_range",
 ]

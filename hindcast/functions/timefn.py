@@ -40,3 +40,14 @@ def lead_time_days(target: Column | str, issue: Column | str) -> Column:
 def month_start(day: Column | str) -> Column:
     """First day of the calendar month of a date."""
     return F.trunc(_col(day), "month")
+
+
+def clock_seconds(text: Column | str) -> Column:
+    """Seconds of a timetable time ``H:MM:SS`` or ``HH:MM:SS``, whose hours may pass 23; null for any other text."""
+    part = lambda k: F.regexp_extract(_col(text), "^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$", k).try_cast("long")
+    return part(1) * 3600 + part(2) * 60 + part(3)
+
+
+def service_instant(day: Column | str, seconds: Column | str, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:
+    """The instant so many seconds after local midnight of ``day``, independent of the session zone."""
+    return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * 86_400 - offset_hours * 3600 + _col(seconds))

@@ -10,12 +10,14 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hindcast.plans import accuracy as acc
 from hindcast.plans import snapshots as snap
 from hindcast.plans import locations as locs
-from hindcast.plans import approx, ingest, models, profiles, quality, stats
+from hindcast.plans import approx, ingest, models, profiles, quality, stats, transit
 from hindcast.schemas import HISTORY
 from hindcast.session import new_work_dir
 from hindcast.sources import payloads, runlog
@@ -493,3 +495,68 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         output_dir=f"{work}/derived",
     )
     return refresh.daily_refresh(spark, tables)
+
+
+def warehouse_tables(spark: SparkSession, tables_dir: str, raw: str | None = None, derived: str | None = None) -> DataFrame:
+    """Load the history and all saved payloads into named tables and rebuild the results; return what each table holds.
+
+    ``raw`` and ``derived`` are the namespaces; by default each run makes two of its own.
+    """
+    from hindcast.plans import warehouse
+
+    run = uuid.uuid4().hex[:12]
+    names = warehouse.load_warehouse(
+        _history(spark, tables_dir), _payloads(spark, tables_dir), raw or f"raw_{run}", derived or f"derived_{run}"
+    )
+    return warehouse.table_summary(spark, names)
+
+
+# -- vehicle positions and the timetable ---------------------------------------
+
+
+def ingest_vehicle_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the live feed into a table that holds every usable report once; return the table."""
+    from hindcast.streaming import transit as feed
+
+    work = new_work_dir(spark, "vehicle-reports")
+    feed.ingest_vehicle_positions(
+        spark, tables_dir, f"{work}/reports", f"{work}/rejected", f"{work}/_checkpoint", name="vehicle_positions"
+    )
+    return feed.read_reports(spark, f"{work}/reports")
+
+
+def stream_stop_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the live feed against the timetable to find when each trip reached each stop; return the table."""
+    from hindcast.streaming import transit as feed
+
+    work = new_work_dir(spark, "stop-arrivals")
+    timetable = [read_table(spark, tables_dir, name) for name in ("transit_stop_times", "transit_stops")]
+    feed.stream_stop_arrivals(spark, tables_dir, *timetable, f"{work}/arrivals", f"{work}/_checkpoint", name="vehicle_positions")
+    return feed.read_arrivals(spark, f"{work}/arrivals")
+
+
+def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = [read_table(spark, tables_dir, name) for name in ("vehicle_positions", "transit_stop_times", "transit_stops")]
+    return transit.stop_arrivals(*tables)
+
+
+def unserved_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that were due on a day but that no vehicle reported running."""
+    return transit.unserved_trips(read_table(spark, tables_dir, "transit_trips"), read_table(spark, tables_dir, "vehicle_positions"))
+
+
+def transit_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delays and punctuality of every route by hour of the timetable."""
+    stop_times, trips = read_table(spark, tables_dir, "transit_stop_times"), read_table(spark, tables_dir, "transit_trips")
+    return transit.transit_reliability(_arrivals(spark, tables_dir), stop_times, trips)
+
+
+def positions_at_due_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each running trip's vehicle was whenever it was due at a stop."""
+    tables = [read_table(spark, tables_dir, name) for name in ("vehicle_positions", "transit_stop_times", "transit_stops")]
+    return transit.positions_at_due_times(*tables)
+
+
+def bunched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of one route that reached a stop at most five minutes apart."""
+    return transit.bunched_trips(_arrivals(spark, tables_dir), read_table(spark, tables_dir, "transit_trips"))

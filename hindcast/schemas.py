@@ -121,6 +121,47 @@ CHECK_SPECS = T.StructType(
     ]
 )
 
+# Reports of the live vehicle feed, as fetched.
+VEHICLE_POSITIONS = T.StructType(
+    [
+        T.StructField("vehicle_id", T.LongType()),
+        T.StructField("trip_id", T.LongType()),
+        T.StructField("service_date", T.DateType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("observed_at", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
+
+# The static timetable the vehicles run to.
+TRANSIT_STOPS = T.StructType(
+    [
+        T.StructField("stop_id", T.LongType()),
+        T.StructField("stop_name", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+    ]
+)
+
+TRANSIT_TRIPS = T.StructType(
+    [
+        T.StructField("trip_id", T.LongType()),
+        T.StructField("route_id", T.LongType()),
+        T.StructField("route_name", T.StringType()),
+        T.StructField("weekdays", T.ArrayType(T.LongType())),
+    ]
+)
+
+TRANSIT_STOP_TIMES = T.StructType(
+    [
+        T.StructField("trip_id", T.LongType()),
+        T.StructField("stop_sequence", T.LongType()),
+        T.StructField("stop_id", T.LongType()),
+        T.StructField("arrival_time", T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "forecast_history": HISTORY,
     "payloads": PAYLOADS,
@@ -128,4 +169,8 @@ TABLE_SCHEMAS = {
     "locations": LOCATIONS,
     "state_regions": STATE_REGIONS,
     "check_specs": CHECK_SPECS,
+    "vehicle_positions": VEHICLE_POSITIONS,
+    "transit_stops": TRANSIT_STOPS,
+    "transit_trips": TRANSIT_TRIPS,
+    "transit_stop_times": TRANSIT_STOP_TIMES,
 }

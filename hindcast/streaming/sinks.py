@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hindcast.operators.topn import latest_per_key
+from hindcast.sources.tables import relation_exists
 
 BATCH_COLUMN = "_batch"
 
@@ -51,6 +52,33 @@ def read_current(
     return latest_per_key(read_versions(spark, target, schema), keys, BATCH_COLUMN).drop(BATCH_COLUMN)
 
 
+def write_least(rows: DataFrame, batch_id: int, target: str, schema: T.StructType, value: str, partition: str | None = None) -> None:
+    """Keep the least ``value`` of every combination of the other columns of a versioned table; nulls are equal.
+
+    Only combinations that are new, or now have a smaller value, are written,
+    and only the partitions that the batch touches are read.  A batch that runs
+    again is compared with the batches before it and writes the same rows.
+    """
+    spark = rows.sparkSession
+    keys = [c for c in schema.names if c != value]
+    least = rows.groupBy(*keys).agg(F.min(value).alias(value))
+    if relation_exists(spark, target):
+        stored = read_versions(spark, target, schema).where(F.col(BATCH_COLUMN) < batch_id)
+        if partition:
+            # A batch touches few partitions, such as days.
+            stored = stored.where(F.col(partition).isin([r[0] for r in rows.select(partition).distinct().collect()]))
+        stored = stored.select([F.col(c).alias(f"_{c}") for c in schema.names])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]
+        least = least.join(stored, [*same, F.col(f"_{value}") <= F.col(value)], "left_anti")
+    write_batch(least.select(schema.names), batch_id, target, [partition] if partition else [])
+
+
+def read_least(spark: SparkSession, target: str, schema: T.StructType, value: str) -> DataFrame:
+    """The table kept by ``write_least``: one row for each combination of the other columns."""
+    keys = [c for c in schema.names if c != value]
+    return read_versions(spark, target, schema).groupBy(*keys).agg(F.min(value).alias(value)).select(schema.names)
+
+
 def compact(
     spark: SparkSession,
     source: str,

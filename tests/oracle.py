@@ -9,7 +9,18 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("forecast_history", "payloads", "load_runs", "locations", "state_regions", "check_specs")
+TABLES = (
+    "forecast_history",
+    "payloads",
+    "load_runs",
+    "locations",
+    "state_regions",
+    "check_specs",
+    "vehicle_positions",
+    "transit_stops",
+    "transit_trips",
+    "transit_stop_times",
+)
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
