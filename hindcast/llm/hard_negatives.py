@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hindcast.llm.vectors import all_finite, matrix, one_row_per_id
+from hindcast.session import new_work_dir
 
 #: Rows and anchors of one block; a task holds one block of each.
 BLOCK_ROWS, BLOCK_ANCHORS = 1 << 15, 1 << 15
@@ -145,7 +146,11 @@ def mine_hard_negatives(
     without positives or negatives give no row, nor does an empty table.
     """
     usable = embeddings.where(F.col("label").isNotNull() & all_finite(F.col("embedding")) & (F.size("embedding") > 0))
-    rows = one_row_per_id(usable.select("vec_id", "label", "embedding"), "vec_id").withColumn("width", F.size("embedding"))
+    # Stored once: both searches read it, for their rows and for their anchors.
+    folder = new_work_dir(embeddings.sparkSession, "labelled-vectors")
+    single = one_row_per_id(usable.select("vec_id", "label", "embedding"), "vec_id")
+    single.withColumn("width", F.size("embedding")).write.parquet(folder)
+    rows = embeddings.sparkSession.read.parquet(folder)
     anchors = rows.where(is_anchor)
 
     def whole(table: pa.Table) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from hindcast.session import new_work_dir
 
 #: Sequences that one group of pieces fills; a group leaves about one sequence partly empty.
 GROUP_SEQUENCES = 8192
-#: Pieces of words whose tokens one process remembers.
-REMEMBERED = 500_000
+#: Words, and pieces of words, whose tokens one process remembers.
+REMEMBERED_WORDS, REMEMBERED_PIECES = 1_500_000, 500_000
 
 
 class WordTokens:
@@ -33,13 +34,16 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
         self.codes = np.zeros(0, dtype=np.uint64)
         self.first = np.zeros(0, dtype=np.int64)
         self.count = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _piece(self, piece: str) -> bytes:
-        if len(self.pieces) >= REMEMBERED:
+        if len(self.pieces) >= REMEMBERED_PIECES:
             self.pieces.clear()
         ids = self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
         return ids
@@ -80,6 +84,8 @@ class WordTokens:
     def texts(self, column: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """Ids of every text of the column, followed by ``end_id``."""
         for chunk in chunks(column):
+            if len(self.codes) > REMEMBERED_WORDS:
+                self._forget()
             codes, at, back = np.unique(chunk.codes, return_index=True, return_inverse=True)
             new = ~np.isin(codes, self.codes, assume_unique=True)
             if new.any():
@@ -93,6 +99,12 @@ class WordTokens:
                 yield np.append(ids[a:b], np.uint32(end_id))
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(vocabulary: str) -> WordTokens:
+    """One for the process, so that its tasks share what they learnt."""
+    return WordTokens(vocabulary)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """(doc_id, piece, start, length, ids): the tokens of every document, cut only if longer than ``capacity``.
 
@@ -114,7 +126,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(shared.value)
+        tokens = _word_tokens(shared.value)
         for batch in batches:
             row, piece, start, length, ids = [], [], [], [], []
             for k, found in enumerate(tokens.texts(batch.column(1), end_id)):

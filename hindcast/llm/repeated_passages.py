@@ -16,15 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hindcast.llm.words import U, Chunk, chunks, mix, runs
+from hindcast.session import new_work_dir
 
 #: Bytes of text whose suffixes one group gets on average.
 GROUP_BYTES = 12 << 20
 LONG_WORD = 6
-FRONT = "part int, ids binary, bounds binary, gaps binary, codes binary"
+FRONT = "part int, ids binary, texts binary, bounds binary, gaps binary, codes binary"
 
 
 def _prefixes(chunk: Chunk, begin: np.ndarray, window: int) -> np.ndarray:
@@ -46,103 +47,130 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(gaps, dtype=np.int64)
 
 
+def _later(codes: np.ndarray, *key: np.ndarray) -> np.ndarray:
+    """Which starts have the window of a start with a smaller key; a repeated row has equal keys and isn't later."""
+    order = np.lexsort((*key[::-1], codes))
+    opens = np.ones(len(codes), dtype=bool)
+    opens[1:] = codes[order[1:]] != codes[order[:-1]]
+    first = order[np.maximum.accumulate(np.where(opens, np.arange(len(codes)), 0))]
+    later = np.zeros(len(codes), dtype=bool)
+    for part in key:
+        later[order] |= part[order] != part[first]
+    return later
+
+
 def _deal(window: int, parts: int):
-    """Send every suffix to its group; starts already preceded within a chunk travel without their hash."""
+    """Send every suffix to its group; starts already preceded within a chunk travel without their hash.
+
+    A row names only the documents that its suffixes are in, so the bytes sent
+    stay in proportion to the text however many groups there are.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            all_ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for chunk in chunks(batch.column(1)):
+            all_ids, all_texts = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+            for chunk in chunks(batch.column(2)):
                 codes, inside = chunk.windows(window)
                 begin = np.flatnonzero(inside)
                 if not len(begin):
                     continue
                 codes = codes[begin]
-                ids = all_ids[chunk.first : chunk.first + len(chunk.bounds) - 1].astype(np.int64)
-                rank = np.argsort(np.argsort(ids, kind="stable"), kind="stable")
+                held = slice(chunk.first, chunk.first + len(chunk.bounds) - 1)
+                ids, texts, bounds = all_ids[held], all_texts[held], chunk.bounds[:-1].astype("<i4")
                 owner = np.searchsorted(chunk.bounds, begin, side="right") - 1
-                order = np.lexsort((begin, rank[owner], codes))
-                later = np.zeros(len(begin), dtype=bool)
-                later[order[1:]] = codes[order[1:]] == codes[order[:-1]]
+                later = _later(codes, ids[owner], texts[owner], begin - bounds[owner])
                 part = (_prefixes(chunk, begin, window) % U(parts)).astype(np.int64)
-                rows = []
+                groups = []
                 if later.any():
-                    rows.append((int(mix(ids[:1].astype(U))[0] % U(parts)), begin[later], b""))
+                    groups.append((int(mix(ids[:1].astype(U))[0] % U(parts)), np.flatnonzero(later), b""))
                 fresh = np.flatnonzero(~later)
                 fresh = fresh[np.argsort(part[fresh], kind="stable")]
                 cuts = np.flatnonzero(np.diff(part[fresh])) + 1
-                rows += [(int(part[k[0]]), begin[k], codes[k].tobytes()) for k in np.split(fresh, cuts) if len(k)]
-                base = (ids.tobytes(), chunk.bounds.astype("<i4").tobytes())
+                groups += [(int(part[k[0]]), k, codes[k].tobytes()) for k in np.split(fresh, cuts) if len(k)]
+                rows = []
+                for number, k, sent in groups:
+                    used = owner[k][np.diff(owner[k], prepend=-1) != 0]
+                    rows.append((number, *(x[used].tobytes() for x in (ids, texts, bounds)), _pack(begin[k]), sent))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([r[0] for r in rows], pa.int32()),
-                        pa.array([base[0]] * len(rows), pa.binary()),
-                        pa.array([base[1]] * len(rows), pa.binary()),
-                        pa.array([_pack(r[1]) for r in rows], pa.binary()),
-                        pa.array([r[2] for r in rows], pa.binary()),
-                    ],
-                    names=["part", "ids", "bounds", "gaps", "codes"],
+                    [pa.array(x, pa.int32() if k == 0 else pa.binary()) for k, x in enumerate(zip(*rows))],
+                    names=["part", "ids", "texts", "bounds", "gaps", "codes"],
                 )
 
     return deal
 
 
-def _stretches(doc: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """(doc_id, opening, closing): first and last start of every unbroken run of repeated starts."""
-    order = np.lexsort((at, doc))
-    doc, at = doc[order], at[order]
-    opens = np.concatenate([[True], (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1)])
+def _stretches(doc: np.ndarray, text: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """(doc_id, text_no, opening, closing): first and last start of every unbroken run of repeated starts."""
+    order = np.lexsort((at, text, doc))
+    doc, text, at = doc[order], text[order], at[order]
+    opens = np.concatenate([[True], (doc[1:] != doc[:-1]) | (text[1:] != text[:-1]) | (at[1:] > at[:-1] + 1)])
     closes = np.append(opens[1:], True)
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc[opens]), pa.array(at[opens].astype(np.int32)), pa.array(at[closes].astype(np.int32))],
-        names=["doc_id", "opening", "closing"],
+        [pa.array(doc[opens]), pa.array(text[opens]), pa.array(at[opens].astype(np.int32)), pa.array(at[closes].astype(np.int32))],
+        names=["doc_id", "text_no", "opening", "closing"],
     )
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in runs(batches, ["part"]):
         held = []
-        for ids, bounds, gaps, codes in zip(*(group.column(k).to_pylist() for k in ("ids", "bounds", "gaps", "codes"))):
-            ids, bounds, at = np.frombuffer(ids, np.int64), np.frombuffer(bounds, "<i4"), _unpack(gaps)
+        for ids, texts, bounds, gaps, codes in zip(*(group.column(k).to_pylist() for k in ("ids", "texts", "bounds", "gaps", "codes"))):
+            bounds, at = np.frombuffer(bounds, "<i4"), _unpack(gaps)
             owner = np.searchsorted(bounds, at, side="right") - 1
-            doc, at = ids[owner], (at - bounds[owner]).astype(np.int32)
+            doc, text = np.frombuffer(ids, np.int64)[owner], np.frombuffer(texts, np.int32)[owner]
+            at = (at - bounds[owner]).astype(np.int32)
             if codes:
-                held.append((np.frombuffer(codes, U), doc, at))
+                held.append((np.frombuffer(codes, U), doc, text, at))
             else:
-                yield _stretches(doc, at)
+                yield _stretches(doc, text, at)
         del group
         if not held:
             continue
-        codes, doc, at = (np.concatenate(x) for x in zip(*held))
+        codes, doc, text, at = (np.concatenate(x) for x in zip(*held))
         del held
         order = np.argsort(codes, kind="stable")
         same = codes[order[1:]] == codes[order[:-1]]
         inner = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-        codes, doc, at = codes[inner], doc[inner], at[inner]
-        order = np.lexsort((at, doc, codes))
-        later = order[1:][codes[order[1:]] == codes[order[:-1]]]
+        later = inner[_later(codes[inner], doc[inner], text[inner], at[inner])]
         if len(later):
-            yield _stretches(doc[later], at[later])
+            yield _stretches(doc[later], text[later], at[later])
 
 
-def repeated_starts(docs: DataFrame, window: int = 20) -> DataFrame:
-    """(doc_id, openings, closings): runs of word positions whose next ``window`` words also start earlier in the corpus.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_no, text) of every row; different texts under one id are numbered from 0, equal rows alike.
 
-    Earlier means in a document with a smaller doc_id, or further up in the
-    same one.  The lists hold the first and the last position of every run.
+    Only ids and hashes are compared across the table, and only repeated ids
+    reach the join, which is empty where ids are unique.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("_hash"), "text")
+    texts = rows.groupBy("doc_id").agg(F.min("_hash").alias("least"), F.max("_hash").alias("most"))
+    several = texts.where("least != most and doc_id is not null").select("doc_id")
+    order = Window.partitionBy("doc_id").orderBy("_hash")
+    numbers = rows.select("doc_id", "_hash").join(several, "doc_id", "left_semi").distinct().withColumn("text_no", F.row_number().over(order) - 1)
+    # Written as a table, so that the planner knows its size and doesn't move the texts to join a few numbers.
+    folder = new_work_dir(docs.sparkSession, "repeated-ids")
+    numbers.write.parquet(folder)
+    numbers = docs.sparkSession.read.parquet(folder)
+    return rows.join(numbers, ["doc_id", "_hash"], "left").select("doc_id", F.coalesce("text_no", F.lit(0)).alias("text_no"), "text")
+
+
+def repeated_starts(rows: DataFrame, window: int = 20) -> DataFrame:
+    """(doc_id, text_no, openings, closings): runs of word positions whose next ``window`` words also start earlier in the corpus.
+
+    ``rows`` holds doc_id, text_no and text.  Earlier means in a row with a
+    smaller doc_id or text_no, or further up in the same text.  The lists hold the first and the last position of every run.
     Runs end at markers, so their number follows the repeated text and not
     the number of groups.  Rows without a doc_id are left out.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-size // GROUP_BYTES))
     return (
-        docs.where("doc_id is not null")
-        .select(F.col("doc_id").cast("long"), "text")
+        rows.where("doc_id is not null")
         .mapInArrow(_deal(window, parts), FRONT)
         .repartition(parts, "part")
         .sortWithinPartitions("part")
-        .mapInArrow(_repeats, "doc_id long, opening int, closing int")
-        .groupBy("doc_id")
+        .mapInArrow(_repeats, "doc_id long, text_no int, opening int, closing int")
+        .groupBy("doc_id", "text_no")
         .agg(F.collect_list("opening").alias("openings"), F.collect_list("closing").alias("closings"))
     )
 
@@ -151,14 +179,15 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress texts before they are shuffled; a null text becomes an empty one."""
     codec = pa.Codec("zstd", 1)
     for batch in batches:
-        texts = [(x or "").encode() for x in batch.column(1).to_pylist()]
+        texts = [(x or "").encode() for x in batch.column(2).to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
+                batch.column(1),
                 pa.array([len(t) for t in texts], pa.int64()),
                 pa.array([codec.compress(t, asbytes=True) if t else b"" for t in texts], pa.binary()),
             ],
-            names=["doc_id", "size", "packed"],
+            names=["doc_id", "text_no", "size", "packed"],
         )
 
 
@@ -167,7 +196,7 @@ def _cut(window: int):
         codec = pa.Codec("zstd", 1)
         for batch in batches:
             out = []
-            for size, packed, openings, closings in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3, 4))):
+            for size, packed, openings, closings in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4, 5))):
                 words = codec.decompress(packed, size, asbytes=True).split() if size else []
                 edges = np.zeros(len(words) + 1, dtype=np.int64)
                 if openings:
@@ -202,11 +231,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     space; ``passages`` lists the removed stretches as [first word, end).
 
     Null and empty texts have no words; texts shorter than a window stay
-    whole; rows without a doc_id stay whole and remove nothing elsewhere.  If
-    rows repeat a doc_id, each loses what either repeats.
+    whole; rows without a doc_id stay whole and remove nothing elsewhere.
+    Different texts under one doc_id count as documents in the order of their
+    hashes.  Rows equal in id and text are one document given several times:
+    each gets the same result, so none removes the text of another.
     """
-    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packed, "doc_id long, size long, packed binary")
-    return packed.join(repeated_starts(docs, window), "doc_id", "left").mapInArrow(
+    rows = _numbered(docs)
+    packed = rows.mapInArrow(_packed, "doc_id long, text_no int, size long, packed binary")
+    return packed.join(repeated_starts(rows, window), ["doc_id", "text_no"], "left").mapInArrow(
         _cut(window),
         "doc_id long, n_words long, n_removed long, kept_text string, passages array<array<bigint>>",
     )

@@ -1,10 +1,12 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hindcast.llm import near_duplicates as nd
 from hindcast.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from hindcast.llm import repeated_passages
 from hindcast.llm.repeated_passages import remove_repeated_passages
 from tests.llm.texts import ODD, edited, prose, words
 
@@ -103,3 +105,25 @@ def test_removed_stretches_are_maximal(spark):
     got = {r.doc_id: r.passages for r in remove_repeated_passages(docs).collect()}
     assert got == {1: [], 2: [[2, 52]], None: []}
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_and_ids_keep_the_first_copy_of_a_passage(spark):
+    rng = random.Random(7)
+    shared, other = prose(rng, 50, 5000), prose(rng, 30, 5000)
+    rows = [(1, shared), (1, shared), (2, f"start {shared}"), (3, shared), (3, f"{other} {shared} the end"), (3, other), (4, None), (4, "")]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    removed = sorted((r.doc_id, r.n_words, r.n_removed) for r in found)
+    assert removed[:3] == [(1, 50, 0), (1, 50, 0), (2, 51, 50)] and removed[-2:] == [(4, 0, 0), (4, 0, 0)]
+    # The passage goes from both longer texts; of the other one, one copy stays.
+    assert sum(r[2] for r in removed[3:6]) == 50 + 50 + 30
+    assert " ".join(other.split()) in {r.kept_text for r in found} | {r.kept_text.removesuffix(" the end") for r in found}
+
+
+def test_bytes_sent_stay_level_as_groups_multiply():
+    rng = random.Random(8)
+    texts = [prose(rng, rng.randrange(50, 300), 5000) for _ in range(2000)]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(len(texts))), pa.array([0] * len(texts), pa.int32()), pa.array(texts)], names=["doc_id", "text_no", "text"]
+    )
+    sent = [sum(b.nbytes for b in repeated_passages._deal(20, parts)(iter([batch]))) for parts in (10, 1000, 100_000)]
+    assert sent[2] < 2 * sent[0]
