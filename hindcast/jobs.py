@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hindcast.plans import accuracy as acc
 from hindcast.plans import snapshots as snap
@@ -410,6 +411,16 @@ def stream_pull_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintained.read_pull_counts(spark, f"{work}/counts")
 
 
+def stream_overdue_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream saved responses and the loader's log to alert to responses not loaded within a day; return the alerts."""
+    from hindcast.streaming import overdue
+
+    work = new_work_dir(spark, "overdue-loads")
+    overdue.watch_loads(spark, tables_dir, f"{work}/verdicts", f"{work}/_checkpoint", payloads="payloads", load_runs="load_runs")
+    overdue.raise_alerts(spark, f"{work}/verdicts", f"{work}/alerts")
+    return overdue.read_overdue(spark, f"{work}/verdicts", f"{work}/alerts")
+
+
 def stream_defect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain defect counts per issue day from a stream of history rows; return the table."""
     from hindcast.streaming import maintained
@@ -440,6 +451,13 @@ def approx_locations_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_locations_per_day(_history(spark, tables_dir))
 
 
+def approx_locations_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one sketch of locations per issue day and merge seven at a time into weekly counts."""
+    target = f"{new_work_dir(spark, 'location-sketches')}/by_day"
+    approx.location_sketches(_history(spark, tables_dir)).write.parquet(target)
+    return approx.approx_locations_by_period(spark.read.parquet(target))
+
+
 def approx_median_max_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median maximum temperature per location."""
     return approx.approx_median_max_temp(_history(spark, tables_dir))
@@ -470,6 +488,17 @@ def location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.location_clusters(daily_conditions(spark, tables_dir))
 
 
+def accuracy_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish accuracy from the responses saved in time, add the late ones, and return how far the figures moved."""
+    from hindcast.plans import restatement
+
+    target = new_work_dir(spark, "accuracy-figures")
+    saved = _payloads(spark, tables_dir)
+    for batch, late in enumerate((False, True)):
+        restatement.restate_payloads(saved.where(restatement.saved_late() == late), batch, target)
+    return restatement.accuracy_restatement(spark, target)
+
+
 # -- views and the daily run ---------------------------------------------------
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -535,6 +564,15 @@ def stream_stop_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.read_arrivals(spark, f"{work}/arrivals")
 
 
+def stream_vehicle_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the live feed to notice vehicles that stop reporting for over ten minutes; return all silences."""
+    from hindcast.streaming import silences
+
+    work = new_work_dir(spark, "vehicle-presence")
+    silences.stream_vehicle_silences(spark, tables_dir, f"{work}/spans", f"{work}/_checkpoint", name="vehicle_positions")
+    return silences.read_silences(spark, f"{work}/spans")
+
+
 def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = [read_table(spark, tables_dir, name) for name in ("vehicle_positions", "transit_stop_times", "transit_stops")]
     return transit.stop_arrivals(*tables)
@@ -560,3 +598,9 @@ def positions_at_due_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bunched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips of one route that reached a stop at most five minutes apart."""
     return transit.bunched_trips(_arrivals(spark, tables_dir), read_table(spark, tables_dir, "transit_trips"))
+
+
+def arrival_predictions(spark: SparkSession, tables_dir: str, since: str = "2025-09-15") -> DataFrame:
+    """When runs from ``since`` on were expected at their remaining stops, ten minutes after they should have left."""
+    arrivals = _arrivals(spark, tables_dir).where(F.col("service_date") >= F.lit(since).cast("date"))
+    return transit.arrival_predictions(arrivals, read_table(spark, tables_dir, "transit_stop_times"))

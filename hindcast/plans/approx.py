@@ -11,6 +11,8 @@ from hindcast.functions import local_date
 PERCENTILE_ACCURACY = 10_000
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
+# log2 of the buckets of stored sketches.
+SKETCH_BITS = 12
 
 
 def approx_lead_error_quantiles(accuracy: DataFrame) -> DataFrame:
@@ -80,3 +82,31 @@ def sampled_accuracy_estimate(accuracy: DataFrame, fraction: float = 0.01, seed:
         F.count(F.lit(1)).alias("sampled"),
         F.avg("abs_max_temp_error").alias("est_mae_max"),
     )
+
+
+def location_sketches(history: DataFrame) -> DataFrame:
+    """(issue_date, locations): per local issue day, a HyperLogLog sketch of its locations, about 4 kB.
+
+    Store it once a day; sketches of any days can be merged later without
+    reading the history again.
+    """
+    return history.groupBy(local_date("ingested_at").alias("issue_date")).agg(
+        F.hll_sketch_agg("location_id", SKETCH_BITS).alias("locations")
+    )
+
+
+def approx_locations_by_period(sketches: DataFrame, days: int = 7) -> DataFrame:
+    """Distinct locations pulled in the ``days`` days up to and including each issue day, from stored sketches.
+
+    The estimates have a relative standard error of 1.3 %.
+    """
+    last_day = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    spread = sketches.select("issue_date", last_day.alias("_later"), "locations").withColumn(
+        "last_day", F.date_add("issue_date", F.col("_later").cast("int"))
+    )
+    merged = spread.groupBy("last_day").agg(
+        F.count(F.lit(1)).alias("days_pulled"),
+        F.hll_sketch_estimate(F.hll_union_agg("locations")).alias("approx_locations"),
+        F.max(F.col("_later") == 0).alias("_pulled"),
+    )
+    return merged.where("_pulled").drop("_pulled")

@@ -80,3 +80,14 @@ select route_id, route_name, cast(extract(hour from (due_at at time zone 'UTC')
        avg(case when delay between -60 and 300 then 1.0 else 0.0 end) as on_time_share
 from late group by all
 """
+
+VEHICLE_SILENCES_SQL = """
+with instants as (select distinct vehicle_id, observed_at from vehicle_positions where observed_at is not null),
+gaps as (select vehicle_id, observed_at as silent_since, lead(observed_at) over (partition by vehicle_id order by observed_at) as resumed_at from instants)
+select g.*, exists (
+    from vehicle_positions a join vehicle_positions b using (vehicle_id, trip_id, service_date)
+    where a.vehicle_id = g.vehicle_id and a.observed_at = g.silent_since and b.observed_at = g.resumed_at
+  ) as within_run
+from gaps g
+where coalesce(resumed_at, (select max(observed_at) from instants)) > silent_since + interval 10 minute
+"""

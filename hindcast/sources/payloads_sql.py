@@ -213,3 +213,10 @@ def _upsert_sql() -> str:
 
 
 UPSERT_LATEST_FORECAST_SQL = _upsert_sql()
+
+OVERDUE_LOADS_SQL = """
+select p.payload_id, p.source_path, p.saved_at, p.saved_at + interval 24 hour as due_at,
+       (select count(distinct run_id) from load_runs r where r.payload_id = p.payload_id and r.started_at <= p.saved_at + interval 24 hour) as attempts
+from payloads p
+where not exists (from load_runs r where r.payload_id = p.payload_id and r.status = 'succeeded' and r.finished_at <= p.saved_at + interval 24 hour)
+"""

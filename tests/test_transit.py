@@ -11,6 +11,7 @@ from hindcast.functions import clock_seconds, great_circle_m, service_instant
 from hindcast.operators.times import close_pairs, latest_before
 from hindcast.plans import transit
 from hindcast.schemas import TRANSIT_STOP_TIMES, TRANSIT_STOPS, TRANSIT_TRIPS, VEHICLE_POSITIONS
+from hindcast.streaming import silences as silence
 from hindcast.streaming import transit as feed
 from hindcast.streaming.sinks import read_versions
 
@@ -149,3 +150,53 @@ def test_reports_delivered_again_are_stored_once(spark):
     assert sorted(r.reason for r in feed.read_rejected(spark, f"{work}/bad").collect()) == [
         "impossible position", "impossible position", "no fix", "no position", "no time",
     ]
+
+
+def test_late_reports_shorten_split_and_end_silences(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{work}/in")
+    report = lambda vehicle, minute, trip=10: (vehicle, trip, DAY, None, None, utc(1 + minute // 60, minute % 60), utc(20))
+    run = lambda: silence.stream_vehicle_silences(spark, f"{work}/in", f"{work}/out", f"{work}/state", max_files=1)
+    known = lambda: sorted((r.vehicle_id, r.silent_since.minute, r.resumed_at and r.resumed_at.minute, r.within_run)
+                           for r in silence.read_silences(spark, f"{work}/out").collect())
+    # Ten minutes apart is no silence; vehicle 2 is silent since minute 5; vehicle 3 changes its trip meanwhile.
+    first = [report(1, m) for m in (0, 10, 50, 58)] + [report(2, 5)] + [report(3, 0), report(3, 55, trip=11)]
+    _add(spark.createDataFrame(first + first, VEHICLE_POSITIONS), f"{work}/in", "a")
+    run()
+    assert known() == [(1, 10, 50, True), (2, 5, None, False), (3, 0, 55, False)]
+    late = [report(1, 30), report(2, 15), report(2, 25), report(2, 50), report(3, 0, trip=11), (2, 10, DAY, None, None, None, utc(2))]
+    _add(spark.createDataFrame(late, VEHICLE_POSITIONS), f"{work}/in", "b")
+    run()
+    run()
+    after = [(1, 10, 30, True), (1, 30, 50, True), (2, 25, 50, True), (3, 0, 55, True)]
+    assert known() == after
+    silence.compact_spans(spark, f"{work}/out", f"{work}/compact")
+    assert silence.read_silences(spark, f"{work}/compact").count() == len(after)
+    assert silence.read_all(spark, f"{work}/compact", silence.SPANS).count() == 3 + 2 + 2
+
+
+def test_runs_stay_as_late_as_they_were(spark):
+    stop_times, stops, _ = tables(spark)
+    arrivals = transit.stop_arrivals(positions(spark, RUN_REPORTS), stop_times, stops)
+    early = {r.stop_id: r for r in transit.arrival_predictions(arrivals, stop_times, after_s=600).collect()}
+    # Made at 24:00 local time, when stop 2 had just been reached two minutes late; stop 3 is due at 24:06.
+    assert list(early) == [3] and early[3].made_at == plain_time(utc(16)) and early[3].predicted_at == plain_time(utc(16, 8))
+    # A minute earlier nothing but the first stop was reached, and stop 2 was a minute overdue.
+    before = {r.stop_id: r.predicted_at for r in transit.arrival_predictions(arrivals, stop_times, after_s=540).collect()}
+    assert before == {2: plain_time(utc(15, 59)), 3: plain_time(utc(16, 7))}
+
+
+def test_calls_without_a_time_lie_between_their_neighbours(spark):
+    times = [(1, 1, 1, None), (1, 2, 2, "9:00:00"), (1, 3, 3, None), (1, 4, 4, "9:10:00"), (1, 5, 5, "soon"), (2, 1, 1, None)]
+    found = transit.planned_calls(spark.createDataFrame(times + times, TRANSIT_STOP_TIMES)).collect()
+    assert sorted((r.stop_sequence, r.seconds - 9 * 3600) for r in found) == [(1, -300), (2, 0), (3, 300), (4, 600), (5, 900)]
+
+
+def test_predictions_beat_the_timetable(spark, sf001):
+    from hindcast import jobs
+    from hindcast.sources.tables import read_table
+
+    found = jobs.arrival_predictions(spark, sf001)
+    due = transit.delays(found.select("trip_id", "service_date", "stop_id", "arrived_at", "predicted_at"), read_table(spark, sf001, "transit_stop_times"))
+    off = due.agg(F.avg(F.abs("delay_s")).alias("plan"), F.avg(F.abs(F.unix_seconds("arrived_at") - F.unix_seconds("predicted_at"))).alias("ours")).first()
+    assert off.ours <= 0.7 * off.plan, off
