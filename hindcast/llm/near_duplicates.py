@@ -1,10 +1,12 @@
 """Near-duplicate documents by MinHash with tensored bands, confirmed on whole shingle sets.
 
 Plain banding needs a fresh group of minhashes for every table.  Here each
-document gets a few small groups, and every pair of groups forms one table: 14
-groups of 3 minhashes give 91 tables from 42 minhashes instead of 546.  Two
+document gets a few small groups, and every pair of groups forms one table: 24
+groups of 5 minhashes give 276 tables from 120 minhashes instead of 2,760.  Two
 documents meet when they agree in any two groups, which at a similarity of 0.8
-fails for fewer than one pair in a thousand, and far fewer above.
+fails for fewer than one pair in a thousand, and far fewer above.  At 0.4 two in
+a hundred meet and at 0.3 two in a thousand, so loosely similar documents don't
+chain into large clusters.
 """
 
 from __future__ import annotations
@@ -18,11 +20,13 @@ from pyspark.sql import functions as F
 
 from hindcast.llm.words import U, chunks, mix, runs
 from hindcast.operators.components import star_components
-from hindcast.session import ensure_checkpoint_dir
+from hindcast.session import ensure_checkpoint_dir, new_work_dir
 
-GROUPS, GROUP_HASHES = 14, 3
+GROUPS, GROUP_HASHES = 24, 5
 #: Shingles that one comparing task holds at most from each of two blocks.
 BLOCK_SHINGLES = 1_000_000
+#: Sets that one set is compared with at once.
+COMPARED = 256
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -116,29 +120,47 @@ def _meeting(classes: DataFrame) -> DataFrame:
 def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all sets connected by a similarity of ``percent`` or more.
 
-    Every pair that shares a shingle is compared exactly, through the lists of
-    sets that hold each shingle; pairs already joined through others are left
-    out, so there are fewer links than sets.
+    Two such sets share one of the rarest shingles of each: of a set of n, one
+    of the n - ceil(n * percent / 100) + 1 rarest.  Only pairs that do are
+    compared, exactly; pairs already joined through others are left out, so
+    there are fewer links than sets.
     """
     n, sizes = len(sets), np.array([len(s) for s in sets])
     codes, back = np.unique(np.concatenate(sets), return_inverse=True)
     often = np.bincount(back, minlength=len(codes))
-    holders = np.repeat(np.arange(n), sizes)[np.argsort(back, kind="stable")]
-    first = np.cumsum(often) - often
+    rarity = np.empty(len(codes), dtype=np.int64)
+    rarity[np.argsort(often, kind="stable")] = np.arange(len(codes))
     bounds = np.concatenate([[0], np.cumsum(sizes)])
+    owner = np.repeat(np.arange(n), sizes)
+    back = back[np.lexsort((rarity[back], owner))]
+    rare = np.arange(len(back)) - bounds[owner] <= sizes[owner] + -sizes[owner] * percent // 100
+    rare &= often[back] > 1
+    order = np.argsort(back[rare], kind="stable")
+    holders, held = owner[rare][order], back[rare][order]
     root = np.arange(n)
+    marked = np.zeros(len(codes), dtype=bool)
     found = []
     for x in range(n):
         mine = back[bounds[x] : bounds[x + 1]]
-        mine = mine[often[mine] > 1]
-        if not len(mine):
+        own = mine[rare[bounds[x] : bounds[x + 1]]]
+        if not len(own):
             continue
-        shared = np.bincount(np.concatenate([holders[first[k] : first[k] + often[k]] for k in mine]), minlength=n)
-        near = np.flatnonzero(100 * shared >= percent * (sizes[x] + sizes - shared))
-        for y in near[root[near] != root[x]]:
-            if root[y] != root[x]:
-                found.append((x, int(y)))
-                root[root == root[y]] = root[x]
+        lists = zip(np.searchsorted(held, own).tolist(), np.searchsorted(held, own, side="right").tolist())
+        others = np.unique(np.concatenate([holders[a:b] for a, b in lists]))
+        others = others[root[others] != root[x]]
+        marked[mine] = True
+        for k in range(0, len(others), COMPARED):
+            part = others[k : k + COMPARED]
+            part = part[root[part] != root[x]]
+            if not len(part):
+                continue
+            shingles = np.concatenate([back[bounds[y] : bounds[y + 1]] for y in part.tolist()])
+            shared = np.add.reduceat(marked[shingles].astype(np.int64), np.cumsum(sizes[part]) - sizes[part])
+            for y in part[100 * shared >= percent * (sizes[x] + sizes[part] - shared)].tolist():
+                if root[y] != root[x]:
+                    found.append((x, y))
+                    root[root == root[y]] = root[x]
+        marked[mine] = False
     return found
 
 
@@ -216,7 +238,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, all columns unchanged."""
+    """``docs`` with one document of each near-duplicate group, all columns unchanged.
+
+    Of rows that repeat a doc_id and its text one stays, and rows that repeat a
+    doc_id with other texts count as one document.  A row without a doc_id goes
+    if its text is that of a document with one, or of another row without.
+    """
     groups = near_duplicates(docs, width, percent)
-    gone = groups.where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    gone = groups.where("not kept and doc_id is not null").select(F.col("doc_id").alias("_gone")).distinct()
+    single = _one_row_per_text(docs)
+    return single.join(gone, single["doc_id"] == gone["_gone"], "left_anti")
+
+
+def _one_row_per_text(docs: DataFrame) -> DataFrame:
+    """``docs`` without rows that repeat both doc_id and text, or that lack an id and repeat the text of any other row.
+
+    Only ids are counted across the table; whole rows are compared only if their id repeats or is null.
+    """
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "repeated-ids")
+    again = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null").select(F.col("doc_id").alias("_id"))
+    # Written as a table, so that the planner knows how few there are and doesn't move all texts.
+    again.write.parquet(folder)
+    again = spark.read.parquet(folder)
+    same_id = docs["doc_id"].eqNullSafe(again["_id"])
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    several = docs.join(again, same_id, "left_semi").groupBy("doc_id", digest.alias("_text")).agg(F.any_value(F.struct(*docs.columns)).alias("_row"))
+    nameless = several.where("doc_id is null")
+    named = docs.where("doc_id is not null").select(digest.alias("_known")).join(nameless, F.col("_known") == F.col("_text"), "left_semi").distinct()
+    kept = several.join(named, several["doc_id"].isNull() & (several["_text"] == named["_known"]), "left_anti")
+    return docs.join(again, same_id, "left_anti").unionByName(kept.select("_row.*"))

@@ -1,6 +1,8 @@
 import random
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from hindcast.llm import near_duplicates as nd
 from hindcast.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from hindcast.llm import repeated_passages
 from hindcast.llm.repeated_passages import remove_repeated_passages
+from hindcast.operators.components import star_components
 from tests.llm.texts import ODD, edited, prose, words
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -67,6 +70,39 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates(docs.union(docs)).count() == 8
 
 
+def test_exact_repeats_are_gone_afterwards(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "other text"), (2, "and another"), (None, "a b c d e f"), (None, "lone"), (None, "lone"), (3, None), (3, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, "a b c d e f"), (2, "other text"), (2, "and another"), (None, "lone"), (3, None)]))
+
+
+def test_loosely_similar_documents_form_no_large_cluster(spark):
+    rng = random.Random(9)
+    # A made-up form letter: a third of every text is the same.
+    form = prose(rng, 60, 5000)
+    texts = [(i, f"{form} {prose(rng, 65, 5000)}") for i in range(400)]
+    sketches = spark.createDataFrame(texts, "doc_id long, text string").mapInArrow(
+        nd._sketches(5), "class_id long, n_shingles long, key_a long, key_b long, groups array<long>"
+    )
+    # Chains form once documents have more than one link each on average.
+    sizes = Counter(r.component for r in star_components(nd._meeting(sketches)).collect())
+    assert max(sizes.values(), default=0) < 40
+
+
+def test_links_equal_all_pairs():
+    rng = random.Random(10)
+    base = rng.sample(range(1000), 60)
+    sets = [np.array(sorted({*rng.sample(base, rng.randrange(40, 60)), *rng.sample(range(1000, 1100), rng.randrange(9))}), dtype=np.uint64) for _ in range(120)]
+    for percent in (60, 80, 95):
+        joined = nd.links_within(sets, percent)
+        root = list(range(len(sets)))
+        for a, b in joined:
+            assert 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))
+            root = [root[a] if r == root[b] else r for r in root]
+        near = [(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))]
+        assert all(root[a] == root[b] for a, b in near) and len(joined) < len(sets)
+
+
 def brute_removal(rows, window):
     first, out = set(), {}
     for i, text in sorted(rows):
