@@ -5,8 +5,8 @@ document gets a few small groups, and every pair of groups forms one table: 24
 groups of 5 minhashes give 276 tables from 120 minhashes instead of 2,760.  Two
 documents meet when they agree in any two groups, which at a similarity of 0.8
 fails for fewer than one pair in a thousand, and far fewer above.  At 0.4 two in
-a hundred meet and at 0.3 two in a thousand, so loosely similar documents don't
-chain into large clusters.
+a hundred meet and at 0.3 two in a thousand, so few documents are compared only
+because they share a form letter or a licence.
 """
 
 from __future__ import annotations

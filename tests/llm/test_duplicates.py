@@ -76,7 +76,7 @@ def test_exact_repeats_are_gone_afterwards(spark):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, "a b c d e f"), (2, "other text"), (2, "and another"), (None, "lone"), (3, None)]))
 
 
-def test_loosely_similar_documents_form_no_large_cluster(spark):
+def test_few_loosely_similar_documents_are_compared(spark):
     rng = random.Random(9)
     # A made-up form letter: a third of every text is the same.
     form = prose(rng, 60, 5000)
@@ -84,9 +84,8 @@ def test_loosely_similar_documents_form_no_large_cluster(spark):
     sketches = spark.createDataFrame(texts, "doc_id long, text string").mapInArrow(
         nd._sketches(5), "class_id long, n_shingles long, key_a long, key_b long, groups array<long>"
     )
-    # Chains form once documents have more than one link each on average.
     sizes = Counter(r.component for r in star_components(nd._meeting(sketches)).collect())
-    assert max(sizes.values(), default=0) < 40
+    assert sum(sizes.values()) < len(texts) / 4
 
 
 def test_links_equal_all_pairs():
