@@ -16,7 +16,8 @@ BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Share of a group's documents that the covariance is taken from, and the factor that
 #: makes the covariance of that inner share equal to the whole one for normal data.
 CORE_SHARE, CORE_FACTOR = 0.5, 2.11
-CORE_STEPS = 3
+#: Steps end when no group's core has become smaller by more than this, as the logarithm of its determinant.
+STABLE = 0.01
 #: Documents that the estimate of the whole language counts for in that of a source.
 LANGUAGE_WEIGHT = 10
 #: Statistics are held as whole multiples of this, so that sums don't depend on row order.
@@ -30,6 +31,8 @@ USUAL_SYMBOLS = 0.5
 REJECT_BEYOND = 27.0
 #: A source of a language, or the whole language, which has no source.
 GROUP = ["lang", "source", "whole"]
+#: A group's core as found from one of several starts.
+TRIAL = [*GROUP, "start"]
 
 
 def base_counts(docs: DataFrame) -> DataFrame:
@@ -84,17 +87,17 @@ def _statistics() -> dict[str, Column]:
 
 
 def _moments(rows: DataFrame) -> DataFrame:
-    """Number, means and lower triangle of the covariance for each group."""
+    """Number, means and lower triangle of the covariance for each trial."""
     names = list(USUAL_SPREAD)
     whole = lambda c: F.sum(c.cast("decimal(38,0)")).cast("double")
-    sums = rows.groupBy(*GROUP).agg(
+    sums = rows.groupBy(*TRIAL).agg(
         F.count(F.lit(1)).alias("n"),
         *[whole(F.col(a)).alias(f"s_{a}") for a in names],
         *[whole(F.col(a) * F.col(b)).alias(f"s_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1]],
     )
     means = {a: F.col(f"s_{a}") / F.col("n") for a in names}
     return sums.select(
-        *GROUP,
+        *TRIAL,
         "n",
         *[m.alias(f"m_{a}") for a, m in means.items()],
         *[(F.col(f"s_{a}_{b}") / F.col("n") - means[a] * means[b]).alias(f"c_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1]],
@@ -111,7 +114,10 @@ def _leaning(moments: DataFrame) -> DataFrame:
 
 
 def _factors(moments: DataFrame) -> DataFrame:
-    """Means and the lower triangle of the Cholesky factor of the covariance, with the usual spread added."""
+    """``moments`` with the lower triangle of the Cholesky factor of the covariance, the usual spread added.
+
+    ``log_det`` is the logarithm of that covariance's determinant.
+    """
     names, out = list(USUAL_SPREAD), moments
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
@@ -122,7 +128,7 @@ def _factors(moments: DataFrame) -> DataFrame:
                 cov = cov - F.col(f"l_{a}_{k}") * F.col(f"l_{b}_{k}")
             floor = (0.5 * USUAL_SPREAD[a] / UNIT) ** 2
             out = out.withColumn(f"l_{a}_{b}", F.sqrt(F.greatest(cov, F.lit(floor))) if a == b else cov / F.col(f"l_{b}_{b}"))
-    return out.select(*GROUP, *[c for c in out.columns if c[:2] in ("m_", "l_")])
+    return out.withColumn("log_det", sum((2 * F.ln(f"l_{a}_{a}") for a in names), F.lit(0.0)))
 
 
 def _stored(groups: DataFrame) -> DataFrame:
@@ -132,15 +138,15 @@ def _stored(groups: DataFrame) -> DataFrame:
     return groups.sparkSession.read.parquet(folder)
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    g = groups.withColumnsRenamed({k: f"_{k}" for k in GROUP})
-    on = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in GROUP]
-    return rows.join(g, on, "left").drop(*[f"_{k}" for k in GROUP])
+def _with_group(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    g = groups.withColumnsRenamed({k: f"_{k}" for k in keys})
+    on = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return rows.join(g, on, "left").drop(*[f"_{k}" for k in keys])
 
 
-def _distance(rows: DataFrame, moments: DataFrame) -> DataFrame:
+def _distance(rows: DataFrame, factors: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` with their squared Mahalanobis distance, by forward substitution."""
-    out = _with_group(rows, moments)
+    out = _with_group(rows, factors.select(*keys, *[c for c in factors.columns if c[:2] in ("m_", "l_")]), keys)
     for i, a in enumerate(USUAL_SPREAD):
         rest = F.col(a) - F.col(f"m_{a}")
         for b in list(USUAL_SPREAD)[:i]:
@@ -151,48 +157,82 @@ def _distance(rows: DataFrame, moments: DataFrame) -> DataFrame:
 
 
 def _core(rows: DataFrame) -> DataFrame:
-    """The ``CORE_SHARE`` of each group with the smallest distances, in steps of about one percent."""
+    """The ``CORE_SHARE`` of each trial with the smallest distances, in steps of about one percent."""
     step = F.floor(F.ln(F.col("distance") + 1e-3) * 100)
-    cut = rows.groupBy(*GROUP).agg(F.percentile(step, CORE_SHARE).alias("cut"))
-    return _with_group(rows, cut).where(step <= F.col("cut")).drop("cut", "distance")
+    cut = rows.groupBy(*TRIAL).agg(F.percentile(step, CORE_SHARE).alias("cut"))
+    return _with_group(rows, cut, TRIAL).where(step <= F.col("cut")).drop("cut", "distance")
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each of three starts, with the distance that its first core is chosen by.
+
+    The first measures from the middle of the shortest range that holds half
+    of a statistic's values, which fewer than half cannot move far; the second
+    from its median, in quartile ranges; the third takes documents at random.
+    """
+    points = F.array(*[F.lit(k / 20) for k in range(21)])
+    spans = rows.groupBy(*GROUP).agg(*[F.percentile(F.col(a), points).alias(f"q_{a}") for a in USUAL_SPREAD])
+    halves = lambda q: F.array(*[F.struct((q[k + 10] - q[k]).alias("width"), ((q[k + 10] + q[k]) / 2).alias("middle")) for k in range(11)])
+    quartiles = lambda q: F.struct((q[15] - q[5]).alias("width"), q[10].alias("middle"))
+    spans = spans.select(
+        *GROUP, *[F.array(F.array_min(halves(F.col(f"q_{a}"))), quartiles(F.col(f"q_{a}"))).alias(f"h_{a}") for a in USUAL_SPREAD]
+    )
+
+    def near(k: int) -> Column:
+        z = {a: (F.col(a) - F.col(f"h_{a}")[k]["middle"]) / F.greatest(F.col(f"h_{a}")[k]["width"] / 1.349, F.lit(s / UNIT)) for a, s in USUAL_SPREAD.items()}
+        return sum((x * x for x in z.values()), F.lit(0.0))
+
+    chance = F.pmod(F.xxhash64(*USUAL_SPREAD), F.lit(1000)) + F.lit(1.0)
+    trials = F.array(*[F.struct(F.lit(k).alias("start"), d.alias("distance")) for k, d in enumerate((near(0), near(1), chance))])
+    return _with_group(rows, _stored(spans), GROUP).select(*rows.columns, F.inline(trials))
+
+
+def smallest_cores(rows: DataFrame) -> DataFrame:
+    """Moments of the half of each group whose covariance has the smallest determinant found.
+
+    Each step takes mean and covariance of a core and makes the nearest
+    documents the new core, until no core gets smaller.  Of the cores that the
+    starts lead to, the smallest counts.
+    """
+    rows = _starts(rows)
+    found = None
+    while True:
+        trial = _factors(_moments(_core(rows)))
+        if found is None:
+            trial = _stored(trial.withColumn("least", F.col("log_det")).withColumn("gain", F.lit(float("inf"))))
+        else:
+            known = _with_group(trial, found.select(*TRIAL, F.col("least").alias("before")), TRIAL)
+            trial = _stored(known.withColumn("least", F.least("log_det", "before")).withColumn("gain", F.col("before") - F.col("log_det")).drop("before"))
+        found = trial
+        if not (found.agg(F.max("gain")).first()[0] or 0) > STABLE:
+            break
+        rows = _distance(rows.drop("distance"), found, TRIAL)
+    moments = [c for c in found.columns if c == "n" or c[:2] in ("m_", "c_")]
+    smallest = found.groupBy(*GROUP).agg(F.min_by(F.struct(*moments), F.struct("log_det", "start")).alias("core"))
+    return smallest.select(*GROUP, "core.*")
 
 
 def core_moments(counts: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates for each language and source, from documents that pass the fixed rules.
 
-    The core starts with the documents nearest the middle of the shortest range
-    that holds half of them, which fewer than half cannot move far.  Each step
-    takes mean and covariance of the core and makes the nearest documents the
-    new core.  Languages as a whole are estimated alongside, and sources with
-    few documents lean on them.  The usual spread is added, so that groups
-    without any symbols or repeats don't reject the first one.
+    Languages as a whole are estimated alongside, and sources with few
+    documents lean on them.  The usual spread is added, so that groups without
+    any symbols or repeats don't reject the first one.
     """
+    whole = F.struct(F.lit(None).cast("string").alias("source"), F.lit(True).alias("whole"))
     rows = counts.where(~fails_base()).select(
         "lang",
-        F.explode(F.array(F.struct("source", F.lit(False).alias("whole")), F.struct(F.lit(None).cast("string").alias("source"), F.lit(True).alias("whole")))).alias("g"),
+        F.inline(F.array(F.struct(F.col("source").cast("string").alias("source"), F.lit(False).alias("whole")), whole)),
         *[F.round(c / UNIT).cast("long").alias(a) for a, c in _statistics().items()],
-    ).select("lang", "g.source", "g.whole", *USUAL_SPREAD)
-    points = F.array(*[F.lit(k / 20) for k in range(21)])
-    spans = rows.groupBy(*GROUP).agg(*[F.percentile(F.col(a), points).alias(f"q_{a}") for a in USUAL_SPREAD])
-    halves = lambda q: F.array(*[F.struct((q[k + 10] - q[k]).alias("width"), ((q[k + 10] + q[k]) / 2).alias("middle")) for k in range(11)])
-    spans = _stored(spans.select(*GROUP, *[F.array_min(halves(F.col(f"q_{a}"))).alias(f"h_{a}") for a in USUAL_SPREAD]))
-    near = F.lit(0.0)
-    for a, spread in USUAL_SPREAD.items():
-        half = F.col(f"h_{a}")
-        z = (F.col(a) - half["middle"]) / F.greatest(half["width"] / 1.349, F.lit(spread / UNIT))
-        near = near + z * z
-    rows = _with_group(rows, spans).select(*rows.columns, near.alias("distance"))
-    for _ in range(CORE_STEPS):
-        moments = _stored(_factors(_leaning(_stored(_moments(_core(rows))))))
-        rows = _distance(rows.drop("distance"), moments)
-    return moments
+    )
+    return _stored(_factors(_leaning(_stored(smallest_cores(rows)))))
 
 
 def judge(counts: DataFrame, moments: DataFrame) -> DataFrame:
     """``counts`` with base_failed, distance and kept."""
     names = counts.columns
     stats = counts.withColumn("whole", F.lit(False)).withColumns({a: F.round(c / UNIT).cast("long") for a, c in _statistics().items()})
-    judged = _distance(stats, moments).withColumn("base_failed", fails_base())
+    judged = _distance(stats, moments, GROUP).withColumn("base_failed", fails_base())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= REJECT_BEYOND)
     return judged.withColumn("kept", kept).select(*names, "base_failed", "distance", "kept")
 
@@ -205,12 +245,20 @@ def quality_report(docs: DataFrame) -> DataFrame:
     groups of their own; null and empty texts fail the fixed rules; repeated
     rows are judged alike.
     """
+    return _judged(docs).drop("text_hash")
+
+
+def _judged(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
-    counts = base_counts(docs.select("doc_id", "lang", "source", "text")).drop("text").checkpoint()
+    counts = base_counts(docs.select("doc_id", "lang", "source", "text", F.xxhash64("text").alias("text_hash"))).drop("text").checkpoint()
     return judge(counts, core_moments(counts))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``quality_report`` keeps, all columns unchanged."""
-    good = quality_report(docs).where("kept").select(F.col("doc_id").alias("_good")).distinct()
-    return docs.join(good, docs["doc_id"].eqNullSafe(good["_good"]), "left_semi")
+    """The rows of ``docs`` that ``quality_report`` keeps, all columns unchanged.
+
+    Rows that repeat a doc_id are kept or left out by their own text.
+    """
+    row = {"doc_id": F.col("doc_id"), "lang": F.col("lang"), "source": F.col("source"), "text_hash": F.xxhash64("text")}
+    good = _judged(docs).where("kept").select(*[F.col(c).alias(f"_{c}") for c in row]).distinct()
+    return docs.join(good, [value.eqNullSafe(F.col(f"_{c}")) for c, value in row.items()], "left_semi")

@@ -1,9 +1,12 @@
 import random
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hindcast.llm import quality
 from hindcast.llm.decontamination import contaminated_windows, drop_contaminated
 from hindcast.llm.preferences import format_preferences
 from hindcast.llm.quality import keep_good, quality_report
@@ -50,6 +53,32 @@ def test_counts_and_verdicts(spark, graded):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, r in report.items() if r.kept}
     assert keep_good(docs.limit(0)).count() == 0
+    again = docs.where("doc_id < 3 or doc_id = 1001").withColumn("doc_id", F.when(F.col("doc_id") > 0, 1))
+    assert sorted((r.doc_id or 0, r.text) for r in keep_good(docs.union(again)).where("doc_id is null or doc_id = 1").collect()) == sorted(
+        [(0, graded[0][1]), (1, graded[1][1]), (1, graded[1][1]), (1, graded[2][1])]
+    )
+
+
+def test_cores_have_the_smallest_determinant(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for g in range(6):
+        # Eight documents around one point and six far from it.
+        near, far = rng.normal(0, [150, 600, 200, 250], (8, 4)), rng.normal(0, 300, (6, 4)) + 4000 * rng.choice([-1, 1], 4)
+        rows += [("en", str(g), False, *map(int, x)) for x in [*near, *far]]
+    names = list(quality.USUAL_SPREAD)
+    schema = f"lang string, source string, whole boolean, {', '.join(f'{n} long' for n in names)}"
+    usual = np.diag([(s / quality.UNIT) ** 2 for s in quality.USUAL_SPREAD.values()])
+    log_det = lambda covariance: np.linalg.slogdet(covariance * quality.CORE_FACTOR + usual)[1]
+    differences = []
+    for r in quality.smallest_cores(spark.createDataFrame(rows, schema)).collect():
+        x = np.array([row[3:] for row in rows if row[1] == r.source], dtype=float)
+        every = min(log_det(np.cov(x[list(half)].T, bias=True)) for half in combinations(range(14), r.n))
+        found = np.array([[r[f"c_{a}_{b}"] if f"c_{a}_{b}" in r else r[f"c_{b}_{a}"] for b in names] for a in names])
+        differences.append(log_det(found) - every)
+        assert r.n in (7, 8) and abs(r.m_symbols) < 1000
+    # Steps can end beside the smallest core, but never far from it.
+    assert len(differences) == 6 and min(differences) > -1e-6 and max(differences) < 0.7 and sorted(differences)[3] < 0.1, differences
 
 
 def test_junk_is_rejected_where_it_is_common(spark):
