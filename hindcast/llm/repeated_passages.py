@@ -1,13 +1,15 @@
-"""Removing passages that already occur earlier in the corpus, with prefix-partitioned suffix groups.
+"""Removing passages that already occur earlier in the corpus, with prefix-partitioned suffix trees.
 
 Every position where a whole window of words fits starts a suffix.  Suffixes
-are dealt out by a prefix of variable length, which runs through the next
-marker, a long word of which every fourth kind is one.  A group holds all
-prefixes that end in the same marker and next word, so it fits in memory and
-neighbouring suffixes mostly stay together.  The subtree of a group is held at the depth of one
-window: an inner node at that depth is a window with several starts, and all
-its starts but the earliest are repeats.  Repeats of neighbouring suffixes add
-up to the maximal repeated passages.
+are dealt out by a prefix of variable length: it runs to the window's rarest
+kind of word, and two words further where that would put too many suffixes
+into one group, as a count of all of them shows.  Neighbouring suffixes mostly
+share that word, so they travel together and their text is sent once.
+
+Each group then sorts the suffixes that may have a partner and reads from the
+common prefix lengths of neighbours which nodes of its tree lie a window deep
+or deeper.  All starts below such a node but the earliest are repeats, and
+repeats of neighbouring suffixes add up to the maximal repeated passages.
 """
 
 from __future__ import annotations
@@ -19,22 +21,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hindcast.llm.words import U, Chunk, chunks, mix, runs
+from hindcast.llm.words import U, Chunk, chunks, mix, runs, window_hashes
 from hindcast.session import new_work_dir
 
-#: Bytes of text whose suffixes one group gets on average.
-GROUP_BYTES = 12 << 20
-LONG_WORD = 6
-FRONT = "part int, ids binary, texts binary, bounds binary, gaps binary, codes binary"
+#: Suffixes that one group gets on average, and the share of them from which a prefix is lengthened.
+GROUP_STARTS, LONG_SHARE = 2_000_000, 0.25
+#: Kinds of first words that are counted, however many words there are.
+COUNTED = 4096
+#: Suffixes that are sorted at once, unless more are equal.
+SORTED = 200_000
+SHORT_WORD = 5
+FRONT = "part int, ids binary, texts binary, bounds binary, gaps binary, words binary"
+
+
+def _leading(chunk: Chunk, begin: np.ndarray, window: int) -> np.ndarray:
+    """The place of each window's leading word: the one with the least hash, long words first, the leftmost of equal ones."""
+    value = chunk.codes >> U(1) | ((chunk.end - chunk.start <= SHORT_WORD).astype(U) << U(63))
+    place, width = np.arange(len(value)), 1
+    while width < window:
+        step = min(width, window - width)
+        # The least of two overlapping stretches.
+        n = len(place) - step
+        right = value[place[step:]] < value[place[:n]]
+        place = np.where(right, place[step:], place[:n])
+        width += step
+    return place[begin]
+
+
+def _counts(window: int):
+    """Number of suffixes for each kind of leading word, one row per kind and task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTED, dtype=np.int64)
+        for batch in batches:
+            for chunk in chunks(batch.column(0)):
+                begin = np.flatnonzero(chunk.windows(window)[1])
+                if len(begin):
+                    kind = chunk.codes[_leading(chunk, begin, window)] % U(COUNTED)
+                    total += np.bincount(kind.astype(np.int64), minlength=COUNTED)
+        kinds = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(total[kinds])], names=["kind", "starts"])
+
+    return count
+
+
+def _prefixes(chunk: Chunk, begin: np.ndarray, window: int, crowded: np.ndarray) -> np.ndarray:
+    """Hash of the end of each suffix's prefix: its leading word, and up to two words after it if that word's kind is crowded."""
+    lead = _leading(chunk, begin, window)
+    longer = crowded[(chunk.codes[lead] % U(COUNTED)).astype(np.int64)]
+    return chunk.spans(lead, np.where(longer, np.minimum(lead + 3, begin + window), lead + 1))
 
 
-def _prefixes(chunk: Chunk, begin: np.ndarray, window: int) -> np.ndarray:
-    """Hash of the end of each suffix's prefix: its first marker and the word after, or the whole window without one."""
-    words = np.arange(len(chunk.codes))
-    marks = (chunk.end - chunk.start >= LONG_WORD) & (chunk.codes % U(4) == 0)
-    marker = np.minimum.accumulate(np.where(marks, words, len(words))[::-1])[::-1][begin]
-    inside = marker + 2 <= begin + window
-    return chunk.spans(np.where(inside, marker, begin), np.where(inside, marker + 2, begin + window))
+def _segments(begin: np.ndarray, owner: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last start of every stretch of starts in one text whose windows touch."""
+    cuts = np.flatnonzero((np.diff(begin) > window) | (np.diff(owner) != 0))
+    return np.concatenate([begin[:1], begin[cuts + 1]]), np.concatenate([begin[cuts], begin[-1:]])
 
 
 def _pack(places: np.ndarray) -> bytes:
@@ -59,8 +100,8 @@ def _later(codes: np.ndarray, *key: np.ndarray) -> np.ndarray:
     return later
 
 
-def _deal(window: int, parts: int):
-    """Send every suffix to its group; starts already preceded within a chunk travel without their hash.
+def _deal(window: int, parts: int, crowded: np.ndarray):
+    """Send every suffix to its group; starts already preceded within a chunk travel without their words.
 
     A row names only the documents that its suffixes are in, so the bytes sent
     stay in proportion to the text however many groups there are.
@@ -79,21 +120,26 @@ def _deal(window: int, parts: int):
                 ids, texts, bounds = all_ids[held], all_texts[held], chunk.bounds[:-1].astype("<i4")
                 owner = np.searchsorted(chunk.bounds, begin, side="right") - 1
                 later = _later(codes, ids[owner], texts[owner], begin - bounds[owner])
-                part = (_prefixes(chunk, begin, window) % U(parts)).astype(np.int64)
+                part = (_prefixes(chunk, begin, window, crowded) % U(parts)).astype(np.int64)
                 groups = []
                 if later.any():
                     groups.append((int(mix(ids[:1].astype(U))[0] % U(parts)), np.flatnonzero(later), b""))
                 fresh = np.flatnonzero(~later)
                 fresh = fresh[np.argsort(part[fresh], kind="stable")]
                 cuts = np.flatnonzero(np.diff(part[fresh])) + 1
-                groups += [(int(part[k[0]]), k, codes[k].tobytes()) for k in np.split(fresh, cuts) if len(k)]
+                data = chunk.data.tobytes()
+                for k in np.split(fresh, cuts):
+                    if len(k):
+                        first, last = _segments(begin[k], owner[k], window)
+                        stretches = zip(chunk.start[first].tolist(), chunk.end[last + window - 1].tolist())
+                        groups.append((int(part[k[0]]), k, b" ".join([data[a:b] for a, b in stretches])))
                 rows = []
                 for number, k, sent in groups:
                     used = owner[k][np.diff(owner[k], prepend=-1) != 0]
                     rows.append((number, *(x[used].tobytes() for x in (ids, texts, bounds)), _pack(begin[k]), sent))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, pa.int32() if k == 0 else pa.binary()) for k, x in enumerate(zip(*rows))],
-                    names=["part", "ids", "texts", "bounds", "gaps", "codes"],
+                    names=["part", "ids", "texts", "bounds", "gaps", "words"],
                 )
 
     return deal
@@ -111,29 +157,60 @@ def _stretches(doc: np.ndarray, text: np.ndarray, at: np.ndarray) -> pa.RecordBa
     )
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in runs(batches, ["part"]):
-        held = []
-        for ids, texts, bounds, gaps, codes in zip(*(group.column(k).to_pylist() for k in ("ids", "texts", "bounds", "gaps", "codes"))):
-            bounds, at = np.frombuffer(bounds, "<i4"), _unpack(gaps)
-            owner = np.searchsorted(bounds, at, side="right") - 1
-            doc, text = np.frombuffer(ids, np.int64)[owner], np.frombuffer(texts, np.int32)[owner]
-            at = (at - bounds[owner]).astype(np.int32)
-            if codes:
-                held.append((np.frombuffer(codes, U), doc, text, at))
-            else:
-                yield _stretches(doc, text, at)
-        del group
-        if not held:
-            continue
-        codes, doc, text, at = (np.concatenate(x) for x in zip(*held))
-        del held
-        order = np.argsort(codes, kind="stable")
-        same = codes[order[1:]] == codes[order[:-1]]
-        inner = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-        later = inner[_later(codes[inner], doc[inner], text[inner], at[inner])]
-        if len(later):
-            yield _stretches(doc[later], text[later], at[later])
+def _nodes(words: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
+    """The node a window deep that each suffix lies below, as a number; suffixes start at ``at`` in ``words``."""
+    suffixes = words[at[:, None] + np.arange(window)]
+    order = np.lexsort(suffixes.T[::-1])
+    ordered = suffixes[order]
+    # The common prefix of neighbours in words, up to one window.
+    common = np.logical_and.accumulate(ordered[1:] == ordered[:-1], axis=1).sum(axis=1)
+    node = np.zeros(len(at), dtype=np.int64)
+    node[order[1:]] = np.cumsum(common < window)
+    return node
+
+
+def _repeats(window: int):
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, ["part"]):
+            held, texts_sent, sent = [], [], 0
+            for ids, texts, bounds, gaps, words in zip(*(group.column(k).to_pylist() for k in ("ids", "texts", "bounds", "gaps", "words"))):
+                bounds, begin = np.frombuffer(bounds, "<i4"), _unpack(gaps)
+                owner = np.searchsorted(bounds, begin, side="right") - 1
+                doc, text = np.frombuffer(ids, np.int64)[owner], np.frombuffer(texts, np.int32)[owner]
+                at = (begin - bounds[owner]).astype(np.int32)
+                if words:
+                    first, last = _segments(begin, owner, window)
+                    length = last + window - first
+                    segment = np.searchsorted(first, begin, side="right") - 1
+                    held.append((sent + begin - first[segment] + (np.cumsum(length) - length)[segment], doc, text, at))
+                    texts_sent.append(words)
+                    sent += int(length.sum())
+                else:
+                    yield _stretches(doc, text, at)
+            del group
+            if not held:
+                continue
+            pieces = list(chunks(pa.array(texts_sent, pa.binary()).cast(pa.string())))
+            del texts_sent
+            words = np.concatenate([piece.codes for piece in pieces])
+            del pieces
+            place, doc, text, at = (np.concatenate(x) for x in zip(*held))
+            del held
+            # Leaves go first: a suffix whose window has a hash of its own has no partner.
+            codes = window_hashes(words, window)[place]
+            order = np.argsort(codes, kind="stable")
+            same = codes[order[1:]] == codes[order[:-1]]
+            inner = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+            if not len(inner):
+                continue
+            opens = np.flatnonzero(np.diff(codes[inner], prepend=codes[inner[:1]] + U(1)) != 0)
+            blocks = opens[np.flatnonzero(np.diff(opens // SORTED, prepend=-1))]
+            for some in np.split(inner, blocks[1:]):
+                later = some[_later(_nodes(words, place[some], window), doc[some], text[some], at[some])]
+                if len(later):
+                    yield _stretches(doc[later], text[later], at[later])
+
+    return repeats
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -159,17 +236,20 @@ def repeated_starts(rows: DataFrame, window: int = 20) -> DataFrame:
 
     ``rows`` holds doc_id, text_no and text.  Earlier means in a row with a
     smaller doc_id or text_no, or further up in the same text.  The lists hold the first and the last position of every run.
-    Runs end at markers, so their number follows the repeated text and not
+    Runs end where groups change, so their number follows the repeated text and not
     the number of groups.  Rows without a doc_id are left out.
     """
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-size // GROUP_BYTES))
+    kinds = rows.where("doc_id is not null").select("text").mapInArrow(_counts(window), "kind long, starts long")
+    # At most one row for each counted kind reaches the driver.
+    starts = {r.kind: r.starts for r in kinds.groupBy("kind").agg(F.sum("starts").alias("starts")).collect()}
+    parts = max(1, -(-sum(starts.values()) // GROUP_STARTS))
+    crowded = np.array([starts.get(k, 0) > LONG_SHARE * GROUP_STARTS for k in range(COUNTED)])
     return (
         rows.where("doc_id is not null")
-        .mapInArrow(_deal(window, parts), FRONT)
+        .mapInArrow(_deal(window, parts, crowded), FRONT)
         .repartition(parts, "part")
         .sortWithinPartitions("part")
-        .mapInArrow(_repeats, "doc_id long, text_no int, opening int, closing int")
+        .mapInArrow(_repeats(window), "doc_id long, text_no int, opening int, closing int")
         .groupBy("doc_id", "text_no")
         .agg(F.collect_list("opening").alias("openings"), F.collect_list("closing").alias("closings"))
     )

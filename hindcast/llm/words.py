@@ -46,6 +46,12 @@ def _span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: i
     return mix((total[end] - total[start]) * _power_table(inverse, len(values) + 1)[start] + (end - start).astype(U))
 
 
+def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` word codes."""
+    begin = np.arange(max(0, len(codes) - width + 1))
+    return _span_hashes(codes, begin, begin + width, _WORD_BASE)
+
+
 @dataclass
 class Chunk:
     """Words of texts ``first`` to ``first + len(bounds) - 1`` of a column.

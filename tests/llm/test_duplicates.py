@@ -133,6 +133,22 @@ def test_repeated_passages_equal_a_scan_of_all_windows(spark):
         assert got == brute_removal(rows, window)
 
 
+def test_crowded_prefixes_are_lengthened(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "GROUP_STARTS", 500)
+    monkeypatch.setattr(repeated_passages, "SORTED", 7)
+    rng = random.Random(15)
+    often = prose(rng, 30)
+    rows = [(i, f"{prose(rng, 40, 50)} {often if i % 3 else ''} {prose(rng, 25, 5000)}") for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(docs).collect()} == brute_removal(rows, 20)
+
+
+def test_windows_with_equal_hashes_are_told_apart():
+    words = np.array([1, 2, 3, 4, 1, 2, 3, 5, 1, 2, 3, 4], dtype=np.uint64)
+    node = repeated_passages._nodes(words, np.array([0, 4, 8]), 4)
+    assert node[0] == node[2] != node[1]
+
+
 def test_removed_stretches_are_maximal(spark):
     rng = random.Random(6)
     shared = prose(rng, 50, 5000)
@@ -160,5 +176,5 @@ def test_bytes_sent_stay_level_as_groups_multiply():
     batch = pa.RecordBatch.from_arrays(
         [pa.array(range(len(texts))), pa.array([0] * len(texts), pa.int32()), pa.array(texts)], names=["doc_id", "text_no", "text"]
     )
-    sent = [sum(b.nbytes for b in repeated_passages._deal(20, parts)(iter([batch]))) for parts in (10, 1000, 100_000)]
+    sent = [sum(b.nbytes for b in repeated_passages._deal(20, parts, np.full(repeated_passages.COUNTED, parts > 10))(iter([batch]))) for parts in (10, 1000, 100_000)]
     assert sent[2] < 2 * sent[0]
