@@ -25,11 +25,11 @@ from hindcast.llm.words import U, Chunk, chunks, mix, runs, window_hashes
 from hindcast.session import new_work_dir
 
 #: Suffixes that one group gets on average, and the share of them from which a prefix is lengthened.
-GROUP_STARTS, LONG_SHARE = 2_000_000, 0.25
+GROUP_STARTS, LONG_SHARE = 500_000, 0.25
 #: Kinds of first words that are counted, however many words there are.
 COUNTED = 4096
 #: Suffixes that are sorted at once, unless more are equal.
-SORTED = 200_000
+SORTED = 100_000
 SHORT_WORD = 5
 FRONT = "part int, ids binary, texts binary, bounds binary, gaps binary, words binary"
 
@@ -127,12 +127,13 @@ def _deal(window: int, parts: int, crowded: np.ndarray):
                 fresh = np.flatnonzero(~later)
                 fresh = fresh[np.argsort(part[fresh], kind="stable")]
                 cuts = np.flatnonzero(np.diff(part[fresh])) + 1
-                data = chunk.data.tobytes()
+                data, codec = chunk.data.tobytes(), pa.Codec("zstd", 1)
                 for k in np.split(fresh, cuts):
                     if len(k):
                         first, last = _segments(begin[k], owner[k], window)
                         stretches = zip(chunk.start[first].tolist(), chunk.end[last + window - 1].tolist())
-                        groups.append((int(part[k[0]]), k, b" ".join([data[a:b] for a, b in stretches])))
+                        text = b" ".join([data[a:b] for a, b in stretches])
+                        groups.append((int(part[k[0]]), k, len(text).to_bytes(8, "little") + codec.compress(text, asbytes=True)))
                 rows = []
                 for number, k, sent in groups:
                     used = owner[k][np.diff(owner[k], prepend=-1) != 0]
@@ -172,7 +173,7 @@ def _nodes(words: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
 def _repeats(window: int):
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, ["part"]):
-            held, texts_sent, sent = [], [], 0
+            held, codes, sent, codec = [], [], 0, pa.Codec("zstd", 1)
             for ids, texts, bounds, gaps, words in zip(*(group.column(k).to_pylist() for k in ("ids", "texts", "bounds", "gaps", "words"))):
                 bounds, begin = np.frombuffer(bounds, "<i4"), _unpack(gaps)
                 owner = np.searchsorted(bounds, begin, side="right") - 1
@@ -183,17 +184,15 @@ def _repeats(window: int):
                     length = last + window - first
                     segment = np.searchsorted(first, begin, side="right") - 1
                     held.append((sent + begin - first[segment] + (np.cumsum(length) - length)[segment], doc, text, at))
-                    texts_sent.append(words)
+                    plain = codec.decompress(words[8:], int.from_bytes(words[:8], "little"), asbytes=True)
+                    codes += [piece.codes for piece in chunks(pa.array([plain], pa.binary()).cast(pa.string()))]
                     sent += int(length.sum())
                 else:
                     yield _stretches(doc, text, at)
             del group
             if not held:
                 continue
-            pieces = list(chunks(pa.array(texts_sent, pa.binary()).cast(pa.string())))
-            del texts_sent
-            words = np.concatenate([piece.codes for piece in pieces])
-            del pieces
+            words = np.concatenate(codes)
             place, doc, text, at = (np.concatenate(x) for x in zip(*held))
             del held
             # Leaves go first: a suffix whose window has a hash of its own has no partner.
