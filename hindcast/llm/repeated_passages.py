@@ -79,13 +79,28 @@ def _segments(begin: np.ndarray, owner: np.ndarray, window: int) -> tuple[np.nda
 
 
 def _pack(places: np.ndarray) -> bytes:
-    """Ascending places as gaps, byte by byte, so that the shuffle compresses the zeros."""
-    return np.diff(places, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Ascending places as runs of neighbours: the gap before each run and its length."""
+    opens = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+    length = np.diff(opens, append=len(places))
+    return np.stack([np.diff(places[opens], prepend=0), length], axis=1).astype("<u4").tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    gaps = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0]
-    return np.cumsum(gaps, dtype=np.int64)
+    gaps, length = np.frombuffer(packed, "<u4").reshape(-1, 2).T.astype(np.int64)
+    return np.repeat(np.cumsum(gaps) - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
+CODEC = "zstd"
+
+
+def _shrink(words: bytes) -> bytes:
+    """Words compressed, after a space that no text of words begins with, unless they are shorter as they are."""
+    packed = b" " + len(words).to_bytes(4, "little") + pa.Codec(CODEC, 1).compress(words, asbytes=True)
+    return min(packed, words, key=len)
+
+
+def _whole(sent: bytes) -> bytes:
+    return pa.Codec(CODEC).decompress(sent[5:], int.from_bytes(sent[1:5], "little"), asbytes=True) if sent[:1] == b" " else sent
 
 
 def _later(codes: np.ndarray, *key: np.ndarray) -> np.ndarray:
@@ -127,13 +142,12 @@ def _deal(window: int, parts: int, crowded: np.ndarray):
                 fresh = np.flatnonzero(~later)
                 fresh = fresh[np.argsort(part[fresh], kind="stable")]
                 cuts = np.flatnonzero(np.diff(part[fresh])) + 1
-                data, codec = chunk.data.tobytes(), pa.Codec("zstd", 1)
+                data = chunk.data.tobytes()
                 for k in np.split(fresh, cuts):
                     if len(k):
                         first, last = _segments(begin[k], owner[k], window)
                         stretches = zip(chunk.start[first].tolist(), chunk.end[last + window - 1].tolist())
-                        text = b" ".join([data[a:b] for a, b in stretches])
-                        groups.append((int(part[k[0]]), k, len(text).to_bytes(8, "little") + codec.compress(text, asbytes=True)))
+                        groups.append((int(part[k[0]]), k, _shrink(b" ".join([data[a:b] for a, b in stretches]))))
                 rows = []
                 for number, k, sent in groups:
                     used = owner[k][np.diff(owner[k], prepend=-1) != 0]
@@ -173,7 +187,7 @@ def _nodes(words: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
 def _repeats(window: int):
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, ["part"]):
-            held, codes, sent, codec = [], [], 0, pa.Codec("zstd", 1)
+            held, codes, sent = [], [], 0
             for ids, texts, bounds, gaps, words in zip(*(group.column(k).to_pylist() for k in ("ids", "texts", "bounds", "gaps", "words"))):
                 bounds, begin = np.frombuffer(bounds, "<i4"), _unpack(gaps)
                 owner = np.searchsorted(bounds, begin, side="right") - 1
@@ -184,8 +198,7 @@ def _repeats(window: int):
                     length = last + window - first
                     segment = np.searchsorted(first, begin, side="right") - 1
                     held.append((sent + begin - first[segment] + (np.cumsum(length) - length)[segment], doc, text, at))
-                    plain = codec.decompress(words[8:], int.from_bytes(words[:8], "little"), asbytes=True)
-                    codes += [piece.codes for piece in chunks(pa.array([plain], pa.binary()).cast(pa.string()))]
+                    codes += [piece.codes for piece in chunks(pa.array([_whole(words)], pa.binary()).cast(pa.string()))]
                     sent += int(length.sum())
                 else:
                     yield _stretches(doc, text, at)
