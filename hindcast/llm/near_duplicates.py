@@ -237,21 +237,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
+#: Keys from here on stand for rows whose doc_id is null or repeated; the others are documents' own ids.
+OWN_KEYS = 1 << 62
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns unchanged.
 
-    Of rows that repeat a doc_id and its text one stays, and rows that repeat a
-    doc_id with other texts count as one document.  A row without a doc_id goes
-    if its text is that of a document with one, or of another row without.
+    The document with the smallest doc_id stays.  Of rows that repeat a doc_id
+    and its text one stays.  Different texts under one doc_id, and texts
+    without one, are documents of their own, which go before others do.
     """
-    groups = near_duplicates(docs, width, percent)
-    gone = groups.where("not kept and doc_id is not null").select(F.col("doc_id").alias("_gone")).distinct()
-    single = _one_row_per_text(docs)
-    return single.join(gone, single["doc_id"] == gone["_gone"], "left_anti")
+    rows = _keyed(docs)
+    groups = near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text"), width, percent)
+    gone = groups.where("not kept").select(F.col("doc_id").alias("_gone"))
+    return rows.join(gone, rows["_key"] == gone["_gone"], "left_anti").select(docs.columns)
 
 
-def _one_row_per_text(docs: DataFrame) -> DataFrame:
-    """``docs`` without rows that repeat both doc_id and text, or that lack an id and repeat the text of any other row.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` without exact repeats, and with a ``_key`` for every row.
 
     Only ids are counted across the table; whole rows are compared only if their id repeats or is null.
     """
@@ -261,9 +265,7 @@ def _one_row_per_text(docs: DataFrame) -> DataFrame:
     again.write.parquet(folder)
     again = spark.read.parquet(folder)
     same_id = docs["doc_id"].eqNullSafe(again["_id"])
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    several = docs.join(again, same_id, "left_semi").groupBy("doc_id", digest.alias("_text")).agg(F.any_value(F.struct(*docs.columns)).alias("_row"))
-    nameless = several.where("doc_id is null")
-    named = docs.where("doc_id is not null").select(digest.alias("_known")).join(nameless, F.col("_known") == F.col("_text"), "left_semi").distinct()
-    kept = several.join(named, several["doc_id"].isNull() & (several["_text"] == named["_known"]), "left_anti")
-    return docs.join(again, same_id, "left_anti").unionByName(kept.select("_row.*"))
+    own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(OWN_KEYS - 1)) + OWN_KEYS
+    several = docs.join(again, same_id, "left_semi").withColumn("_key", own)
+    once = several.groupBy("_key").agg(F.min_by(F.struct(*several.columns), F.xxhash64(*docs.columns)).alias("_row")).select("_row.*")
+    return docs.join(again, same_id, "left_anti").withColumn("_key", F.col("doc_id").cast("long")).unionByName(once)

@@ -15,7 +15,7 @@ def test_every_stage_decides(spark):
     rows = [(i, t, "en", "ab"[i % 2]) for i, t in enumerate(texts)]
     rows += [(100 + i, edited(rng, texts[i], 1), "en", "a") for i in range(10)]  # near copies
     rows += [(200 + i, f"{prose(rng, 60, 5000)} {item} {prose(rng, 30, 5000)}", "en", "b") for i in range(5)]  # leaks
-    rows += [(300 + i, t, None, None) for i, t in enumerate(ODD)] + [rows[0], rows[0], (1, texts[0], "en", "a"), (None, texts[2], "en", "a")]
+    rows += [(300 + i, t, None, None) for i, t in enumerate(ODD)] + [rows[0], rows[0], (31, texts[0], "en", "a"), (None, texts[2], "en", "a")]
     folder = new_work_dir(spark, "pipeline-test")
     spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, lang string, source string, shard_note string").write.parquet(
         f"{folder}/documents.parquet"
