@@ -4,7 +4,9 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from hindcast.llm import curriculum
 from hindcast.llm.curriculum import SCHEDULES, mix_plan, mix_sources, source_targets, training_time
+from hindcast.llm.jobs import training_mix
 from hindcast.llm.shard_tree import Shard, even_tree, place, shard_manifest, with_new_shard
 from tests.llm.texts import ODD, words
 
@@ -95,6 +97,20 @@ def test_mix_meets_its_targets(spark, docs):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_training_mix_reports_the_mixed_texts(spark, tmp_path, monkeypatch):
+    # Made-up documents: three sources, one of them null, with a null text and an empty one among them.
+    rows = [(i, ("a", "b", None)[i % 3], " ".join(f"w{i}" for _ in range(i % 7 + 1))) for i in range(60)]
+    docs = spark.createDataFrame([*rows, (60, "a", None), (61, "b", "")], "doc_id long, source string, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    plan = sorted(mix_plan(docs).collect())
+    assert sorted(training_mix(spark, str(tmp_path)).collect()) == plan
+    # Texts that the mix lacks are not reported as taken.
+    used = next(r.doc_id for r in plan if r.taken)
+    monkeypatch.setattr(curriculum, "mix_sources", lambda *args: mix_sources(*args).where(F.col("doc_id") != used))
+    held = {r.doc_id: r.taken for r in training_mix(spark, str(tmp_path)).collect()}
+    assert held == {r.doc_id: r.taken if r.doc_id != used else 0 for r in plan}
+
+
 def test_training_time_inverts_cumulative_demand(spark):
     for phases in SCHEDULES.values():
         shares = [i / 20 for i in range(21)]
