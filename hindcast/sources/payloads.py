@@ -263,6 +263,19 @@ def accepted_rows(assessed: DataFrame, keep_empty: bool = False) -> DataFrame:
     return flatten_records(_exploded(assessed.where(F.col("reason").isNull()), keep_empty))
 
 
+def outcome_rows(assessed: DataFrame) -> DataFrame:
+    """What a load makes of each payload: its history rows if accepted, else one row with the ``reason``.
+
+    Besides the history columns, rows have what a quarantine list needs.
+    Both results can be stored in one pass and told apart afterwards.
+    """
+    records = F.when(F.col("reason").isNull(), F.col("_records"))
+    rows = assessed.select(
+        "payload_id", "source_path", "pulled_at", "reason", "record_index", F.explode_outer(records).alias("_r")
+    ).where(F.col("_r").isNotNull() | F.col("reason").isNotNull())
+    return flatten_records(rows)
+
+
 def ingest_rows(payloads: DataFrame) -> DataFrame:
     """The history rows a load of ``payloads`` appends: one per record of every accepted payload."""
     return accepted_rows(assess_payloads(payloads)).select(*HISTORY_OUTPUT)

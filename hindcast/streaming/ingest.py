@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hindcast.plans.ingest import quarantine_rows
 from hindcast.schemas import HISTORY, HISTORY_COLUMNS, PAYLOADS
-from hindcast.sources.payloads import accepted_rows, assess_payloads
+from hindcast.session import new_work_dir
+from hindcast.sources.payloads import assess_payloads, outcome_rows
 from hindcast.streaming.sinks import read_all, run_available, stream_table, write_batch
 
 
@@ -26,16 +27,19 @@ def ingest_incremental(
     accepted rows and its quarantined payloads into its own batch partition.
     A restart resumes after the last committed batch; a batch that failed
     half-way is re-run and replaces its partial output.
+
+    Bodies are parsed once: a batch first stores what became of its payloads,
+    as typed rows, and both tables are written from those.  Parsed bodies are
+    many times as large as the files and aren't kept.
     """
     source = stream_table(spark, payload_folder, PAYLOADS, name, max_files)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        assessed = assess_payloads(batch).persist()
-        try:
-            write_batch(accepted_rows(assessed).select(*HISTORY_COLUMNS), batch_id, history_target)
-            write_batch(quarantine_rows(assessed), batch_id, quarantine_target)
-        finally:
-            assessed.unpersist()
+        stored = f"{new_work_dir(spark, 'assessed-payloads')}/outcomes"
+        outcome_rows(assess_payloads(batch)).write.parquet(stored)
+        outcomes = spark.read.parquet(stored)
+        write_batch(outcomes.where("reason is null").select(*HISTORY_COLUMNS), batch_id, history_target)
+        write_batch(quarantine_rows(outcomes), batch_id, quarantine_target)
 
     run_available(source.writeStream.foreachBatch(load), checkpoint)
 
