@@ -13,6 +13,7 @@ def latest_per_key(
     keys: Sequence[str],
     order_by: str = "ingested_at",
     tiebreak: Sequence[str] = (),
+    clustered: bool = False,
 ) -> DataFrame:
     """Keep the whole row with the greatest ``order_by`` for every key.
 
@@ -20,14 +21,17 @@ def latest_per_key(
     kept as they are.  ``tiebreak`` columns (ascending) make the choice among
     rows tied on ``order_by`` deterministic.
 
-    Written as ``row_number() = 1`` so Catalyst plans a ``WindowGroupLimit``:
-    each task keeps only its local winners before the shuffle, and a key never
-    holds more rows than the pulls that forecast it.
+    Rows are brought together by key before they are sorted.  A task then
+    sorts one shuffle partition, whose size doesn't depend on how large the
+    files are; sorting where they are read would hold a whole split of
+    tightly compressed rows in memory.  ``clustered`` says that rows of equal
+    keys already share a partition.
     """
+    rows = df if clustered else df.repartition(*keys)
     order: list[Column] = [F.col(order_by).desc_nulls_last()]
     order += [F.col(c).asc_nulls_first() for c in tiebreak]
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def top_k_per_group(

@@ -58,7 +58,7 @@ def scored_vintages(history: DataFrame, drop_null_locations: bool = True) -> Dat
     """
     base = history.where(F.col("location_id").isNotNull()) if drop_null_locations else history
     clustered = base.repartition("location_id", "forecast_date")
-    v = vintage_rows(clustered)
+    v = vintage_rows(clustered, clustered=True)
     lead = lead_time_days("forecast_date", "issue_date")
     scored = v.select(
         "location_id",

@@ -16,9 +16,10 @@ from hindcast.config import (
 )
 from hindcast.functions import local_date
 from hindcast.operators.checks import Check, accepted_values, check_relation, not_null
-from hindcast.plans.accuracy import forecast_accuracy, scored_vintages
-from hindcast.plans.snapshots import daily_conditions, forecast_vintages, latest_forecast
+from hindcast.plans.accuracy import score_vintages, scored_vintages
+from hindcast.plans.snapshots import daily_conditions, forecast_vintages, latest_forecast, with_conditions
 from hindcast.schemas import HISTORY_COLUMNS
+from hindcast.session import new_work_dir
 
 def declared_checks() -> dict[str, list[Check]]:
     """The sixteen declared checks, grouped by the relation they run on."""
@@ -213,18 +214,23 @@ def declared_checks_report(history: DataFrame, check_specs: DataFrame) -> DataFr
     Column checks (not_null, accepted_values, range) on one relation share
     one aggregation; each uniqueness check is one grouped count.  The report
     columns are copied from the check table itself, which is configuration
-    and read once to build the plan.
+    and read once to build the plan.  The history is deduplicated twice, and
+    all relations are derived from these two stored results.
     """
+    spark = check_specs.sparkSession
+    folder = new_work_dir(spark, "checked-relations")
+    latest_forecast(history).write.parquet(f"{folder}/latest_forecast")
+    forecast_vintages(history).write.parquet(f"{folder}/forecast_vintages")
+    latest, vintages = (spark.read.parquet(f"{folder}/{name}") for name in ("latest_forecast", "forecast_vintages"))
     specs = check_specs.select(
         "check_id", "relation", "columns", "check_type", "accepted_values", "min_value", "max_value"
     ).collect()
     relations = {
-        "latest_forecast": latest_forecast(history),
-        "forecast_vintages": forecast_vintages(history),
-        "daily_conditions": daily_conditions(history),
-        "forecast_accuracy": forecast_accuracy(history),
+        "latest_forecast": latest,
+        "forecast_vintages": vintages,
+        "daily_conditions": with_conditions(latest),
+        "forecast_accuracy": score_vintages(vintages),
     }
-    spark = check_specs.sparkSession
     results: list[DataFrame] = []
     by_relation: dict[str, list] = {}
     for spec in specs:

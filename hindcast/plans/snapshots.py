@@ -56,12 +56,13 @@ def with_issue_date(history: DataFrame) -> DataFrame:
     return history.withColumn("issue_date", local_date("ingested_at"))
 
 
-def vintage_rows(history: DataFrame) -> DataFrame:
+def vintage_rows(history: DataFrame, clustered: bool = False) -> DataFrame:
     """Newest row per (location, target date, issue day), stale rows removed.
 
     Keeps forecast_date and ingested_at so later steps can reuse the
     partitioning.  The stale filter only reads key columns, so applying it
     before the top-1 gives the same rows and shrinks the shuffle.
+    ``clustered`` is that of ``latest_per_key``.
     """
     base = with_issue_date(
         history.select(
@@ -74,7 +75,7 @@ def vintage_rows(history: DataFrame) -> DataFrame:
             "ingested_at",
         )
     ).where(F.col("forecast_date") >= F.col("issue_date"))
-    return latest_per_key(base, VINTAGE_KEYS, "ingested_at", VINTAGE_TIEBREAK)
+    return latest_per_key(base, VINTAGE_KEYS, "ingested_at", VINTAGE_TIEBREAK, clustered)
 
 
 def forecast_vintages(history: DataFrame) -> DataFrame:

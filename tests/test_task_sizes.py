@@ -31,6 +31,12 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("relation, work", [(latest_forecast, "Sort "), (forecast_vintages, "Sort ")])
+def test_rows_are_brought_together_before_they_are_held(history, relation, work):
+    above, below = plan(relation(history)).split("Exchange hashpartitioning", 1)
+    assert work in above and work not in below
+
+
 def test_outcomes_are_the_accepted_rows_and_the_quarantine_list(spark):
     record = '{"location": {"location_id": "a", "location_name": "A"}, "date": "%s", "morning_forecast": null, "afternoon_forecast": "x", "night_forecast": "x", "summary_forecast": "x", "summary_when": "x", "min_temp": 20, "max_temp": 30}'
     good, bad = record % "2025-01-02", record % "2025-02-30"
