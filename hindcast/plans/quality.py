@@ -112,23 +112,24 @@ def unexpected_summary_when(history: DataFrame) -> DataFrame:
 def check_unique(history: DataFrame) -> DataFrame:
     """Natural keys (location_id, forecast_date, ingested_at) held by more than one row.
 
-    Keys are counted first, so only three columns of the whole history are
-    shuffled; full rows are compared for repeated keys alone.  ``versions``
-    counts distinct rows, nulls equal.
+    A key repeats when a location's pull was recorded again.  Such pulls are
+    found from the three key columns and stored; only their rows are then
+    compared in full.  ``versions`` counts distinct rows, nulls equal.
     """
-    keys = ["location_id", "forecast_date", "ingested_at"]
-    counted = history.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
-    same_key = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    per_version = (
-        history.select(*HISTORY_COLUMNS)
-        .join(counted.where("_rows > 1"), same_key, "left_semi")
-        .groupBy(*HISTORY_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_copies"))
+    spark, keys = history.sparkSession, ["location_id", "forecast_date", "ingested_at"]
+    counted = history.select(*keys).repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    # A stored table has a known size, by which the planner sees whether the scan can be filtered before the shuffle.
+    stored = f"{new_work_dir(spark, 'repeated-pulls')}/pulls"
+    pull = ["location_id", "ingested_at"]
+    counted.where("_rows > 1").select(*[F.col(c).alias(f"_{c}") for c in pull]).distinct().write.parquet(stored)
+    suspects = history.select(*HISTORY_COLUMNS).join(
+        spark.read.parquet(stored), [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in pull], "left_semi"
     )
+    per_version = suspects.repartition(*keys).groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_version.groupBy(*keys).agg(
         F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
-    return per_key.withColumn("conflicting", F.col("versions") > 1)
+    return per_key.where("rows > 1").withColumn("conflicting", F.col("versions") > 1)
 
 
 def check_range(latest: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ def test_rows_are_brought_together_before_they_are_held(history, relation, work)
     assert work in above and work not in below
 
 
+def test_only_pulls_with_repeated_keys_are_compared_in_full(history):
+    found = check_unique(history)
+    got = {(r.location_id, r.forecast_date.day, r.rows, r.versions, r.conflicting) for r in found.collect()}
+    assert got == {("a", 1, 2, 1, False), ("b", 1, 3, 2, True), (None, 1, 2, 1, False)}
+    # The filter is applied where the history is read, before its rows are shuffled.
+    assert "Join" in plan(found).split("Exchange hashpartitioning", 1)[1]
+    assert "SortMergeJoin" not in plan(found)
+
+
 def test_outcomes_are_the_accepted_rows_and_the_quarantine_list(spark):
     record = '{"location": {"location_id": "a", "location_name": "A"}, "date": "%s", "morning_forecast": null, "afternoon_forecast": "x", "night_forecast": "x", "summary_forecast": "x", "summary_when": "x", "min_temp": 20, "max_temp": 30}'
     good, bad = record % "2025-01-02", record % "2025-02-30"
