@@ -87,8 +87,12 @@ def condition_phrase_categories(history: DataFrame) -> DataFrame:
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:
-    """The history without exact repeats: one row per distinct row of all eleven columns."""
-    return history.select(*HISTORY_COLUMNS).dropDuplicates()
+    """The history without exact repeats: one row per distinct row of all eleven columns.
+
+    Equal rows are brought together first, so that a task holds the distinct
+    rows of one shuffle partition and not those of a whole split of the files.
+    """
+    return history.select(*HISTORY_COLUMNS).repartition(*HISTORY_COLUMNS).dropDuplicates()
 
 
 def stale_pull_profile(history: DataFrame) -> DataFrame:

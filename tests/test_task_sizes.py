@@ -31,7 +31,7 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("relation, work", [(latest_forecast, "Sort "), (forecast_vintages, "Sort ")])
+@pytest.mark.parametrize("relation, work", [(latest_forecast, "Sort "), (forecast_vintages, "Sort "), (dedupe_history, "Aggregate(")])
 def test_rows_are_brought_together_before_they_are_held(history, relation, work):
     above, below = plan(relation(history)).split("Exchange hashpartitioning", 1)
     assert work in above and work not in below
