@@ -30,6 +30,16 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def views_end_with_their_module():
+    """Published views belong to the session and would show up in the table lists of later tests."""
+    yield
+    session = SparkSession.getActiveSession()
+    for table in session.catalog.listTables() if session else []:
+        if table.isTemporary:
+            session.catalog.dropTempView(table.name)
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(data_root(), "sf0.01")
