@@ -81,6 +81,22 @@ def test_cores_have_the_smallest_determinant(spark):
     assert len(differences) == 6 and min(differences) > -1e-6 and max(differences) < 0.7 and sorted(differences)[3] < 0.1, differences
 
 
+def test_plans_do_not_grow_from_step_to_step(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = [("en", "web", False, *map(int, rng.normal(0, 400, 4))) for _ in range(60)]
+    schema = f"lang string, source string, whole boolean, {', '.join(f'{n} long' for n in quality.USUAL_SPREAD)}"
+    joins, stored = [], quality._stored
+
+    def counted(groups):
+        if "gain" in groups.columns:
+            joins.append(groups._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter"))
+        return stored(groups)
+
+    monkeypatch.setattr(quality, "_stored", counted)
+    quality.smallest_cores(spark.createDataFrame(rows, schema))
+    assert len(joins) > 2 and len(set(joins[1:])) == 1, joins
+
+
 def test_junk_is_rejected_where_it_is_common(spark):
     rng = random.Random(9)
     # Made-up junk: a page of symbols that a source holds many copies of, and sources with nothing else.
