@@ -67,7 +67,7 @@ def ingest_snapshot(payloads: DataFrame, history_target: str, quarantine_target:
 
 
 def _kept(assessed: DataFrame) -> DataFrame:
-    return assessed.drop("body", "_json").persist(StorageLevel.MEMORY_AND_DISK)
+    return assessed.drop("body").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def ingest_reconciliation(payloads: DataFrame, history: DataFrame) -> DataFrame:

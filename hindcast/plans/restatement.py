@@ -83,9 +83,11 @@ def restate(rows: DataFrame, batch_id: int, target: str) -> None:
         # The list of months is as short as the calendar.
         months = [r["target_month"] for r in incoming.select("target_month").distinct().collect()]
         known = read_versions(spark, vintages, VINTAGES).where((F.col(BATCH_COLUMN) < batch_id) & F.col("target_month").isin(months))
+        new = incoming.subtract(known.select(VINTAGES.names)).checkpoint()
     else:
-        known = spark.createDataFrame([], VINTAGES).withColumn(BATCH_COLUMN, F.lit(FIRST).cast("long"))
-    new = incoming.subtract(known.select(VINTAGES.names)).checkpoint()
+        # All rows are new, and the plan ends up without the steps on known ones.
+        new = incoming
+        known = incoming.where(F.lit(False)).withColumn(BATCH_COLUMN, F.lit(FIRST).cast("long"))
     known = known.join(new.select(*LATEST_KEYS).distinct(), list(LATEST_KEYS), "left_semi")
     scored = [forecast_accuracy(v) for v in (known.where(F.col(BATCH_COLUMN) == FIRST), known, known.unionByName(new, allowMissingColumns=True))]
     write_batch(_shares(*scored), batch_id, f"{target}/figures")

@@ -154,3 +154,22 @@ def test_only_whole_json_bodies_are_accepted(spark):
         7: "not_array",
         9: "invalid_date",
     }
+
+
+def test_filters_on_loaded_rows_read_no_record_again(payloads):
+    rows = P.ingest_rows(payloads).where("location_id is not null and forecast_date >= to_date(ingested_at)")
+    assert rows.count() == 4
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1 and plan.count("StructField(summary_when,") == 1
+
+
+def test_only_absent_keys_are_missing(spark):
+    nulls = dict.fromkeys(P.RECORD_KEYS) | {"location": dict.fromkeys(P.LOCATION_KEYS)}
+    records = [nulls, record(date=KeyError, Date="2031-02-03"), record(location=KeyError), record(location=[]), record(location={}), None, 7, nulls | {"location": 7}]
+    rows = [(i, f"p/{i}", PULLED, PULLED, 200, json.dumps([record(), r])) for i, r in enumerate(records)]
+    found = P.payload_defects(spark.createDataFrame(rows, PAYLOADS)).collect()
+    assert {r["payload_id"]: (r["reason"], r["record_index"]) for r in found} == {
+        **dict.fromkeys((1, 2, 4, 5, 6), ("missing_key", 1)),
+        3: ("null_location", 1),
+        7: ("null_location", 1),
+    }
