@@ -77,20 +77,29 @@ def vintage_table(target: str) -> str:
     return f"{target.rstrip('/')}_vintages"
 
 
-def _score_batch(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Store the changed vintages, then score every target day that has one.
+def newest_touched(stored: DataFrame, batch_id: int) -> DataFrame:
+    """The newest version of every vintage of the target days that batch ``batch_id`` changed.
 
     Only the target months of the batch are read back; their list is as short
-    as the calendar.
+    as the calendar.  Earlier vintages are looked up by place and target day;
+    then all are dealt out by these, which serves both finding the newest
+    version of a vintage and joining it to its same-day forecast.
     """
-    spark, table = batch.sparkSession, vintage_table(target)
-    write_batch(batch, batch_id, table, ("target_month",))
-    stored = read_versions(spark, table, VINTAGES)
     changed = stored.where(F.col(BATCH_COLUMN) == batch_id)
     months = [row["target_month"] for row in changed.select("target_month").distinct().collect()]
     days = changed.select("location_id", "target_date").distinct()
-    touched = stored.where(F.col("target_month").isin(months)).join(days, ["location_id", "target_date"], "left_semi")
-    write_batch(score_vintages(latest_per_key(touched, SCORE_KEYS, BATCH_COLUMN)), batch_id, target)
+    earlier = stored.where((F.col(BATCH_COLUMN) != batch_id) & F.col("target_month").isin(months))
+    touched = changed.unionByName(earlier.join(days, ["location_id", "target_date"], "left_semi"))
+    # The lead follows from the days.  As a key it changes no group, and each side of a join reads only the leads it needs.
+    keys = (*SCORE_KEYS, "lead_time_days")
+    return latest_per_key(touched.repartition("location_id", "target_date"), keys, BATCH_COLUMN, clustered=True)
+
+
+def _score_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Store the changed vintages, then score every target day that has one."""
+    spark, table = batch.sparkSession, vintage_table(target)
+    write_batch(batch, batch_id, table, ("target_month",))
+    write_batch(score_vintages(newest_touched(read_versions(spark, table, VINTAGES), batch_id)), batch_id, target)
 
 
 def stream_accuracy(

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from hindcast.plans.accuracy import forecast_accuracy
+from hindcast.plans.accuracy import forecast_accuracy, score_vintages
 from hindcast.plans.snapshots import LATEST_KEYS, latest_forecast
 from hindcast.schemas import HISTORY, HISTORY_COLUMNS
 from hindcast.sources.payloads import ingest_rows
@@ -15,7 +17,7 @@ from hindcast.sources.tables import read_table, scan_history
 from hindcast.streaming import accuracy as stream_acc
 from hindcast.streaming import ingest as stream_ingest
 from hindcast.streaming import maintained
-from hindcast.streaming.sinks import compact, read_versions
+from hindcast.streaming.sinks import BATCH_COLUMN, compact, read_versions
 
 
 def _same(a, b):
@@ -109,6 +111,34 @@ def test_scores_follow_late_and_replaced_rows(spark):
         assert got == expected
 
 
+def test_changed_days_are_scored_with_one_shuffle_of_the_vintages(spark):
+    """Made-up vintages of two places: batch 2 replaces one forecast of place a."""
+    work = tempfile.mkdtemp(prefix="stream-")
+
+    def vintage(place, pulled, high, batch):
+        target = dt.date(2030, 2, 3)
+        lead = (target - dt.date(2030, 2, pulled)).days
+        return (place, None, target, dt.date(2030, 2, pulled), lead, 20, high, None, dt.date(2030, 2, 1), batch)
+
+    rows = [vintage("a", 3, 30, 0), vintage("a", 2, 31, 0), vintage("a", 1, 32, 1), vintage("a", 2, 35, 2), vintage("b", 3, 30, 0), vintage("b", 1, 33, 1)]
+    schema = StructType([*stream_acc.VINTAGES.fields, StructField(BATCH_COLUMN, LongType())])
+    spark.createDataFrame(rows, schema).write.partitionBy("target_month", BATCH_COLUMN).parquet(work + "/vintages")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        scores = score_vintages(stream_acc.newest_touched(read_versions(spark, work + "/vintages", stream_acc.VINTAGES), 2))
+        got = sorted((r.location_id, r.lead_time_days, r.predicted_max_temp, r.actual_max_temp) for r in scores.collect())
+        plan = scores._jdf.queryExecution().sparkPlan().toString()
+        dealt = scores._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert got == [("a", 1, 35, 30), ("a", 2, 32, 30)]
+    # Every vintage is read for one side of the join only, and no step deals rows out by the issue day.
+    assert "PushedFilters" in plan and "EqualTo(lead_time_days,0)" in plan and "GreaterThanOrEqual(lead_time_days,1)" in plan
+    assert "hashpartitioning(location_id" in dealt and not re.search(r"hashpartitioning\([^)]*issue_date", dealt)
+
+
 def test_pull_counts_match_batch(spark, history):
     work = tempfile.mkdtemp(prefix="stream-")
     source, target, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
