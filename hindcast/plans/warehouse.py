@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hindcast.plans.accuracy import score_vintages
-from hindcast.plans.snapshots import forecast_vintages, latest_forecast, with_conditions
+from hindcast.plans.snapshots import forecast_vintages, latest_forecast, with_conditions, without_replaced
 from hindcast.plans.stats import location_stats
 from hindcast.sources.payloads import ingest_rows
 from hindcast.sources.tables import sink_append, sink_overwrite
@@ -34,8 +34,9 @@ def load_warehouse(history: DataFrame, payloads: DataFrame, raw: str, derived: s
         sink_overwrite(rows, names[-1])
         return spark.table(names[-1])
 
-    # The history is read three times; the other two results come from stored ones.
-    replace("daily_conditions", with_conditions(replace("latest_forecast", latest_forecast(spark.table(stored)))))
+    # Two results come from stored ones, the others from the history.
+    latest = latest_forecast(without_replaced(spark.table(stored)))
+    replace("daily_conditions", with_conditions(replace("latest_forecast", latest)))
     replace("forecast_accuracy", score_vintages(replace("forecast_vintages", forecast_vintages(spark.table(stored)))))
     replace("location_stats", location_stats(spark.table(stored)))
     return names

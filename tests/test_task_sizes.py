@@ -7,7 +7,7 @@ import pytest
 from hindcast.plans.ingest import quarantine_rows
 from hindcast.plans.profiles import dedupe_history
 from hindcast.plans.quality import check_unique
-from hindcast.plans.snapshots import forecast_vintages, latest_forecast
+from hindcast.plans.snapshots import forecast_vintages, latest_forecast, without_replaced
 from hindcast.schemas import HISTORY, HISTORY_COLUMNS, PAYLOADS
 from hindcast.sources.payloads import accepted_rows, assess_payloads, outcome_rows
 
@@ -37,6 +37,21 @@ def test_rows_are_brought_together_before_they_are_held(history, relation, work)
     assert work in above and work not in below
 
 
+def test_replaced_forecasts_are_dropped_before_the_shuffle(spark, history):
+    # Made-up pulls: three of each place and day, a tie, and rows without a place, a day or a pull instant.
+    pulls = [row(place, day, hours) for place in ("a", "b", None) for day in (1, 2) for hours in (0, 24, 48)]
+    odd = [row("a", hours=48, max_temp=33), row("b", forecast_date=None), row("b", hours=9, forecast_date=None), row("c", 3, ingested_at=None), row("a", 3)]
+    rows = spark.createDataFrame(pulls + odd, history.schema)
+    kept = without_replaced(rows)
+    assert kept.columns == rows.columns
+    assert kept.count() == 6 + len(odd)
+    for some in (rows, history, history.limit(0)):
+        got, want = latest_forecast(without_replaced(some)), latest_forecast(some)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    above, below = plan(latest_forecast(kept)).split("Exchange hashpartitioning", 1)
+    assert "Window" in above and "BroadcastHashJoin" not in above and "BroadcastHashJoin" in below
+
+
 def test_only_pulls_with_repeated_keys_are_compared_in_full(history):
     found = check_unique(history)
     got = {(r.location_id, r.forecast_date.day, r.rows, r.versions, r.conflicting) for r in found.collect()}
