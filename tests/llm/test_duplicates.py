@@ -170,6 +170,28 @@ def test_repeated_rows_and_ids_keep_the_first_copy_of_a_passage(spark):
     assert " ".join(other.split()) in {r.kept_text for r in found} | {r.kept_text.removesuffix(" the end") for r in found}
 
 
+def test_small_pieces_of_a_group_are_hashed_together(monkeypatch):
+    rng = random.Random(16)
+    shared = prose(rng, 40, 5000)
+    rows = [(i, f"{prose(rng, 30, 5000)} {shared if i % 2 else ''} {prose(rng, 30, 5000)}") for i in range(200)]
+    batches = [
+        pa.RecordBatch.from_arrays([pa.array([i for i, _ in some]), pa.array([0] * len(some), pa.int32()), pa.array([t for _, t in some])], names=["doc_id", "text_no", "text"])
+        for some in (rows[k : k + 5] for k in range(0, len(rows), 5))
+    ]
+    sent = pa.Table.from_batches(repeated_passages._deal(20, 3, np.zeros(repeated_passages.COUNTED, dtype=bool))(iter(batches))).sort_by("part")
+    calls = []
+    monkeypatch.setattr(repeated_passages, "chunks", lambda texts, hashed=repeated_passages.chunks: calls.append(len(texts)) or hashed(texts))
+    found = [r for b in repeated_passages._repeats(20)(iter(sent.combine_chunks().to_batches())) for r in b.to_pylist()]
+    seen, repeated = set(), set()
+    for i, text in rows:
+        w = words(text)
+        windows = [tuple(w[k : k + 20]) for k in range(len(w) - 19)]
+        repeated |= {(i, k) for k, x in enumerate(windows) if x in seen}
+        seen.update(windows)
+    assert {(r["doc_id"], k) for r in found for k in range(r["opening"], r["closing"] + 1)} == repeated
+    assert sum(calls) > 20 * len(calls)
+
+
 def test_bytes_sent_stay_level_as_groups_multiply():
     rng = random.Random(8)
     texts = [prose(rng, rng.randrange(50, 300), 5000) for _ in range(2000)]
